@@ -1,0 +1,98 @@
+"""Scoring shallower and smaller tree models without fitting them.
+
+Trees grow greedily from the root, so a tree of depth 5 is the top of the tree of depth 15, and the first 20 trees of a
+forest are a forest of 20. A grid search can therefore fit only the largest model and read the others off it.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import DecisionTreeClassificationModel, RandomForestClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from evenkeel.runtime import scratch_folder
+
+TreeModel = DecisionTreeClassificationModel | RandomForestClassificationModel
+# The fields that are needed of a saved model's node table. Ids count in preorder, and a leaf's children are -1.
+_NODE_FIELDS = "id int, prediction double, impurityStats array<double>, leftChild int, rightChild int"
+
+
+class Cut(NamedTuple):
+    """A model cut back to its first ``num_trees`` trees and their first ``max_depth`` levels of splits."""
+
+    max_depth: int
+    num_trees: int
+
+
+def with_cut_scores(frame: DataFrame, model: TreeModel, cuts: Sequence[Cut]) -> DataFrame:
+    """Add ``scores``: an array with the row's probability of label 1 under each of ``cuts``."""
+    nodes = _Nodes.of(frame.sparkSession, model)
+    shares = {depth: nodes.leaf_shares(depth) for depth in {cut.max_depth for cut in cuts}}
+    tables = [(shares[cut.max_depth], cut.num_trees) for cut in cuts]
+    first_leaves = nodes.first_leaves()
+
+    @F.arrow_udf("array<double>")
+    def scores(leaves: pa.Array) -> pa.Array:
+        places = leaves.flatten().to_numpy().astype(int).reshape(len(leaves), len(first_leaves)) + first_leaves
+        means = np.column_stack([table[places[:, :num_trees]].mean(axis=1) for table, num_trees in tables])
+        return pa.ListArray.from_arrays(np.arange(len(leaves) + 1) * len(tables), means.ravel())
+
+    is_forest = isinstance(model, RandomForestClassificationModel)
+    leaves = vector_to_array(F.col("_leaves")) if is_forest else F.array("_leaves")
+    return model.transform(frame, {model.leafCol: "_leaves"}).select(*frame.columns, scores(leaves).alias("scores"))
+
+
+class _Nodes(NamedTuple):
+    """The nodes of all trees, tree after tree in preorder, which is also how MLlib numbers leaves."""
+
+    roots: np.ndarray
+    is_leaf: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    prediction: np.ndarray
+    share: np.ndarray
+
+    @classmethod
+    def of(cls, spark: SparkSession, model: TreeModel) -> "_Nodes":
+        folder = scratch_folder(spark, "tree-nodes")
+        model.save(folder)
+        if isinstance(model, RandomForestClassificationModel):
+            saved = spark.read.schema(f"treeID int, nodeData struct<{_NODE_FIELDS}>").parquet(f"{folder}/data")
+            saved = saved.select("treeID", "nodeData.*")
+        else:
+            saved = spark.read.schema(_NODE_FIELDS).parquet(f"{folder}/data").withColumn("treeID", F.lit(0))
+        share = F.expr("coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0D)")
+        table = saved.withColumn("share", share).toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
+        ids, left, right, prediction, shares = (
+            table[name].to_numpy() for name in ("id", "leftChild", "rightChild", "prediction", "share")
+        )
+        root = np.arange(len(ids)) - ids
+        return cls(np.flatnonzero(ids == 0), left < 0, root + left, root + right, prediction, shares)
+
+    def first_leaves(self) -> np.ndarray:
+        """For each tree, the number of leaves in the trees before it."""
+        return (np.cumsum(self.is_leaf) - self.is_leaf)[self.roots]
+
+    def leaf_shares(self, depth: int) -> np.ndarray:
+        """For each leaf, the share of label 1 in the leaf that its rows would reach in a tree of ``depth``."""
+        levels = [self.roots]
+        while len(splitting := levels[-1][~self.is_leaf[levels[-1]]]):
+            levels.append(np.append(self.left[splitting], self.right[splitting]))
+        splits = [level[~self.is_leaf[level]] for level in levels]
+
+        is_final = self.is_leaf.copy()
+        for level in splits[depth:]:
+            is_final[level] = True
+        # MLlib undoes a split whose two leaves predict the same class.
+        for level in reversed(splits[:depth]):
+            left, right = self.left[level], self.right[level]
+            is_final[level] = is_final[left] & is_final[right] & (self.prediction[left] == self.prediction[right])
+        share = self.share.copy()
+        for level in splits:
+            final = level[is_final[level]]
+            share[self.left[final]] = share[self.right[final]] = share[final]
+        return share[self.is_leaf]
