@@ -58,8 +58,6 @@ FINAL_SETTINGS: dict[str, Settings] = {
 META_SETTINGS: Settings = {"max_iter": 20, "max_depth": 5, "step_size": 0.1}
 
 MAX_ROWS_PER_PARTITION = 500_000
-# Told that there are two classes, MLlib needs no pass to count them and gives two probabilities even if one is absent.
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 def classifier(family: str, settings: Settings, seed: int = DEFAULT_SEED) -> Estimator:
@@ -104,12 +102,7 @@ def training_set(examples: DataFrame) -> Iterator[DataFrame]:
     dense = examples.withColumn("_dense", as_vector(examples, "features").alias("_dense", metadata=width))
     # The assembler stores each vector in the smaller of its sparse and dense forms.
     compact = VectorAssembler(inputCols=["_dense"], outputCol="features").transform(dense.drop("features"))
-    laid_out = (
-        compact.drop("_dense")
-        .withColumn("label", F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES))
-        .repartition(partitions, "example_id")
-        .sortWithinPartitions("example_id")
-    )
+    laid_out = compact.drop("_dense").repartition(partitions, "example_id").sortWithinPartitions("example_id")
     with cached(materialize(laid_out)) as training:
         yield training
 
@@ -128,7 +121,9 @@ class PositiveProbability(SavedStage, Transformer):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         probability = self.getOrDefault("probabilityCol")
-        scored = dataset.withColumn(self.getOrDefault("outputCol"), vector_to_array(column(probability))[1])
+        # Trees that never saw label 1 give no probability for it.
+        score = F.coalesce(F.get(vector_to_array(column(probability)), 1), F.lit(0.0))
+        scored = dataset.withColumn(self.getOrDefault("outputCol"), score)
         return scored.drop(probability, *self.getOrDefault("dropCols"))
 
 

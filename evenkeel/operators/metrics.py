@@ -168,8 +168,8 @@ def _binned_tallies(scored: DataFrame, by: Sequence[str], max_error: float) -> D
         return tallies.withColumn(BAND, F.lit(0))
 
     place = F.struct(*by, "_bin").alias("_place")
-    wanted = coarse.select(place, "_is_coarse", F.expr("positives + negatives AS _rows"))
-    inside = lookup(binned.select("*", place), wanted, ["_place"], weight="_rows", row_key=F.struct(*scored.columns))
+    wanted = coarse.select(place, "_is_coarse")
+    inside = lookup(binned.select("*", place), wanted, ["_place"], row_key=F.struct(*scored.columns))
     recounted = _as_tallies(inside.where("_is_coarse")).groupBy(*by, "score").agg(*_sums(_COUNTS))
     return materialize(with_range_bands(tallies.unionByName(recounted), by, [F.desc("score")]))
 

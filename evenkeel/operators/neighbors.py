@@ -104,11 +104,7 @@ def _restore_copies(points: DataFrame, found: DataFrame) -> DataFrame:
     """Hand each site's ``nearest`` to all of its copies. Only those beyond the listed ids need a join."""
     listed = found.select("label", F.explode("ids").alias("example_id"), "nearest")
     crowded = found.where("has_more").select(*_FINGERPRINT, F.array_max("ids").alias("last_listed"), "nearest")
-    if crowded.isEmpty():
-        return listed
-    fingerprints = materialize(points.drop("features"))
-    counted = crowded.join(fingerprints.groupBy(*_FINGERPRINT).count(), _FINGERPRINT)
-    further = lookup(fingerprints, counted, _FINGERPRINT, weight="count", row_key=F.col("example_id"))
+    further = lookup(points.drop("features"), crowded, _FINGERPRINT, row_key=F.col("example_id"))
     return listed.unionByName(further.where("example_id > last_listed").select(*listed.columns))
 
 

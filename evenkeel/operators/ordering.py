@@ -64,7 +64,7 @@ def running_totals(banded: DataFrame, keys: Sequence[str], order: Sequence[Colum
         .unionByName(openings, allowMissingColumns=True)
         .withColumns(before | totals)
         .where(~F.col("_opening"))
-        .drop("_opening", BAND)
+        .select(*[column(name) for name in banded.columns if name != BAND], *before, *totals)
     )
 
 

@@ -14,29 +14,29 @@ LANES = 10_000
 COPIES_PER_TASK = 100_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, weight: str, row_key: Column) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_key: Column) -> DataFrame:
     """Left-join ``rows`` to ``table``, which has one row per key, without gathering a frequent key in one task.
 
-    The table's ``weight`` column says about how many rows each key has, and is not returned. The table is measured
-    first. A small one is broadcast. Otherwise each frequent key is split into lanes: its table row is copied to every
-    lane, and its rows are dealt over the lanes by ``row_key``.
+    The table is measured first, and a small one is broadcast. Otherwise each frequent key is split into lanes: its
+    table row is copied to every lane, and its rows are dealt over the lanes by ``row_key``.
     """
     table = materialize(table)
-    size = table.agg(
-        F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("n_bytes"), F.sum(weight).alias("n_rows")
-    ).first()
-    if (size.n_bytes or 0) <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(table.drop(weight)), list(keys), "left")
+    if (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys), "left")
 
     key_columns = [column(key) for key in keys]
-    table = table.withColumn("_lanes", F.ceil(F.col(weight) / max(size.n_rows / LANES, 1.0))).drop(weight)
-    frequent = table.where(F.col("_lanes") > 1).select(*key_columns, "_lanes")
+    lanes_needed = F.ceil(F.count("*") / max(rows.count() / LANES, 1.0)).alias("_lanes")
+    frequent = F.broadcast(materialize(rows.groupBy(*key_columns).agg(lanes_needed).where("_lanes > 1")))
     # Rows with a null key match nothing, but would still meet in one task unless they are scattered too.
     keyless = F.array_contains(F.array(*[key.isNull() for key in key_columns]), True)
-    lanes = F.when(keyless, LANES).otherwise(F.coalesce("_lanes", F.lit(1)))
-    dealt = rows.join(F.broadcast(frequent), list(keys), "left").withColumn("_lane", F.pmod(F.xxhash64(row_key), lanes))
-    copies = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
-    return dealt.drop("_lanes").join(copies.drop("_lanes").hint("merge"), [*keys, "_lane"], "left").drop("_lane")
+    lanes = F.coalesce("_lanes", F.lit(1))
+    own_lane = F.pmod(F.xxhash64(row_key), F.when(keyless, LANES).otherwise(lanes))
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    dealt, copies = (
+        side.join(frequent, list(keys), "left").withColumn("_lane", lane).drop("_lanes")
+        for side, lane in ((rows, own_lane), (table, every_lane))
+    )
+    return dealt.join(copies.hint("merge"), [*keys, "_lane"], "left").drop("_lane")
 
 
 def repeat_rows(frame: DataFrame, times: str, most: int) -> DataFrame:

@@ -85,28 +85,28 @@ def exact_stratified_split(
         }
     )
     cuts = _first_test_rows(drawn.select("_class", BAND, "_place"), train_share)
-    placed = lookup(drawn, cuts, ["_class"], weight="class_rows", row_key=column(key))
+    placed = lookup(drawn, cuts, ["_class"], row_key=column(key))
     is_train = F.col("_first_test").isNull() | (F.col("_place") < F.col("_first_test"))
     return placed.select(*map(column, frame.columns), _split_name(is_train).alias("split"))
 
 
 def _first_test_rows(drawn: DataFrame, train_share: float) -> DataFrame:
-    """For each class that has test rows, its size and the place of the first of them."""
+    """For each class that has test rows, the place of the first of them."""
     of_class = Window.partitionBy("_class")
     class_rows = F.sum("band_rows").over(of_class)
     rows_before = F.sum("band_rows").over(of_class.orderBy(BAND)) - F.col("band_rows")
     edges = (
         drawn.groupBy("_class", BAND)
         .agg(F.count("*").alias("band_rows"))
-        .withColumns({"class_rows": class_rows, "train_rows": F.floor(class_rows * train_share + 0.5) - rows_before})
+        .withColumn("train_rows", F.floor(class_rows * train_share + 0.5) - rows_before)
         .where(F.col("train_rows").between(0, F.col("band_rows") - 1))
     )
     return (
-        lookup(drawn, edges, ["_class", BAND], weight="band_rows", row_key=F.col("_place"))
+        lookup(drawn, edges, ["_class", BAND], row_key=F.col("_place"))
         .where(F.col("train_rows").isNotNull())
         .withColumn("row_no", F.row_number().over(of_class.orderBy("_place")))
         .where(F.col("row_no") == F.col("train_rows") + 1)
-        .select("_class", "class_rows", F.col("_place").alias("_first_test"))
+        .select("_class", F.col("_place").alias("_first_test"))
     )
 
 

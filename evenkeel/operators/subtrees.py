@@ -65,7 +65,7 @@ class _Nodes(NamedTuple):
             saved = saved.select("treeID", "nodeData.*")
         else:
             saved = spark.read.schema(_NODE_FIELDS).parquet(f"{folder}/data").withColumn("treeID", F.lit(0))
-        share = F.expr("coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0D)")
+        share = F.expr("coalesce(try_divide(get(impurityStats, 1), impurityStats[0] + get(impurityStats, 1)), 0D)")
         table = saved.withColumn("share", share).toArrow().sort_by([("treeID", "ascending"), ("id", "ascending")])
         ids, left, right, prediction, shares = (
             table[name].to_numpy() for name in ("id", "leftChild", "rightChild", "prediction", "share")
