@@ -21,7 +21,7 @@ from evenkeel.streaming import feeds, jobs
 Options = argparse.Namespace
 
 OPTIONS = {
-    "deliveries": {"required": True, "help": "delivered CSV files: a file, folder or pattern"},
+    "deliveries": {"help": "delivered CSV files: a file, folder or pattern"},
     "line-table": {"action": "store_true", "help": "the deliveries are a Parquet table with one row per line"},
     "prepared": {"required": True, "help": "folder with the prepared 'train' and 'test' CSV outputs"},
     "train": {"required": True, "help": "Parquet table of labelled census rows"},
@@ -30,6 +30,8 @@ OPTIONS = {
     "arrivals": {"required": True, "help": "Parquet table of unlabelled forms"},
     "feed": {"required": True, "help": "folder in which Parquet files arrive"},
     "table": {"required": True, "help": "Parquet table of any schema"},
+    "csv": {"action": "store_true", "help": "the table is CSV with a header, whose types are to be inferred"},
+    "names": {"nargs": "+", "help": "new names for all CSV columns, by position"},
     "models": {"required": True, "help": "folder of the saved scorer"},
     "output": {"required": True, "help": "folder for the results"},
     "grid": {"help": "Parquet table of candidate settings; by default the built-in grids"},
@@ -51,6 +53,8 @@ OPTIONS = {
 
 
 def _lines(spark: SparkSession, options: Options) -> DataFrame:
+    if not options.deliveries:
+        raise SystemExit("This job needs --deliveries.")
     if options.line_table:
         return spark.read.parquet(options.deliveries)
     return deliveries.read_delivery_files(spark, options.deliveries)
@@ -129,7 +133,11 @@ def score(spark: SparkSession, options: Options) -> None:
 def classify(spark: SparkSession, options: Options) -> None:
     """Run the whole workflow on a table of any schema."""
     settings = {name: getattr(options, name) for name in ("positive", "sentinel", "train_share", "recall", "seed")}
-    scores = any_table.classify_table(spark.read.parquet(options.table), options.key, options.target, **settings)
+    if options.csv:
+        table = deliveries.read_csv(spark, options.table, options.names)
+    else:
+        table = spark.read.parquet(options.table)
+    scores = any_table.classify_table(table, options.key, options.target, **settings)
     write_tables(options.output, {"predictions": scores})
 
 
@@ -179,7 +187,7 @@ COMMANDS: dict[Callable[[SparkSession, Options], None], list[str]] = {
     select: [*_FROM_LINES, "grid", "folds", *_FITTING],
     fit_scorer: ["train", "key", "models", *_FITTING],
     score: ["arrivals", "models", "output"],
-    classify: ["table", "key", "target", "output", "positive", "sentinel", "train-share", *_FITTING],
+    classify: ["table", "csv", "names", "key", "target", "output", "positive", "sentinel", "train-share", *_FITTING],
     stream_ingest: _STREAMING,
     stream_missing: _STREAMING,
     stream_impute: [*_STREAMING, "records", "prototypes"],

@@ -1,5 +1,9 @@
 """Safe spellings of names and values for use in SQL expressions."""
 
+import json
+from collections.abc import Sequence
+from typing import Any
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,3 +26,8 @@ def text_literal(value: str) -> str:
 def number_literal(value: float) -> str:
     """Spell a finite number as a double constant, without losing a bit."""
     return f"({float(value)!r}D)"
+
+
+def constant_array(values: Sequence[Any], element_type: str) -> str:
+    """Spell JSON-compatible values as an array that is a single constant to Spark, however long it is."""
+    return f"from_json({text_literal(json.dumps(values))}, 'array<{element_type}>')"

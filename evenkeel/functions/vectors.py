@@ -19,8 +19,8 @@ def dense_array(width: Column, slots: Column, values: Column) -> Column:
     def zeros(after: Column, before: Column) -> Column:
         return F.array_repeat(F.lit(0.0), before - F.coalesce(after + 1, F.lit(0)))
 
-    runs = F.transform(slots, lambda slot, i: F.concat(zeros(F.get(slots, i - 1), slot), F.array(values[i])))
-    return F.concat(F.flatten(runs), zeros(F.array_max(slots), width))
+    runs = F.transform(slots, lambda slot, i: F.array_append(zeros(F.get(slots, i - 1), slot), values[i]))
+    return F.flatten(F.array_append(runs, zeros(F.array_max(slots), width)))
 
 
 def as_array(frame: DataFrame, name: str) -> Column:

@@ -57,7 +57,8 @@ FINAL_SETTINGS: dict[str, Settings] = {
 }
 META_SETTINGS: Settings = {"max_iter": 20, "max_depth": 5, "step_size": 0.1}
 
-MAX_ROWS_PER_PARTITION = 500_000
+MAX_PARTITION_ROWS = 500_000
+COARSE_PARTITION_ROWS = 50_000
 
 
 def classifier(family: str, settings: Settings, seed: int = DEFAULT_SEED) -> Estimator:
@@ -86,18 +87,21 @@ def with_vectors(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def training_set(examples: DataFrame) -> Iterator[DataFrame]:
+def training_set(examples: DataFrame, coarse: bool = False) -> Iterator[DataFrame]:
     """Lay out examples (``example_id``, ``features``, ``label``) for fitting, and cache them within a ``with`` block.
 
     MLlib samples by position, so a forest changes with the order of its rows. Here the rows' places follow from their
     ids and their number alone. The layout is checkpointed, so a lost executor only rereads its own partitions.
+
+    Every iteration merges a result from each partition, so their number grows only with √n until they are full.
+    ``coarse`` asks for still fewer, which suits a fit that is cheap per row, or many fits that share the cores.
     """
     first = examples.select(F.size(as_array(examples, "features"))).first()
     if first is None:
         raise ValueError("There are no rows to fit a model on.")
     n_rows = examples.count()
-    # Every iteration merges a result from each partition, so small sets get few of them.
-    partitions = math.ceil(max(math.sqrt(n_rows / 3000), n_rows / MAX_ROWS_PER_PARTITION))
+    partition_rows = max(50 * math.sqrt(n_rows), COARSE_PARTITION_ROWS if coarse else 0)
+    partitions = math.ceil(n_rows / min(partition_rows, MAX_PARTITION_ROWS))
     width = {"ml_attr": {"num_attrs": first[0]}}
     dense = examples.withColumn("_dense", as_vector(examples, "features").alias("_dense", metadata=width))
     # The assembler stores each vector in the smaller of its sparse and dense forms.
@@ -107,9 +111,17 @@ def training_set(examples: DataFrame) -> Iterator[DataFrame]:
         yield training
 
 
-def fit_all(estimators: Sequence[Estimator], training: DataFrame) -> list[Transformer]:
-    """Fit several estimators side by side on one ``training_set``."""
-    return concurrently(training.sparkSession, [partial(estimator.fit, training) for estimator in estimators])
+def fit_all(estimators: Sequence[Estimator], examples: DataFrame) -> list[Transformer]:
+    """Fit estimators side by side on one ``training_set`` of the examples."""
+    is_cheap = all(isinstance(estimator, LogisticRegression) for estimator in estimators)
+    with training_set(examples, coarse=is_cheap) as training:
+        fits = [partial(estimator.copy().fit, training) for estimator in estimators]
+        return concurrently(training.sparkSession, fits)
+
+
+def fit_one(estimator: Estimator, examples: DataFrame) -> Transformer:
+    """Fit one estimator on a ``training_set`` of the examples."""
+    return fit_all([estimator], examples)[0]
 
 
 class PositiveProbability(SavedStage, Transformer):
@@ -147,6 +159,8 @@ def with_scores(frame: DataFrame, models: Mapping[str, Transformer]) -> DataFram
 def model_settings(spark: SparkSession, models: Mapping[str, Transformer]) -> DataFrame:
     """Every parameter of each fitted model, defaults included: ``model_name``, ``param`` and ``value`` as text."""
     rows = [
-        (name, each.name, str(value)) for name, model in models.items() for each, value in model.extractParamMap().items()
+        (name, each.name, str(value))
+        for name, model in models.items()
+        for each, value in model.extractParamMap().items()
     ]
     return small_frame(spark, sorted(rows), "model_name string, param string, value string")

@@ -6,7 +6,6 @@ categorical feature. The layout is that of MLlib's ``StringIndexer``, ``OneHotEn
 tells which rows it cannot encode and why instead of failing on the first of them.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Model
@@ -14,9 +13,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.functions.quoting import column, number_literal, quoted, text_literal
+from evenkeel.functions.quoting import column, constant_array, number_literal, quoted
 from evenkeel.operators.ordering import with_range_bands, with_rank
-from evenkeel.operators.roles import feature_roles
+from evenkeel.operators.roles import Roles, feature_roles
 from evenkeel.operators.stage import SavedStage, param
 from evenkeel.runtime import collect_bounded, materialize, small_frame
 
@@ -65,8 +64,8 @@ class TableEncoderModel(SavedStage, Model):
         return {name: F.expr(self._scaled(name)) for name in self.getOrDefault("bounds")}
 
     def category_indexes(self) -> Column:
-        """The frequency rank of each categorical feature's value, or null for an unknown one."""
-        return _array([self._index(name) for name in self._block_widths()], "int")
+        """The frequency rank of each categorical feature's value from 0, or -1 for an unknown one."""
+        return _array([f"{self._place(name)} - 1" for name in self._block_widths()], "int")
 
     def one_hot_width(self) -> int:
         """The number of slots in all indicator blocks together."""
@@ -76,7 +75,8 @@ class TableEncoderModel(SavedStage, Model):
         """The ascending slots that hold a 1, counted from the start of the first indicator block."""
         slots, offset = [], 0
         for name, width in self._block_widths().items():
-            slots.append(f"coalesce({offset} + nullif({self._index(name)}, {width}), -1)")
+            slot_by_place = constant_array([-1, *range(offset, offset + width), -1], "int")
+            slots.append(f"get({slot_by_place}, {self._place(name)})")
             offset += width
         return F.array_remove(_array(slots, "int"), -1)
 
@@ -85,43 +85,39 @@ class TableEncoderModel(SavedStage, Model):
         parts = [_array([self._scaled(name) for name in self.getOrDefault("bounds")], "double")]
         for name, width in self._block_widths().items():
             # A block is a window onto one constant array, slid so that its single 1 falls on the value's slot.
-            zeros = f"array_repeat(0D, {width})"
-            start = f"{width + 1} - coalesce({self._index(name)}, {width})"
-            parts.append(F.expr(f"slice(concat({zeros}, array(1D), {zeros}), {start}, {width})"))
+            strip = f"concat(array_repeat(0D, {width}), array(1D), array_repeat(0D, {width}))"
+            parts.append(F.expr(f"slice({strip}, {width + 2} - {self._place(name)}, {width})"))
         return F.concat(*parts)
 
     def label(self) -> Column:
         """The target's place among the classes, from 0."""
-        return F.expr(self._index(self.getOrDefault("targetCol"))).cast("bigint")
+        return F.expr(f"{self._place(self.getOrDefault('targetCol'))} - 1L")
 
     def is_novel(self, name: str) -> Column:
         """True where a feature's value is a category that was not fitted, or a number outside the fitted range."""
         if name in self.getOrDefault("vocabularies"):
-            return F.expr(f"{quoted(name)} IS NOT NULL AND {self._index(name)} IS NULL")
+            return F.expr(f"{quoted(name)} IS NOT NULL AND {self._place(name)} = 0")
         low, high = self.getOrDefault("bounds")[name]
         return column(name).isNotNull() & ~F.coalesce(column(name).cast("double").between(low, high), F.lit(False))
 
     def refusal(self, frame: DataFrame) -> Column:
         """A struct of the ``reason`` why a row cannot be encoded and the ``column_name`` at fault, else null."""
-        strict = [] if self.getOrDefault("keepUnknown") else list(self.getOrDefault("vocabularies"))
-        if self.getOrDefault("targetCol") in frame.columns:
-            strict.append(self.getOrDefault("targetCol"))
-        faults = [(quoted(name), NULL_VALUE, name) for name in [*self.getOrDefault("bounds"), *strict]]
-        faults += [(self._index(name), UNSEEN_CATEGORY, name) for name in strict]
-        cases = " ".join(
-            f"WHEN {value} IS NULL THEN named_struct('reason', '{reason}', 'column_name', {text_literal(name)})"
-            for value, reason, name in faults
-        )
-        return F.expr(f"CASE {cases} END" if cases else "CAST(NULL AS struct<reason: string, column_name: string>)")
+        numeric, categorical = self._required(frame)
+        faults = [(f"{quoted(name)} IS NULL", NULL_VALUE, name) for name in numeric + categorical]
+        faults += [(f"NOT {self._is_known(name)}", UNSEEN_CATEGORY, name) for name in categorical]
+        first_fault = " ".join(f"WHEN {test} THEN {i}" for i, (test, _, _) in enumerate(faults))
+        refusals = [{"reason": reason, "column_name": name} for _, reason, name in faults]
+        refusal_type = "struct<reason: string, column_name: string>"
+        return F.expr(f"get({constant_array(refusals, refusal_type)}, CASE {first_fault} WHEN true THEN -1 END)")
 
     def accepted(self, frame: DataFrame) -> DataFrame:
         """The rows that can be encoded."""
-        return frame.where(self.refusal(frame).isNull())
+        return frame.where(self._is_encodable(frame))
 
     def refused(self, frame: DataFrame) -> DataFrame:
         """The other rows, with ``reason`` and ``column_name``."""
-        marked = frame.withColumn("_refusal", self.refusal(frame))
-        return marked.where(F.col("_refusal").isNotNull()).select("*", "_refusal.*").drop("_refusal")
+        marked = frame.where(~self._is_encodable(frame)).withColumn("_refusal", self.refusal(frame))
+        return marked.select("*", "_refusal.*").drop("_refusal")
 
     def layout(self, spark: SparkSession) -> DataFrame:
         """One row per ``slot`` of the vector: its ``column_name``, and its ``category`` or fitted range."""
@@ -132,9 +128,8 @@ class TableEncoderModel(SavedStage, Model):
         return small_frame(spark, [(slot, *meaning) for slot, meaning in enumerate(slots)], schema)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        refusal = self.refusal(dataset)
-        failure = F.raise_error(F.concat(F.lit("Cannot encode a row: "), F.to_json(refusal)))
-        outputs = {"features": array_to_vector(F.when(refusal.isNull(), self.features()).otherwise(failure))}
+        failure = F.raise_error(F.concat(F.lit("Cannot encode a row: "), F.to_json(self.refusal(dataset))))
+        outputs = {"features": array_to_vector(F.when(self._is_encodable(dataset), self.features()).otherwise(failure))}
         if self.getOrDefault("targetCol") in dataset.columns:
             outputs["label"] = self.label()
         return dataset.withColumns(outputs)
@@ -151,12 +146,26 @@ class TableEncoderModel(SavedStage, Model):
             return "0.5D"
         return f"(double({quoted(name)}) - {number_literal(low)}) / {number_literal(high - low)}"
 
-    def _index(self, name: str) -> str:
-        """SQL for a value's place in its vocabulary. The commonest values come first, so the search ends early."""
-        is_target = name == self.getOrDefault("targetCol")
-        values = self.getOrDefault("classes") if is_target else self.getOrDefault("vocabularies")[name]
-        vocabulary = f"from_json({text_literal(json.dumps(values))}, 'array<string>')"
-        return f"int(nullif(array_position({vocabulary}, string({quoted(name)})), 0) - 1)"
+    def _required(self, frame: DataFrame) -> Roles:
+        """The columns in which a row must have a number, and those in which it must have a fitted category."""
+        categorical = [] if self.getOrDefault("keepUnknown") else list(self.getOrDefault("vocabularies"))
+        target = [name for name in frame.columns if name == self.getOrDefault("targetCol")]
+        return Roles(list(self.getOrDefault("bounds")), categorical + target)
+
+    def _is_encodable(self, frame: DataFrame) -> Column:
+        numeric, categorical = self._required(frame)
+        tests = [f"{quoted(name)} IS NOT NULL" for name in numeric + categorical]
+        return F.expr(" AND ".join(["true", *tests, *map(self._is_known, categorical)]))
+
+    def _is_known(self, name: str) -> str:
+        return f"array_contains({self._vocabulary(name)}, string({quoted(name)}))"
+
+    def _place(self, name: str) -> str:
+        """SQL for a value's place in its vocabulary from 1, or 0. Common values come first, so searches end early."""
+        return f"int(coalesce(array_position({self._vocabulary(name)}, string({quoted(name)})), 0))"
+
+    def _vocabulary(self, name: str) -> str:
+        return constant_array(self.getOrDefault("vocabularies").get(name, self.getOrDefault("classes")), "string")
 
 
 def _array(elements: Sequence[str], type_name: str) -> Column:

@@ -70,7 +70,8 @@ def confusion_by_threshold(scored: DataFrame, by: Sequence[str], thresholds: Seq
 
 def class_rates(outcomes: DataFrame) -> DataFrame:
     """Turn each row of outcome counts into one row per ``label``, with its precision and recall (0 if undefined)."""
-    per_label = "stack(2, 0L, tn + fp, tn + fn, tn, 1L, tp + fn, tp + fp, tp) AS (label, n_true, n_predicted, n_correct)"
+    label_0, label_1 = "0L, tn + fp, tn + fn, tn", "1L, tp + fn, tp + fp, tp"
+    per_label = f"stack(2, {label_0}, {label_1}) AS (label, n_true, n_predicted, n_correct)"
     return outcomes.selectExpr("*", per_label).withColumns(
         {"class_precision": _share("n_correct", "n_predicted"), "class_recall": _share("n_correct", "n_true")}
     )

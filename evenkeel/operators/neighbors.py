@@ -185,7 +185,12 @@ class _Index:
         lanes = F.ceil(F.count("*") / F.max("shards") / self.block_rows).cast("int")
         demand = F.broadcast(visitors.groupBy(*_CELL).agg(lanes.alias("lanes")))
         dealt = visitors.join(demand, _CELL).select(
-            *_BLOCK, uniform_index(F.col("lanes"), "lane", "site").alias("lane"), "site", "visit_no", "features", "reach"
+            *_BLOCK,
+            "site",
+            "visit_no",
+            "features",
+            "reach",
+            uniform_index(F.col("lanes"), "lane", "site").alias("lane"),
         )
         members = self.sites.join(demand, _CELL).select(
             *[F.col(name).alias(name) for name in [*_BLOCK, "ids", "features"]],

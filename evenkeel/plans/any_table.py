@@ -8,13 +8,13 @@ from pyspark.sql.types import IntegralType
 from evenkeel.functions.draws import DEFAULT_SEED
 from evenkeel.functions.missing import SENTINEL
 from evenkeel.functions.quoting import column
-from evenkeel.operators.classifiers import FINAL_SETTINGS, classifier, training_set, with_scores
+from evenkeel.operators.classifiers import FINAL_SETTINGS, classifier, fit_one, with_scores
 from evenkeel.operators.encode import TableEncoder
 from evenkeel.operators.impute import ClusterImputer
 from evenkeel.operators.ordering import number_rows
 from evenkeel.operators.profile import blank_missing
 from evenkeel.operators.roles import feature_roles
-from evenkeel.operators.smote import as_examples, balance
+from evenkeel.operators.smote import balanced_examples
 from evenkeel.operators.split import TRAIN_SHARE, Splits, random_split
 from evenkeel.plans.features import encoded_examples
 from evenkeel.runtime import materialize
@@ -57,13 +57,13 @@ def classify_table(
     encoder = TableEncoder(featureCols=features, targetCol="target", positive=positive).fit(train)
     if len(classes := encoder.getOrDefault("classes")) != 2:
         raise ValueError(f"The target {target!r} must have two classes in train, but has {classes[:10]}.")
-    balanced = balance(encoded_examples(encoder, train, "row_id"), seed=seed, recall=recall)
-    with training_set(materialize(as_examples(balanced))) as training:
-        model = (estimator or classifier("logistic", FINAL_SETTINGS["logistic"])).fit(training)
+    balanced = balanced_examples(encoded_examples(encoder, train, "row_id"), seed=seed, recall=recall)
+    model = fit_one(estimator or classifier("logistic", FINAL_SETTINGS["logistic"]), balanced)
 
     # Under another name the target no longer concerns the encoder, so rows are scored whatever their class.
     unlabelled = filled.withColumnRenamed("target", "outcome")
     kept = ["key", "outcome", "split"]
-    scored = with_scores(encoder.accepted(unlabelled).select(*kept, encoder.features().alias("features")), {"score": model})
+    encoded = encoder.accepted(unlabelled).select(*kept, encoder.features().alias("features"))
+    scored = with_scores(encoded, {"score": model})
     unscored = encoder.refused(unlabelled).select(*kept)
     return scored.unionByName(unscored, allowMissingColumns=True).toDF(key, target, "split", "score")

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from evenkeel import census
 from evenkeel.functions.draws import DEFAULT_SEED
 from evenkeel.functions.vectors import DEFAULT_THRESHOLD
-from evenkeel.operators.classifiers import FINAL_SETTINGS, classifier, scorer, training_set, with_vectors
+from evenkeel.operators.classifiers import FINAL_SETTINGS, classifier, fit_one, scorer, with_vectors
 from evenkeel.operators.encode import TableEncoder, TableEncoderModel, complete_rows
 from evenkeel.operators.impute import ClusterImputer, ClusterImputerModel
 from evenkeel.operators.profile import blank_missing
-from evenkeel.operators.smote import as_examples, balance
+from evenkeel.operators.smote import balanced_examples
 from evenkeel.plans.features import REFUSED_ROWS, encoded_examples
 from evenkeel.plans.training import fit_final_stack
-from evenkeel.runtime import concurrently, materialize
+from evenkeel.runtime import computed_once, concurrently, materialize
 from evenkeel.sources import files
 from evenkeel.sources.tables import write_tables
 
@@ -60,14 +60,16 @@ class IncomeScorer(NamedTuple):
 
         With an imputer, gaps are filled first and counted in ``n_filled``.
         """
-        rows = blank_missing(forms, census.CATEGORICAL)
+        rows = blank_missing(forms, census.CATEGORICAL).withColumn("n_filled", F.lit(0))
         if self.imputer:
-            rows = self.imputer.transform(rows)
+            rows = computed_once(self.imputer.transform(rows))
         # A refused row goes through the classifier with stand-in numbers, which spares a second branch of the plan.
         encoded = (
-            rows.withColumns({"refusal": self.encoder.refusal(rows), "_form": F.struct(*rows.columns)})
+            computed_once(rows.withColumn("refusal", self.encoder.refusal(rows)))
+            .withColumn("_form", F.struct(*rows.columns))
             .fillna(0, census.NUMERIC)
             .select("_form", "refusal", self.encoder.features().alias("features"))
+            .transform(computed_once)
         )
         score = F.when(F.col("refusal").isNull(), F.col("score"))
         return self.classifier.transform(with_vectors(encoded)).select(
@@ -88,10 +90,12 @@ def fit_stacked_scorer(train: DataFrame, key: str, *, recall: float = 1.0, seed:
 
     def fit_models() -> tuple[TableEncoderModel, PipelineModel]:
         encoder = _fit_encoder(train)
-        balanced = balance(materialize(encoded_examples(encoder, train, key)), seed=seed, recall=recall)
-        return encoder, fit_final_stack(materialize(as_examples(balanced)), seed=seed).model
+        balanced = balanced_examples(encoded_examples(encoder, train, key), seed=seed, recall=recall)
+        return encoder, fit_final_stack(balanced, seed=seed).model
+
+    def fit_imputer() -> ClusterImputerModel:
+        return ClusterImputer(featureCols=census.FEATURES, fillAll=True).fit(complete_rows(train, census.FEATURES))
 
-    fit_imputer = partial(ClusterImputer(featureCols=census.FEATURES, fillAll=True).fit, complete_rows(train, census.FEATURES))
     models, imputer = concurrently(train.sparkSession, [fit_models, fit_imputer])
     return IncomeScorer(*models, imputer)
 
@@ -99,8 +103,7 @@ def fit_stacked_scorer(train: DataFrame, key: str, *, recall: float = 1.0, seed:
 def fit_logistic_scorer(train: DataFrame, key: str) -> IncomeScorer:
     """Fit the encoder and a logistic model without balancing, so that scores are calibrated probabilities."""
     encoder = _fit_encoder(train)
-    with training_set(encoded_examples(encoder, train, key)) as training:
-        model = classifier("logistic", FINAL_SETTINGS["logistic"]).fit(training)
+    model = fit_one(classifier("logistic", FINAL_SETTINGS["logistic"]), encoded_examples(encoder, train, key))
     return IncomeScorer(encoder, scorer({"score": model}))
 
 
@@ -116,8 +119,7 @@ def score_arrivals(arrivals: DataFrame, models: str, output: str) -> DataFrame:
     forms with the reason and the column at fault.
     """
     spark = arrivals.sparkSession
-    forms = distinct_arrivals(arrivals).withColumn("n_filled", F.lit(0))
-    scored = materialize(IncomeScorer.load(spark, models).score(forms))
+    scored = materialize(IncomeScorer.load(spark, models).score(distinct_arrivals(arrivals)))
     is_refused = F.col("refusal").isNotNull()
     status = F.when(is_refused, "refused").otherwise("scored").alias("status")
     predictions = scored.select("arrival_id", "record_id", "n_filled", status, "score", "predicted_income")

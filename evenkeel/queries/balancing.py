@@ -35,6 +35,11 @@ def smote(spark: SparkSession, data_dir: str) -> DataFrame:
     return balanced
 
 
+def balanced_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per label before and after balancing, counted on the balanced set to confirm that its classes are even."""
+    return balance_report(balance(read_examples(spark, data_dir)))
+
+
 def smote_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the synthetic rows, made from approximate neighbours, for a very large training set."""
     return synthesize(read_examples(spark, data_dir), recall=APPROXIMATE_RECALL)

@@ -14,13 +14,13 @@ from evenkeel.operators.profile import blank_missing
 from evenkeel.operators.prototypes import KPrototypesModel
 from evenkeel.operators.seeding import density_seeds
 from evenkeel.plans.scoring import distinct_arrivals
-from evenkeel.runtime import scratch_folder, small_frame
-from evenkeel.sources.tables import read_table, spread, write_tables
+from evenkeel.runtime import scratch_folder, small_frame, spread
+from evenkeel.sources.tables import read_table, write_tables
 
 
 def cleaned_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The census records with null for every missing feature. The income stays as it is."""
-    return blank_missing(spread(read_table(spark, data_dir, "census_records")), census.CATEGORICAL)
+    return blank_missing(read_table(spark, data_dir, "census_records"), census.CATEGORICAL)
 
 
 def start_prototypes(spark: SparkSession, data_dir: str) -> KPrototypesModel:
@@ -30,7 +30,7 @@ def start_prototypes(spark: SparkSession, data_dir: str) -> KPrototypesModel:
 
 def group_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commonest known value of every feature in each district."""
-    records = cleaned_records(spark, data_dir).where(F.col("district_id").isNotNull())
+    records = spread(cleaned_records(spark, data_dir).where(F.col("district_id").isNotNull()))
     return group_modes(records, ["district_id"], census.FEATURES)
 
 

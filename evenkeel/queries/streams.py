@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from evenkeel.queries.clustering import start_prototypes
 from evenkeel.runtime import scratch_folder
 from evenkeel.sources.deliveries import LINE_SCHEMA
-from evenkeel.sources.tables import read_table, spread, table_path
+from evenkeel.sources.tables import read_table, table_path
 from evenkeel.streaming.feeds import ARRIVAL_SCHEMA, SCORE_LOG_SCHEMA, read_feed
 from evenkeel.streaming.jobs import CensusIngest, DailyMissingCounts, DailyModelMetrics, ImputedForms, ScoredForms
 
@@ -31,7 +31,7 @@ def stream_missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_impute_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's newest form, filled from the census modes of its nearest hand-set prototype."""
     job = ImputedForms(scratch_folder(spark, "stream-impute"))
-    job.prepare(spread(read_table(spark, data_dir, "census_records")), start_prototypes(spark, data_dir))
+    job.prepare(read_table(spark, data_dir, "census_records"), start_prototypes(spark, data_dir))
     job.start(_arrivals(spark, data_dir)).awaitTermination()
     return job.read(spark)
 

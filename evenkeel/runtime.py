@@ -10,14 +10,19 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from evenkeel.functions.quoting import column
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column operation makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM does not compile longer methods, which tables with very many columns would otherwise generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 CONCURRENT_JOBS = 8
 
@@ -65,6 +70,24 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan over all cores by its first column, if its files are too few or too small to keep them busy.
+
+    This pays before work that is heavy per row. A large table already has enough partitions and is left alone.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, column(scan.columns[0])) if scan.rdd.getNumPartitions() < cores / 2 else scan
+
+
+def computed_once(frame: DataFrame) -> DataFrame:
+    """Finish computing each row here, without a shuffle, by passing it through a generator.
+
+    Spark otherwise repeats a costly expression in every later filter that looks at its result, and fuses wide
+    projections into one method that is too long for the JVM to compile.
+    """
+    return frame.select(F.explode(F.array(F.struct("*"))).alias("finished")).select("finished.*")
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect model-sized state. More than ``limit`` rows are an error, never a shortened result."""
     rows = frame.limit(limit + 1).collect()

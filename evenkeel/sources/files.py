@@ -8,15 +8,15 @@ def _locate(spark: SparkSession, path: str) -> tuple:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
     system, location = _locate(spark, path)
-    return system.exists(location)
+    return system.exists(location) and system.getFileStatus(location).isFile()
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark job has finished writing ``folder``."""
-    return exists(spark, f"{folder}/_SUCCESS")
+    return is_file(spark, f"{folder}/_SUCCESS")
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

@@ -6,10 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.functions.quoting import column
 from evenkeel.functions.vectors import dense_array, positive_probability
 from evenkeel.operators.split import Splits
-from evenkeel.runtime import concurrently
+from evenkeel.runtime import concurrently, spread
 
 
 def table_path(folder: str, name: str) -> str:
@@ -22,15 +21,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan over all cores by its first column, if its files are too few or too small to keep them busy.
-
-    This pays before work that is heavy per row. A large table already has enough partitions and is left alone.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, column(scan.columns[0])) if scan.rdd.getNumPartitions() < cores / 2 else scan
-
-
 def read_prepared(spark: SparkSession, folder: str) -> Splits:
     """The prepared census tables, train and test."""
     return Splits(read_table(spark, folder, "prepared_train"), read_table(spark, folder, "prepared_test"))
@@ -56,7 +46,7 @@ def with_logged_score(log: DataFrame) -> DataFrame:
 
 
 def labelled_scores(log: DataFrame) -> DataFrame:
-    """The entries of a score log, stored or streaming, that have both a ``score`` and a true label to judge it by."""
+    """The entries of a score log, stored or streaming, that have both a ``score`` and a true label."""
     return with_logged_score(log).where(F.col("label").isin(0, 1) & F.col("score").isNotNull())
 
 

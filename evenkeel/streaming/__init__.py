@@ -1 +1 @@
-"""Structured Streaming jobs. None drops late rows, and each resumes from its checkpoint without losing or repeating any."""
+"""Structured Streaming jobs. None drops late rows, and each resumes after a stop without losing or repeating any."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from evenkeel import census
+from evenkeel.sources import files
 
 ARRIVAL_SCHEMA = (
     f"arrival_id bigint, record_id bigint, recorded_at timestamp_ntz, sent_at timestamp_ntz, {census.FEATURE_SCHEMA}"
@@ -22,9 +23,10 @@ def read_feed(spark: SparkSession, path: str, schema: str, files_per_batch: int
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The file source takes only folders and patterns. A pattern that matches just this name covers a file as well.
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    if files.is_file(spark, path):
+        # The file source takes only folders and patterns, so a file is named by a pattern that matches nothing else.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return reader.parquet(path)
 
 
 def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:

@@ -153,10 +153,12 @@ class ScoredForms:
 
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Score arriving forms and upsert them by person. ``status`` is 'scored', 'incomplete' or 'unseen'."""
-        reason = F.col("refusal.reason")
-        status = F.when(reason == NULL_VALUE, "incomplete").when(reason == UNSEEN_CATEGORY, "unseen").otherwise("scored")
+        status = F.expr(
+            f"CASE refusal.reason WHEN '{NULL_VALUE}' THEN 'incomplete' WHEN '{UNSEEN_CATEGORY}' THEN 'unseen' "
+            "ELSE 'scored' END AS status"
+        )
         scored = IncomeScorer.load(arrivals.sparkSession, f"{self.output}/models").score(arrivals)
-        rows = scored.select("record_id", "arrival_id", "recorded_at", status.alias("status"), "score", "predicted_income")
+        rows = scored.select("record_id", "arrival_id", "recorded_at", status, "score", "predicted_income")
         return feeds.start(rows.writeStream.foreachBatch(_newest_forms(self.output).upsert), self.output, interval)
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from evenkeel.runtime import small_frame
 from evenkeel.sources import files
 
 _BATCH = "_batch_id"
@@ -42,7 +43,7 @@ class KeyedTable:
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The current rows, with the columns of ``schema``. The table is empty until a batch has been committed."""
-        empty = spark.createDataFrame([], schema)
+        empty = small_frame(spark, [], schema)
         folders = self._live_folders(spark)
         if not folders:
             return empty

@@ -1,4 +1,4 @@
-"""A damaged copy of the census tables: more nulls, awkward text, extreme numbers and keys that hold a third of all rows.
+"""A damaged copy of the census tables: more nulls, awkward text, extreme numbers and keys with a third of all rows.
 
 All of the odd values here are made up for the tests.
 """
@@ -13,18 +13,19 @@ from evenkeel import census
 FIXED_TABLES = ["grid_candidates", "start_prototypes"]
 AWKWARD_TEXTS = [
     *["", " ", "?", " ?", "NA", "None", "null", "\\N", "#note", "${path}", "it's", "a,b", 'say "hi"', '"', '""', "\\"],
-    *['\\"', "two\nlines", "cr\rlf\r\n", "\ttab ", "café", "café", "～", "\U0001f600", "﻿mark"],
+    *['\\"', "two\nlines", "cr\rlf\r\n", "\ttab ", "caf\u00e9", "cafe\u0301", "\uff5e", "\U0001f600", "\ufeffmark"],
 ]
 GOOD_LINE = "39,Company-staff,164888,Basic-1,7,Unwed,Builder,Head,Group-D,M,0,0,38,Velmora,<=50K"
 AWKWARD_AGES = [
     *["", '""', "?", '"?"', "-0", "-7", "+7", "0" * 30 + "52", '"41"', " 41", "41 ", "4O", "1e3", "37.5", "37.", ".5"],
-    *["2147483647", "2147483648", "-2147483648", "-2147483649", "9" * 19, "٤١", "41 ", "-", "1_000"],
+    *["2147483647", "2147483648", "-2147483648", "-2147483649", "9" * 19, "\u0664\u0661", "41\u2028", "-", "1_000"],
 ]
-AWKWARD_JOBS = ['"a,b"', '"a""b"', '""""', 'a"b', '"a"b', ' "a"', '"a" ', '"a', '"a""', "a\\", '"a\\"', '"x"' + "y" * 9000]
+AWKWARD_JOBS = ['"a,b"', '"a""b"', '""""', 'a"b', '"a"b', ' "a"', '"a" ', '"a', '"a""', "a\\", '"a\\"']
+LONG_JOBS = ['"x"' + "y" * 9000, '"' + 'x""' * 9000 + '"']
 AWKWARD_LINES = [
     *["", " ", "," * 14, "," * 15, GOOD_LINE + ",", GOOD_LINE + ".", GOOD_LINE.rpartition(",")[0]],
     *[GOOD_LINE.replace("39", age, 1) for age in AWKWARD_AGES],
-    *[GOOD_LINE.replace("Builder", job) for job in [*AWKWARD_JOBS, '"' + 'x""' * 9000 + '"']],
+    *[GOOD_LINE.replace("Builder", job) for job in AWKWARD_JOBS + LONG_JOBS],
 ]
 
 
@@ -85,13 +86,16 @@ def _model_scores(rows, chance):
 
 
 def _fold_scores(rows, chance):
-    rows = [row | {"score": row["score"] and row["score"] * 40 - 20} if row["candidate_id"] % 7 == 0 else row for row in rows]
+    for row in rows:
+        if row["candidate_id"] % 7 == 0 and row["score"]:
+            row["score"] = row["score"] * 40 - 20
     return rows + [row | {"candidate_id": row["candidate_id"] + 1000} for row in rows[:200]] + [rows[0]] * 1000
 
 
 def _embeddings(rows, chance):
     whole = rows[0]["embedding"]
-    broken = [None, [], whole[1:], [*whole, 0.0], *[[value, *whole[1:]] for value in (None, float("nan"), float("inf"))]]
+    broken = [None, [], whole[1:], [*whole, 0.0]]
+    broken += [[value, *whole[1:]] for value in (None, float("nan"), float("inf"))]
     for row, embedding in zip(rows[1:], broken):
         row["embedding"] = embedding
     for row, label in zip(rows[20:], [None, 77, -3, -3]):

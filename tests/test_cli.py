@@ -34,7 +34,7 @@ def test_stages_run_one_at_a_time_from_real_files(spark, tiny_dir, deliveries, t
     cli.main([*arguments, "train"])
     assert "stack" in capsys.readouterr().out and len(pd.read_parquet(tmp_path / "reports/quality")) == 8
     cli.main(["export", "--prepared", f"{tmp_path}/prepared", "--output", f"{tmp_path}/export"])
-    first, second = (read_features(spark, f"{folder}/features").together() for folder in (tmp_path, tmp_path / "export"))
+    first, second = (read_features(spark, f"{tmp_path}/{name}").together() for name in ("features", "export/features"))
     assert_same_table(first.toArrow(), second.toArrow())
 
 

@@ -3,6 +3,8 @@
 import pytest
 
 from evenkeel.queries import (
+    balancing,
+    balancing_sql,
     clustering,
     clustering_sql,
     csv_files,
@@ -50,6 +52,7 @@ QUERIES = {
     encoding.encoder_input_check: encoding_sql.NOVEL_TEST_VALUES,
     encoding.encode_new_records: encoding_sql.ENCODED_FORMS,
     encoding.densify: encoding_sql.DENSE_EXAMPLES,
+    balancing.balanced_class_counts: balancing_sql.BALANCED_CLASS_SIZES,
     models.meta_features: models_sql.LINED_UP_PROBABILITIES,
     evaluation.accuracy: evaluation_sql.ACCURACIES,
     evaluation.weighted_f1: evaluation_sql.F1_SCORES,

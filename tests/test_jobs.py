@@ -22,7 +22,7 @@ from tests.helpers import (
 
 
 def assert_good_models(report, names):
-    """All models were judged on the same rows, train is balanced, and they learned something."""
+    """All models were measured on the same rows, train is balanced, and they learned something."""
     assert_consistent_quality(report)
     train, test = (report[report.split == split] for split in ("train", "test"))
     assert (train.n_rows == 2 * (train.tp + train.fn)).all() and train.n_rows.nunique() == test.n_rows.nunique() == 1

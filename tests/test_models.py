@@ -3,7 +3,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 
-from evenkeel.operators.classifiers import classifier, model_settings, training_set, with_scores, with_vectors
+from evenkeel.operators.classifiers import classifier, fit_one, model_settings, with_scores, with_vectors
 from evenkeel.operators.split import with_folds
 from evenkeel.operators.stacking import StackingClassifier
 from evenkeel.queries import models
@@ -68,8 +68,7 @@ def test_baseline_models_generalise(spark, data_dir):
 def test_a_forest_does_not_depend_on_the_layout(spark, data_dir):
     examples, scores = read_examples(spark, data_dir), []
     for partitions in (1, 7):
-        with training_set(examples.repartition(partitions)) as training:
-            forest = classifier("forest", {"num_trees": 3}).fit(training)
+        forest = fit_one(classifier("forest", {"num_trees": 3}), examples.repartition(partitions))
         scores.append(sorted(with_scores(examples, {"score": forest}).collect()))
     assert scores[0] == scores[1]
     assert ("forest", "numTrees", "3") in model_settings(spark, {"forest": forest}).collect()
@@ -78,8 +77,7 @@ def test_a_forest_does_not_depend_on_the_layout(spark, data_dir):
 @pytest.mark.parametrize("family", ["logistic", "tree", "forest", "boosted"])
 def test_a_set_without_positives_still_gives_scores(spark, family):
     examples = examples_frame(spark, range(4), np.eye(4), [0] * 4)
-    with training_set(examples) as training:
-        model = classifier(family, {"max_iter": 2} if family == "boosted" else {}).fit(training)
+    model = fit_one(classifier(family, {"max_iter": 2} if family == "boosted" else {}), examples)
     assert all(row.score < 0.5 for row in with_scores(examples, {"score": model}).collect())
 
 
@@ -123,7 +121,8 @@ def test_any_classifiers_stack_and_the_saved_stack_needs_no_labels(spark, tiny_d
     folded = with_folds(examples.train, "example_id", 2)
     without_fold = learners[0].fit(with_vectors(folded.where("fold = 0")))
     expected = dict(with_scores(folded.where("fold = 1"), {"p": without_fold}).select("example_id", "p").collect())
-    assert dict(stack.train_scores.where("fold = 1").select("example_id", "probs_0").collect()) == pytest.approx(expected)
+    held_out = stack.train_scores.where("fold = 1").select("example_id", "probs_0")
+    assert dict(held_out.collect()) == pytest.approx(expected)
 
     stack.model.save(str(tmp_path / "stack"))
     unlabelled = with_vectors(examples.test.drop("label").checkpoint())

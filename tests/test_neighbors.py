@@ -16,14 +16,15 @@ def assert_exact(spark, vectors, labels=None, k=5):
     vectors = np.asarray(vectors, float)
     labels = np.zeros(len(vectors), int) if labels is None else np.asarray(labels)
     ids = np.random.default_rng(1).permutation(len(vectors)) * 2**33 - 2**40
-    expected = [pair for label in set(labels) for pair in plain_pairs(ids[labels == label], vectors[labels == label], k)]
+    classes = [labels == label for label in set(labels)]
+    expected = [pair for members in classes for pair in plain_pairs(ids[members], vectors[members], k)]
     found = nearest_neighbors(examples_frame(spark, ids, vectors, labels), k)
     assert_same_rows(neighbor_pairs(found).collect(), expected)
 
 
 def test_neighbours_worked_by_hand(spark):
     examples = examples_frame(spark, [1, 2, 3, 4], [(0, 0), (1, 0), (0, 1), (5, 5)], [1] * 4)
-    found = {row.example_id: [each.neighbor_id for each in row.neighbors] for row in nearest_neighbors(examples, 2).collect()}
+    found = dict(nearest_neighbors(examples, 2).select("example_id", "neighbors.neighbor_id").collect())
     assert found == {1: [2, 3], 2: [1, 3], 3: [1, 2], 4: [2, 3]}
 
 
@@ -71,7 +72,7 @@ def test_no_examples_have_no_neighbours(spark, empty_dir):
 
 
 def test_vectors_of_different_lengths_are_rejected(spark):
-    ragged = spark.createDataFrame([(1, [1.0], 0), (2, [1.0, 2.0], 0)], "example_id int, features array<double>, label int")
+    ragged = spark.createDataFrame([(1, [1.0], 0), (2, [1.0, 2.0], 0)], ["example_id", "features", "label"])
     with pytest.raises(ValueError, match="same length"):
         nearest_neighbors(ragged)
 

@@ -43,6 +43,7 @@ def test_bounded_collect_fails_instead_of_truncating(spark):
 def test_concurrent_jobs_keep_their_order_and_the_callers_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("owner", "caller")
-    assert runtime.concurrently(spark, [spark.range(3).count, lambda: context.getLocalProperty("owner")]) == [3, "caller"]
+    jobs = [spark.range(3).count, lambda: context.getLocalProperty("owner")]
+    assert runtime.concurrently(spark, jobs) == [3, "caller"]
     with pytest.raises(ZeroDivisionError):
         runtime.concurrently(spark, [lambda: 1 / 0])

@@ -3,7 +3,6 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
-import pytest
 
 from evenkeel import census
 from evenkeel.queries import clustering, streams, streams_sql
@@ -41,8 +40,11 @@ def test_ingest_survives_a_restart(spark, damaged_dir, tmp_path):
 
 
 def test_missing_counts_survive_a_restart(spark, damaged_dir, tmp_path):
-    counts = run_in_pieces(spark, jobs.DailyMissingCounts(str(tmp_path)), damaged_dir, "census_arrivals", ARRIVAL_SCHEMA)
+    job = jobs.DailyMissingCounts(str(tmp_path))
+    counts = run_in_pieces(spark, job, damaged_dir, "census_arrivals", ARRIVAL_SCHEMA)
     assert_same_table(counts, run_sql(streams_sql.DAILY_MISSING_COUNTS, damaged_dir))
+    assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_model_metrics_survive_a_restart(spark, damaged_dir, tmp_path):
@@ -71,7 +73,8 @@ def test_scored_forms_survive_a_restart_with_the_first_model(spark, tiny_dir, da
     fitted = read_pandas(damaged_dir, "prepared_train").dropna()
     is_known = pd.concat([forms[name].isin(fitted[name]) for name in census.CATEGORICAL], axis=1).all(axis=1)
     status = np.select([forms[census.FEATURES].isna().any(axis=1), ~is_known], ["incomplete", "unseen"], "scored")
-    assert list(rows.arrival_id) == list(forms.arrival_id) and list(rows.status) == list(status) and len(set(status)) == 3
+    assert list(rows.arrival_id) == list(forms.arrival_id)
+    assert list(rows.status) == list(status) and len(set(status)) == 3
     assert list(rows.score.notna()) == list(rows.predicted_income.notna()) == list(status == "scored")
     assert list(rows.predicted_income == ">50K") == list(rows.score > 0.5)
 
@@ -80,7 +83,8 @@ def test_upserts_across_snapshots_replays_and_unfinished_writes(spark, tmp_path)
     schema = "key int, version int, value string"
     table = KeyedTable(str(tmp_path), ["key"], newest_by=["version"], snapshot_every=3)
     assert table.read(spark, schema).collect() == []
-    batches = [[(1, 5, "a"), (1, 4, "b")], [(2, None, "c")], [(1, 3, "d"), (2, 1, "e")], [(3, 1, "f")], [(3, 1, "g")], []]
+    batches = [[(1, 5, "a"), (1, 4, "b")], [(2, None, "c")], [(1, 3, "d"), (2, 1, "e")]]
+    batches += [[(3, 1, "f")], [(3, 1, "g")], []]
     expected = ["a", "ac", "ae", "aef", "aeg", "aeg"]
     for batch_id, (rows, values) in enumerate(zip(batches, expected)):
         for _ in range(2):
