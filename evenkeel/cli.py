@@ -1,6 +1,7 @@
 """Run a census job on Spark. Each job writes its results under fixed names in its output folder."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -211,4 +212,6 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("evenkeel").setLevel(logging.INFO)
     options.job(SparkSession.getActiveSession() or build_session(), options)

@@ -1,6 +1,7 @@
 """Safe spellings of names and values for use in SQL expressions."""
 
 import json
+import math
 from collections.abc import Sequence
 from typing import Any
 
@@ -25,6 +26,8 @@ def text_literal(value: str) -> str:
 
 def number_literal(value: float) -> str:
     """Spell a finite number as a double constant, without losing a bit."""
+    if not math.isfinite(value):
+        raise ValueError(f"Found {value} where a finite number is needed; blank such cells as missing first.")
     return f"({float(value)!r}D)"
 
 

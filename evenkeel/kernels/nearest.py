@@ -18,7 +18,7 @@ class BoxTree:
 
     def __init__(self, points: np.ndarray, leaf_rows: float) -> None:
         self.cuts: dict[int, tuple[int, float, int, int]] = {}
-        self.boxes: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self.boxes: dict[int, Sequence[np.ndarray]] = {}
         pending = [(0, points)]
         while pending:
             node, members = pending.pop()
@@ -44,7 +44,7 @@ class BoxTree:
             elif len(rows):
                 yield node, rows
 
-    def enclose(self, leaf_boxes: Mapping[int, tuple[np.ndarray, np.ndarray]]) -> None:
+    def enclose(self, leaf_boxes: Mapping[int, Sequence[np.ndarray]]) -> None:
         """Take the lowest and highest corner of each leaf's members, and derive the boxes of the nodes above."""
         self.boxes = dict(leaf_boxes)
         for node, (_, _, left, right) in reversed(self.cuts.items()):

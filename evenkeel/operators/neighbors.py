@@ -9,7 +9,9 @@
 The sample affects only how evenly work is shared. Boxes are measured on all rows, so the result is exact.
 """
 
+import logging
 import math
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -26,8 +28,10 @@ from evenkeel.kernels import nearest as kernel
 from evenkeel.operators.skew import lookup
 from evenkeel.runtime import collect_bounded, materialize, small_frame
 
+logger = logging.getLogger(__name__)
+
 NEIGHBORS = 5
-MAX_CLASSES = 10_000
+MAX_CLASSES = 100_000
 # The recall at which approximate searches aim.
 APPROXIMATE_RECALL = 0.95
 
@@ -113,6 +117,7 @@ def _search_sites(sites: DataFrame, k: int, recall: float) -> DataFrame:
     index = _Index.build(sites, k)
     searchers = index.sites
     if recall < 1 and (limit := index.cells_needed(recall)) is not None:
+        logger.info("Searching the %d nearest cells of each vector for a recall of %g", limit, recall)
         # A miss would count once per copy, so vectors that have copies are always searched in full.
         cells = F.when(F.size("ids") == 1, F.slice("cells", 1, limit)).otherwise(F.col("cells"))
         searchers = searchers.withColumn("cells", cells)
@@ -242,16 +247,17 @@ def _grow_trees(
 
 def _measure_cells(located: DataFrame, trees: Mapping[int, kernel.BoxTree]) -> dict[tuple[int, int], int]:
     """Fit the trees' boxes around all sites, and return the number of sites of each label and cell."""
-    corners = Summarizer.metrics("min", "max", "count").summary(array_to_vector(F.col("features")))
+    summary = Summarizer.metrics("min", "max", "count").summary(array_to_vector(F.col("features")))
+    corners = F.array(vector_to_array(F.col("box.min")), vector_to_array(F.col("box.max")))
     cells = (
         located.groupBy(*_CELL)
-        .agg(corners.alias("box"))
-        .select(*_CELL, "box.count", vector_to_array(F.col("box.min")), vector_to_array(F.col("box.max")))
+        .agg(summary.alias("box"))
+        .select(*_CELL, "box.count", F.when(F.col("label").isin(*trees), corners))
         .collect()
     )
-    boxes: dict[int, dict] = {label: {} for label, *_ in cells}
-    for label, cell, _, low, high in cells:
-        boxes[label][cell] = (np.array(low), np.array(high))
+    boxes: dict[int, dict[int, np.ndarray]] = defaultdict(dict)
+    for label, cell, _, box in cells:
+        boxes[label][cell] = np.array(box)
     for label, tree in trees.items():
         tree.enclose(boxes[label])
-    return {(label, cell): size for label, cell, size, _, _ in cells}
+    return {(label, cell): size for label, cell, size, _ in cells}

@@ -20,7 +20,7 @@ def blank_missing(frame: DataFrame, columns: Sequence[str] | None = None, sentin
 def missing_counts(
     frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (), sentinel: str = SENTINEL
 ) -> DataFrame:
-    """Count every column's gaps in one pass. Works on streams too.
+    """Count every column's gaps in one pass.
 
     Returns one row per group of ``by`` and ``column_name``, with ``n_rows``, ``n_null`` and ``n_missing``, which adds
     sentinels and non-finite numbers to the nulls.

@@ -1,17 +1,18 @@
 """Joining and repeating rows when a single key may hold a large share of the table."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.quoting import column
-from evenkeel.runtime import materialize
+from evenkeel.runtime import materialize, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 2**20
 # A lane takes at most one part in this many of all rows, so fewer keys than this need a second lane.
 LANES = 10_000
-COPIES_PER_TASK = 100_000
+FEW_COPIES = 100
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_key: Column) -> DataFrame:
@@ -42,14 +43,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_key: Colu
 def repeat_rows(frame: DataFrame, times: str, most: int) -> DataFrame:
     """Repeat each row as often as its ``times`` column says, numbering the copies from 0 in ``copy_no``.
 
-    ``most`` is an upper bound on ``times``. If it is large, a row's copies are made in runs by many tasks.
+    ``most`` is an upper bound on ``times``. If it is large, a row is first cut into about √``most`` runs of copies,
+    which are dealt over the cluster and only then filled in.
     """
     frame = frame.where(F.col(times) > 0)
     last = F.col(times) - 1
-    if most <= COPIES_PER_TASK:
+    if most <= FEW_COPIES:
         return frame.withColumn("copy_no", F.explode(F.sequence(F.lit(0), last)))
 
-    tasks = max(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), most // COPIES_PER_TASK)
-    runs = frame.withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_TASK))))
-    copy_nos = F.sequence("_first", F.least(last, F.col("_first") + (COPIES_PER_TASK - 1)))
-    return runs.repartition(tasks).withColumn("copy_no", F.explode(copy_nos)).drop("_first")
+    run_length = math.isqrt(most)
+    runs = frame.withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(run_length))))
+    copy_nos = F.explode(F.sequence("_first", F.least(last, F.col("_first") + (run_length - 1))))
+    return runs.repartition(shuffle_partitions(frame.sparkSession)).withColumn("copy_no", copy_nos).drop("_first")

@@ -1,7 +1,5 @@
 """Deployment: fit and save everything that scoring needs, then score unlabelled forms from the saved models alone."""
 
-import uuid
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -19,11 +17,9 @@ from evenkeel.operators.smote import balanced_examples
 from evenkeel.plans.features import REFUSED_ROWS, encoded_examples
 from evenkeel.plans.training import fit_final_stack
 from evenkeel.runtime import computed_once, concurrently, materialize
-from evenkeel.sources import files
+from evenkeel.sources.models import load_stages, save_stages
 from evenkeel.sources.tables import write_tables
 
-CURRENT_NOTE = "_CURRENT"
-
 
 class IncomeScorer(NamedTuple):
     """The fitted stages that take a census form to its probability of a high income."""
@@ -33,27 +29,16 @@ class IncomeScorer(NamedTuple):
     imputer: ClusterImputerModel | None = None
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Save the stages as a new version in ``folder``. It becomes the current one only once all are written."""
-        version = f"version-{uuid.uuid4().hex}"
-        stages = {name: stage for name, stage in self._asdict().items() if stage is not None}
-        concurrently(spark, [partial(stage.save, f"{folder}/{version}/{name}") for name, stage in stages.items()])
-        files.write_note(spark, f"{folder}/{CURRENT_NOTE}", version)
-
-    @staticmethod
-    def is_saved(spark: SparkSession, folder: str) -> bool:
-        """Whether a ``save`` to ``folder`` has finished."""
-        return bool(files.read_note(spark, f"{folder}/{CURRENT_NOTE}"))
+        """Save all stages as the current version in ``folder``."""
+        imputers = [self.imputer] if self.imputer else []
+        save_stages(spark, [*imputers, self.encoder, *self.classifier.stages], folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "IncomeScorer":
         """Load the current version."""
-        version = files.read_note(spark, f"{folder}/{CURRENT_NOTE}")
-        if not version:
-            raise FileNotFoundError(f"No scorer has been saved in {folder}.")
-        kinds = {"encoder": TableEncoderModel, "classifier": PipelineModel, "imputer": ClusterImputerModel}
-        names = files.child_names(spark, f"{folder}/{version}")
-        stages = concurrently(spark, [partial(kinds[name].load, f"{folder}/{version}/{name}") for name in names])
-        return cls(**dict(zip(names, stages)))
+        stages = load_stages(spark, folder)
+        imputer = stages.pop(0) if isinstance(stages[0], ClusterImputerModel) else None
+        return cls(stages[0], PipelineModel(stages[1:]), imputer)
 
     def score(self, forms: DataFrame) -> DataFrame:
         """Add ``score`` and ``predicted_income``, or else the encoder's ``refusal``. Works on streams too.

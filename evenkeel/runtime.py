@@ -19,6 +19,10 @@ from evenkeel.functions.quoting import column
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Spark removes a checkpoint of this session once no DataFrame uses it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Searches and folds repeat the same few hundred plans.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column operation makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM does not compile longer methods, which tables with very many columns would otherwise generate.
@@ -70,6 +74,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan over all cores by its first column, if its files are too few or too small to keep them busy.
 

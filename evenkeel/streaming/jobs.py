@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from evenkeel import census
+from evenkeel.functions.missing import is_missing
 from evenkeel.operators.encode import NULL_VALUE, UNSEEN_CATEGORY
-from evenkeel.operators.impute import ClusterImputerModel, learn_fills
+from evenkeel.operators.impute import learn_fills
 from evenkeel.operators.metrics import confusion
-from evenkeel.operators.profile import blank_missing, missing_counts
+from evenkeel.operators.profile import blank_missing
 from evenkeel.operators.prototypes import KPrototypesModel
 from evenkeel.plans.preprocessing import check_census_lines
 from evenkeel.plans.scoring import IncomeScorer, fit_logistic_scorer
-from evenkeel.sources import files
 from evenkeel.sources.deliveries import bad_lines
+from evenkeel.sources.models import has_stages, load_stages, save_stages
 from evenkeel.sources.tables import labelled_scores
 from evenkeel.streaming import feeds
 from evenkeel.streaming.upserts import KeyedTable
@@ -73,21 +74,42 @@ class DailyMissingCounts:
     output: str
 
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Update the days that each batch touches.
+        """Add each batch's new arrivals to the counts of their days.
 
-        A copy may come any time later, so the ids seen so far are kept for good, on disk and without their rows.
+        A copy may come any time later, so the ids seen so far are kept for good, on disk and without their rows. They
+        are tracked by an aggregation, which unlike ``dropDuplicates`` merges a flood of copies before the shuffle.
         """
-        dated = arrivals.dropDuplicates(["arrival_id"]).withColumn(
-            "record_day", F.to_date(F.coalesce("recorded_at", "sent_at"))
+        schema = arrivals.schema
+        gaps = F.array(*[is_missing(schema[name]) for name in census.FEATURES]).alias("gaps")
+        day = F.to_date(F.coalesce("recorded_at", "sent_at")).alias("record_day")
+        # Within a batch the clock stands still, and a replayed batch gets its first time again.
+        only_in_this_batch = F.min("batch_time") == F.max("batch_time")
+        first_seen = (
+            arrivals.withColumn("batch_time", F.current_timestamp())
+            .groupBy("arrival_id", day, gaps)
+            .agg(only_in_this_batch.alias("is_new"))
         )
-        counts = missing_counts(dated, census.FEATURES, by=["record_day"])
-        writer = counts.writeStream.outputMode("update").foreachBatch(self._table().upsert)
+        writer = first_seen.writeStream.outputMode("update").foreachBatch(self._add)
         return feeds.start_with_disk_state(arrivals.sparkSession, writer, self.output, interval)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """One row per day and feature."""
         return self._table().read(spark, "record_day date, column_name string, n_rows bigint, n_missing bigint")
 
+    def _add(self, seen: DataFrame, batch_id: int) -> None:
+        per_feature = [
+            f"'{name}' AS column_name, count(*) AS n_rows, count_if(gaps[{i}]) AS n_missing, true AS is_touched"
+            for i, name in enumerate(census.FEATURES)
+        ]
+        counts = F.array(*[F.expr(f"struct({fields})") for fields in per_feature]).alias("counts")
+        added = seen.where("is_new").groupBy("record_day").agg(counts).select("record_day", F.inline("counts"))
+        totals = (
+            added.unionByName(self.read(seen.sparkSession), allowMissingColumns=True)
+            .groupBy(*self._table().keys)
+            .agg(*[F.sum(name).alias(name) for name in ("n_rows", "n_missing")], F.bool_or("is_touched").alias("keep"))
+        )
+        self._table().upsert(totals.where("keep").drop("keep"), batch_id)
+
     def _table(self) -> KeyedTable:
         return KeyedTable(f"{self.output}/table", ["record_day", "column_name"])
 
@@ -123,13 +145,13 @@ class ImputedForms:
 
     def prepare(self, records: DataFrame, clusters: KPrototypesModel) -> None:
         """Learn and save the fill values, unless an earlier run has: a resumed job must fill as it did before."""
-        if not files.is_committed(records.sparkSession, f"{self.output}/imputer/metadata"):
+        if not has_stages(records.sparkSession, f"{self.output}/models"):
             imputer = learn_fills(blank_missing(records, census.CATEGORICAL), clusters, census.FEATURES)
-            imputer.write().overwrite().save(f"{self.output}/imputer")
+            save_stages(records.sparkSession, [imputer], f"{self.output}/models")
 
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Fill arriving forms from the saved values and upsert them by person."""
-        imputer = ClusterImputerModel.load(f"{self.output}/imputer")
+        [imputer] = load_stages(arrivals.sparkSession, f"{self.output}/models")
         filled = imputer.transform(blank_missing(arrivals, census.CATEGORICAL))
         forms = filled.withColumnRenamed("cluster_id", "prototype_id")
         return feeds.start(forms.writeStream.foreachBatch(_newest_forms(self.output).upsert), self.output, interval)
@@ -148,7 +170,7 @@ class ScoredForms:
 
     def prepare(self, train: DataFrame, key: str) -> None:
         """Fit and save the encoder and model, unless an earlier run has: a resumed job must score as it did before."""
-        if not IncomeScorer.is_saved(train.sparkSession, f"{self.output}/models"):
+        if not has_stages(train.sparkSession, f"{self.output}/models"):
             fit_logistic_scorer(train, key).save(train.sparkSession, f"{self.output}/models")
 
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:

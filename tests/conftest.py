@@ -11,7 +11,8 @@ from tests.helpers import session_settings
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "3g",
+        "spark.driver.memory": "2g",
+        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:+AlwaysPreTouch -XX:+UseTransparentHugePages",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

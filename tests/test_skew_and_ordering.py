@@ -35,9 +35,9 @@ def test_a_large_lookup_table_spreads_frequent_and_null_keys(skewed, many_bands,
     assert max(per_task.values()) < 6000 / 8 * 1.3
 
 
-@pytest.mark.parametrize("copies_per_task", [7, 1000])
-def test_rows_are_repeated_with_consecutive_numbers(spark, monkeypatch, copies_per_task):
-    monkeypatch.setattr(skew, "COPIES_PER_TASK", copies_per_task)
+@pytest.mark.parametrize("few_copies", [7, 1000])
+def test_rows_are_repeated_with_consecutive_numbers(spark, monkeypatch, few_copies):
+    monkeypatch.setattr(skew, "FEW_COPIES", few_copies)
     times = [0, 1, 7, 8, 50]
     copies = skew.repeat_rows(spark.createDataFrame([(n,) for n in times], "n bigint"), "n", most=50)
     assert_same_rows(copies.collect(), [(n, copy_no) for n in times for copy_no in range(n)])
