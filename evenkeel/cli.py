@@ -65,6 +65,10 @@ def _feed(spark: SparkSession, options: Options, schema: str) -> DataFrame:
     return feeds.read_feed(spark, options.feed, schema, options.files_per_batch)
 
 
+def _show(report: DataFrame) -> None:
+    report.orderBy(*report.columns[:3]).show()
+
+
 def check(spark: SparkSession, options: Options) -> None:
     """Account for every delivered line, and infer each file's column types."""
     lines = _lines(spark, options)
@@ -99,7 +103,7 @@ def export(spark: SparkSession, options: Options) -> None:
 
 def train(spark: SparkSession, options: Options) -> None:
     """Fit three classifiers and their stack on prepared files, and report their quality."""
-    training.train(spark, options.prepared, options.output, recall=options.recall, seed=options.seed).show()
+    _show(training.train(spark, options.prepared, options.output, recall=options.recall, seed=options.seed))
 
 
 def run(spark: SparkSession, options: Options) -> None:
@@ -108,16 +112,16 @@ def run(spark: SparkSession, options: Options) -> None:
     if options.stage == "preprocess":
         preprocessing.preprocess(_lines(spark, options), options.output, seed=options.seed)
     elif options.stage == "train":
-        training.train(spark, f"{options.output}/{preprocessing.PREPARED}", options.output, **settings).show()
+        _show(training.train(spark, f"{options.output}/{preprocessing.PREPARED}", options.output, **settings))
     else:
-        end_to_end.preprocess_and_train(_lines(spark, options), options.output, fresh=options.fresh, **settings).show()
+        _show(end_to_end.preprocess_and_train(_lines(spark, options), options.output, fresh=options.fresh, **settings))
 
 
 def select(spark: SparkSession, options: Options) -> None:
     """Compare baseline, cross-validated and stacked classifiers, starting from deliveries."""
     grid = spark.read.parquet(options.grid) if options.grid else grid_table(spark, GRIDS)
     settings = {"folds": options.folds, "recall": options.recall, "seed": options.seed}
-    selection.compare_models(_lines(spark, options), grid, options.output, **settings).show()
+    _show(selection.compare_models(_lines(spark, options), grid, options.output, **settings))
 
 
 def fit_scorer(spark: SparkSession, options: Options) -> None:

@@ -11,6 +11,7 @@ DECIMALS = 9
 NEAREST_TYPE = "array<struct<key: double, id: bigint, squared: double>>"
 _LEAF_ROWS = 512
 _QUERIES_AT_ONCE = 2048
+_NUMBERS_AT_ONCE = 2**21
 
 
 class BoxTree:
@@ -82,7 +83,10 @@ class _Shortlists:
         for start in range(0, len(rows), _QUERIES_AT_ONCE):
             some = rows[start : start + _QUERIES_AT_ONCE]
             asking, found = self._screen(some, points)
-            self._merge(some[asking], _squared_norms(self.queries[some[asking]] - points[found]), ids[found])
+            n_chunks = 1 + len(found) * points.shape[1] // _NUMBERS_AT_ONCE
+            pairs = zip(np.array_split(some[asking], n_chunks), np.array_split(found, n_chunks))
+            squared = np.concatenate([_squared_norms(self.queries[query] - points[point]) for query, point in pairs])
+            self._merge(some[asking], squared, ids[found])
 
     def _screen(self, rows: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs that may make a shortlist. A matrix product is fast but not exact, hence the slack."""

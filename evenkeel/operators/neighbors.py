@@ -44,6 +44,7 @@ MIN_SAMPLE_ROWS_PER_CELL = 16
 CALIBRATION_SITES = 2000
 FEW_VISITS = 100_000
 
+# Equal vectors are recognised by 128 bits of hash, which is far cheaper to sort by than the vectors themselves.
 _FINGERPRINT = ["label", "hash_a", "hash_b"]
 _CELL = ["label", "cell"]
 _BLOCK = [*_CELL, "shard"]
@@ -143,7 +144,7 @@ class _Index:
 
     sites: DataFrame
     cells: DataFrame
-    n_blocks: int
+    n_tasks: int
     block_rows: int
     k: int
 
@@ -159,21 +160,23 @@ class _Index:
         trees = _grow_trees(sites, {label: size for label, _, size in shapes}, block_rows, SAMPLE_BYTES // row_bytes)
 
         located = sites.mapInArrow(partial(kernel.locate, trees), f"{sites.schema.toDDL()}, cell int")
-        shards = [(*cell, math.ceil(size / block_rows)) for cell, size in _measure_cells(located, trees).items()]
+        sizes = _measure_cells(located, trees)
+        shards = [(*cell, math.ceil(size / block_rows)) for cell, size in sizes.items()]
         cells = small_frame(spark, shards, "label bigint, cell int, shards int")
-        n_blocks = max(sum(count for _, _, count in shards), 1)
+        # A task per block, except that very small blocks share one.
+        n_tasks = 1 + min(sum(count for _, _, count in shards), sum(sizes.values()) // MIN_CELL_ROWS)
         blocks = located.join(F.broadcast(cells), _CELL).withColumn(
             "shard", uniform_index(F.col("shards"), "shard", "site")
         )
         searched = (
-            blocks.repartition(n_blocks, *_BLOCK)
+            blocks.repartition(n_tasks, *_BLOCK)
             .groupBy(*_BLOCK)
             .applyInArrow(
                 lambda members: kernel.search_at_home(trees, k, members),
                 f"{blocks.schema.toDDL()}, nearest {kernel.NEAREST_TYPE}, reach double, cells array<int>",
             )
         )
-        return cls(materialize(searched.drop("shards")), cells, n_blocks, block_rows, k)
+        return cls(materialize(searched.drop("shards")), cells, n_tasks, block_rows, k)
 
     def visit(self, searchers: DataFrame) -> DataFrame:
         """Send sites to the other blocks of their ``cells``. Returns ``site``, ``visit_no`` and ``nearest`` finds.
@@ -197,12 +200,13 @@ class _Index:
             "reach",
             uniform_index(F.col("lanes"), "lane", "site").alias("lane"),
         )
+        # Both sides come from one table. Without new aliases Spark cannot tell their columns apart.
         members = self.sites.join(demand, _CELL).select(
             *[F.col(name).alias(name) for name in [*_BLOCK, "ids", "features"]],
             F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"),
         )
         lane = [*_BLOCK, "lane"]
-        left, right = (side.repartition(self.n_blocks, *lane).groupBy(*lane) for side in (dealt, members))
+        left, right = (side.repartition(self.n_tasks, *lane).groupBy(*lane) for side in (dealt, members))
         k = self.k
         return left.cogroup(right).applyInArrow(
             lambda arrivals, residents: kernel.search_away(k, arrivals, residents),

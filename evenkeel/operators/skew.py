@@ -18,23 +18,33 @@ FEW_COPIES = 100
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_key: Column) -> DataFrame:
     """Left-join ``rows`` to ``table``, which has one row per key, without gathering a frequent key in one task.
 
-    The table is measured first, and a small one is broadcast. Otherwise each frequent key is split into lanes: its
-    table row is copied to every lane, and its rows are dealt over the lanes by ``row_key``.
+    The table is measured first. A small one is broadcast, and a large one goes through ``salted_join``.
     """
     table = materialize(table)
     if (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), "left")
+    return salted_join(rows, table, frequent_keys(rows, keys), row_key)
 
-    key_columns = [column(key) for key in keys]
-    lanes_needed = F.ceil(F.count("*") / max(rows.count() / LANES, 1.0)).alias("_lanes")
-    frequent = F.broadcast(materialize(rows.groupBy(*key_columns).agg(lanes_needed).where("_lanes > 1")))
+
+def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that have more rows than one lane takes, with the lanes that they need. Fewer than ``LANES`` can."""
+    lanes = F.ceil(F.count("*") / max(rows.count() / LANES, 1.0)).alias("_lanes")
+    return materialize(rows.groupBy(*map(column, keys)).agg(lanes).where("_lanes > 1"))
+
+
+def salted_join(rows: DataFrame, table: DataFrame, frequent: DataFrame, row_key: Column) -> DataFrame:
+    """Left-join by shuffling on the key columns of ``frequent``, which ``frequent_keys`` gives.
+
+    A frequent key's table row is copied to each of its lanes, and its rows are dealt over them by ``row_key``.
+    """
+    keys = frequent.columns[:-1]
     # Rows with a null key match nothing, but would still meet in one task unless they are scattered too.
-    keyless = F.array_contains(F.array(*[key.isNull() for key in key_columns]), True)
+    keyless = F.array_contains(F.array(*[column(key).isNull() for key in keys]), True)
     lanes = F.coalesce("_lanes", F.lit(1))
     own_lane = F.pmod(F.xxhash64(row_key), F.when(keyless, LANES).otherwise(lanes))
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
     dealt, copies = (
-        side.join(frequent, list(keys), "left").withColumn("_lane", lane).drop("_lanes")
+        side.join(F.broadcast(frequent), keys, "left").withColumn("_lane", lane).drop("_lanes")
         for side, lane in ((rows, own_lane), (table, every_lane))
     )
     return dealt.join(copies.hint("merge"), [*keys, "_lane"], "left").drop("_lane")

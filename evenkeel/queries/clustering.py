@@ -1,5 +1,6 @@
 """Clustering the census records, and filling their gaps from districts or clusters."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +9,20 @@ from pyspark.sql import functions as F
 from evenkeel import census
 from evenkeel.operators.encode import complete_rows
 from evenkeel.operators.impute import ClusterImputer, ClusterImputerModel, learn_fills
-from evenkeel.operators.kprototypes import CLUSTERS, approximate_clustering, fit_clusterings, refine_clustering
+from evenkeel.operators.kprototypes import (
+    CLUSTERS,
+    Clustering,
+    approximate_clustering,
+    fit_clusterings,
+    refine_clustering,
+)
 from evenkeel.operators.modes import fill_from_group_modes, group_modes
 from evenkeel.operators.profile import blank_missing
 from evenkeel.operators.prototypes import KPrototypesModel
 from evenkeel.operators.seeding import density_seeds
 from evenkeel.plans.scoring import distinct_arrivals
-from evenkeel.runtime import scratch_folder, small_frame, spread
-from evenkeel.sources.tables import read_table, write_tables
+from evenkeel.runtime import scratch_folder, small_frame
+from evenkeel.sources.tables import read_spread, read_table, write_tables
 
 
 def cleaned_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +37,8 @@ def start_prototypes(spark: SparkSession, data_dir: str) -> KPrototypesModel:
 
 def group_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commonest known value of every feature in each district."""
-    records = spread(cleaned_records(spark, data_dir).where(F.col("district_id").isNotNull()))
-    return group_modes(records, ["district_id"], census.FEATURES)
+    records = blank_missing(read_spread(spark, data_dir, "census_records"), census.CATEGORICAL)
+    return group_modes(records.where(F.col("district_id").isNotNull()), ["district_id"], census.FEATURES)
 
 
 def group_mode_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,21 +73,30 @@ def kprototypes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.summary(spark).withColumnRenamed("cluster_id", "prototype_id").drop("gamma")
 
 
-def _fitted_prototypes(spark: SparkSession, data_dir: str, cluster_counts: range) -> DataFrame:
+def _fit(spark: SparkSession, data_dir: str, cluster_counts: Sequence[int]) -> list[Clustering]:
     records = complete_rows(cleaned_records(spark, data_dir), census.CLUSTER_FEATURES)
-    clusterings = fit_clusterings(records, census.CLUSTER_FEATURES, cluster_counts)
-    summaries = [each.summary(spark).select(F.lit(k).alias("k"), "*") for k, each in zip(cluster_counts, clusterings)]
-    return reduce(DataFrame.union, summaries).withColumn("cluster_id", F.col("cluster_id").cast("int"))
+    return fit_clusterings(records, census.CLUSTER_FEATURES, cluster_counts)
+
+
+def _numbered_summary(spark: SparkSession, clustering: Clustering) -> DataFrame:
+    return clustering.summary(spark).withColumn("cluster_id", F.col("cluster_id").cast("int"))
 
 
 def kprototypes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five prototypes, learned from scratch on the records that have all cluster features."""
-    return _fitted_prototypes(spark, data_dir, range(CLUSTERS, CLUSTERS + 1)).drop("k")
+    return _numbered_summary(spark, _fit(spark, data_dir, [CLUSTERS])[0])
 
 
 def cluster_count_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prototypes and costs of one to five clusters, to choose how many the imputer should use."""
-    return _fitted_prototypes(spark, data_dir, range(1, CLUSTERS + 1))
+    """The prototypes and costs of one to five clusters, to choose how many the imputer should use.
+
+    A ``k`` above the number of distinct records is left out.
+    """
+    summaries = [
+        _numbered_summary(spark, each).select(F.lit(k).alias("k"), "*").where(F.lit(len(each.clusters) == k))
+        for k, each in enumerate(_fit(spark, data_dir, range(1, CLUSTERS + 1)), 1)
+    ]
+    return reduce(DataFrame.union, summaries)
 
 
 def cluster_impute(spark: SparkSession, data_dir: str) -> DataFrame:

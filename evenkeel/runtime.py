@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from evenkeel.functions.quoting import column
-
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -79,15 +77,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan over all cores by its first column, if its files are too few or too small to keep them busy.
-
-    This pays before work that is heavy per row. A large table already has enough partitions and is left alone.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, column(scan.columns[0])) if scan.rdd.getNumPartitions() < cores / 2 else scan
-
-
 def computed_once(frame: DataFrame) -> DataFrame:
     """Finish computing each row here, without a shuffle, by passing it through a generator.
 

@@ -19,6 +19,15 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return is_file(spark, f"{folder}/_SUCCESS")
 
 
+def is_smaller(spark: SparkSession, path: str, n_bytes: int) -> bool:
+    """Whether the files at ``path`` hold fewer bytes in all. Listing stops as soon as the answer is known."""
+    system, location = _locate(spark, path)
+    listing = system.listFiles(location, True)
+    while n_bytes > 0 and listing.hasNext():
+        n_bytes -= listing.next().getLen()
+    return n_bytes > 0
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of ``folder``, or none if it does not exist."""
     system, location = _locate(spark, folder)

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.vectors import dense_array, positive_probability
 from evenkeel.operators.split import Splits
-from evenkeel.runtime import concurrently, spread
+from evenkeel.runtime import concurrently
+from evenkeel.sources import files
+
+SMALL_BYTES_PER_CORE = 2 * 2**20
 
 
 def table_path(folder: str, name: str) -> str:
@@ -21,6 +24,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Like ``read_table``, for work that is heavy per row: a table too small to fill all cores is dealt over them."""
+    table, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    is_small = files.is_smaller(spark, table_path(folder, name), cores * SMALL_BYTES_PER_CORE)
+    return table.repartition(cores, table[0]) if is_small else table
+
+
 def read_prepared(spark: SparkSession, folder: str) -> Splits:
     """The prepared census tables, train and test."""
     return Splits(read_table(spark, folder, "prepared_train"), read_table(spark, folder, "prepared_test"))
@@ -28,7 +38,7 @@ def read_prepared(spark: SparkSession, folder: str) -> Splits:
 
 def read_examples(spark: SparkSession, folder: str, name: str = "train_vectors") -> DataFrame:
     """A table of sparse vectors as examples: ``example_id``, dense ``features`` and an integer ``label``."""
-    return spread(read_table(spark, folder, name)).select(
+    return read_spread(spark, folder, name).select(
         "example_id",
         dense_array(F.col("width"), F.col("slots"), F.col("vals")).alias("features"),
         F.col("income_index").cast("bigint").alias("label"),
