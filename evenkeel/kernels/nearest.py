@@ -10,8 +10,9 @@ import pyarrow.compute as pc
 DECIMALS = 9
 NEAREST_TYPE = "array<struct<key: double, id: bigint, squared: double>>"
 _LEAF_ROWS = 512
-_QUERIES_AT_ONCE = 2048
-_NUMBERS_AT_ONCE = 2**21
+# These keep the working arrays at about 2 MB, within a core's own cache.
+_QUERIES_AT_ONCE = 512
+_NUMBERS_AT_ONCE = 2**18
 
 
 class BoxTree:

@@ -54,3 +54,13 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def claim(spark: SparkSession, path: str) -> None:
+    """Mark ``path`` as a job's output, which a rerun may replace. Anything else that lies there already is refused."""
+    parent, _, name = path.rpartition("/")
+    marker = f"{parent}/.{name}.evenkeel"
+    if not is_file(spark, marker):
+        if child_names(spark, path):
+            raise FileExistsError(f"{path} is not the output of an earlier run, so it will not be replaced.")
+        write_note(spark, marker, "")

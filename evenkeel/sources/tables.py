@@ -62,5 +62,8 @@ def labelled_scores(log: DataFrame) -> DataFrame:
 
 def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> None:
     """Write each table as Parquet under its name in ``folder``, side by side. A rerun replaces just these tables."""
+    spark = next(iter(tables.values())).sparkSession
+    for name in tables:
+        files.claim(spark, f"{folder}/{name}")
     jobs = [partial(table.write.parquet, f"{folder}/{name}", mode="overwrite") for name, table in tables.items()]
-    concurrently(next(iter(tables.values())).sparkSession, jobs)
+    concurrently(spark, jobs)

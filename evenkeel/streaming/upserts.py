@@ -30,6 +30,7 @@ class KeyedTable:
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch into the table. Pass this to ``foreachBatch``."""
         spark = batch.sparkSession
+        files.claim(spark, self.folder)
         is_snapshot = batch_id % self.snapshot_every == 0
         target = f"{self.folder}/{'snapshots' if is_snapshot else 'changes'}/{batch_id}"
         if files.is_committed(spark, target):

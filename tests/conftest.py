@@ -12,12 +12,12 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "2g",
-        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:+AlwaysPreTouch -XX:+UseTransparentHugePages",
+        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:+AlwaysPreTouch",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
