@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,7 @@ OPTIONS = {
     "sentinel": {"default": SENTINEL, "help": "text that stands for a missing value"},
     "stage": {"choices": ["preprocess", "train", "both"], "default": "both", "help": "which stages to run"},
     "fresh": {"action": "store_true", "help": "preprocess again even if finished prepared files exist"},
+    "keep-models": {"action": "store_true", "help": "also save the fitted encoder and stack"},
     "train-share": {"type": float, "default": TRAIN_SHARE, "help": "share of each class that goes to train"},
     "clusters": {"type": int, "default": CLUSTERS, "help": "number of clusters to impute from"},
     "impute-from-train": {"action": "store_true", "help": "fill test from train's clusters instead of its own"},
@@ -65,6 +67,10 @@ def _feed(spark: SparkSession, options: Options, schema: str) -> DataFrame:
     return feeds.read_feed(spark, options.feed, schema, options.files_per_batch)
 
 
+def _given(options: Options, *names: str) -> dict[str, Any]:
+    return {name: getattr(options, name) for name in names}
+
+
 def _show(report: DataFrame) -> None:
     report.orderBy(*report.columns[:3]).show()
 
@@ -83,14 +89,8 @@ def ingest(spark: SparkSession, options: Options) -> None:
 
 def preprocess(spark: SparkSession, options: Options) -> None:
     """Turn deliveries into imputed train and test files."""
-    preprocessing.preprocess(
-        _lines(spark, options),
-        options.output,
-        train_share=options.train_share,
-        clusters=options.clusters,
-        impute_from_train=options.impute_from_train,
-        seed=options.seed,
-    )
+    settings = _given(options, "train_share", "clusters", "impute_from_train", "seed")
+    preprocessing.preprocess(_lines(spark, options), options.output, **settings)
 
 
 def export(spark: SparkSession, options: Options) -> None:
@@ -103,12 +103,12 @@ def export(spark: SparkSession, options: Options) -> None:
 
 def train(spark: SparkSession, options: Options) -> None:
     """Fit three classifiers and their stack on prepared files, and report their quality."""
-    _show(training.train(spark, options.prepared, options.output, recall=options.recall, seed=options.seed))
+    _show(training.train(spark, options.prepared, options.output, **_given(options, "keep_models", "recall", "seed")))
 
 
 def run(spark: SparkSession, options: Options) -> None:
     """Preprocess and then train, or either alone. A stopped run resumes without preprocessing again."""
-    settings = {"recall": options.recall, "seed": options.seed}
+    settings = _given(options, "keep_models", "recall", "seed")
     if options.stage == "preprocess":
         preprocessing.preprocess(_lines(spark, options), options.output, seed=options.seed)
     elif options.stage == "train":
@@ -120,7 +120,7 @@ def run(spark: SparkSession, options: Options) -> None:
 def select(spark: SparkSession, options: Options) -> None:
     """Compare baseline, cross-validated and stacked classifiers, starting from deliveries."""
     grid = spark.read.parquet(options.grid) if options.grid else grid_table(spark, GRIDS)
-    settings = {"folds": options.folds, "recall": options.recall, "seed": options.seed}
+    settings = _given(options, "folds", "recall", "seed")
     _show(selection.compare_models(_lines(spark, options), grid, options.output, **settings))
 
 
@@ -137,7 +137,7 @@ def score(spark: SparkSession, options: Options) -> None:
 
 def classify(spark: SparkSession, options: Options) -> None:
     """Run the whole workflow on a table of any schema."""
-    settings = {name: getattr(options, name) for name in ("positive", "sentinel", "train_share", "recall", "seed")}
+    settings = _given(options, "positive", "sentinel", "train_share", "recall", "seed")
     if options.csv:
         table = deliveries.read_csv(spark, options.table, options.names)
     else:
@@ -187,8 +187,8 @@ COMMANDS: dict[Callable[[SparkSession, Options], None], list[str]] = {
     ingest: _FROM_LINES,
     preprocess: [*_FROM_LINES, "train-share", "clusters", "impute-from-train", "seed"],
     export: ["prepared", "output", *_FITTING],
-    train: ["prepared", "output", *_FITTING],
-    run: [*_FROM_LINES, "stage", "fresh", *_FITTING],
+    train: ["prepared", "output", "keep-models", *_FITTING],
+    run: [*_FROM_LINES, "stage", "fresh", "keep-models", *_FITTING],
     select: [*_FROM_LINES, "grid", "folds", *_FITTING],
     fit_scorer: ["train", "key", "models", *_FITTING],
     score: ["arrivals", "models", "output"],

@@ -80,13 +80,13 @@ class DailyMissingCounts:
         are tracked by an aggregation, which unlike ``dropDuplicates`` merges a flood of copies before the shuffle.
         """
         schema = arrivals.schema
-        gaps = F.array(*[is_missing(schema[name]) for name in census.FEATURES]).alias("gaps")
+        gap_bits = sum(is_missing(schema[name]).cast("int") * 2**i for i, name in enumerate(census.FEATURES))
         day = F.to_date(F.coalesce("recorded_at", "sent_at")).alias("record_day")
         # Within a batch the clock stands still, and a replayed batch gets its first time again.
         only_in_this_batch = F.min("batch_time") == F.max("batch_time")
         first_seen = (
             arrivals.withColumn("batch_time", F.current_timestamp())
-            .groupBy("arrival_id", day, gaps)
+            .groupBy("arrival_id", day, gap_bits.alias("gap_bits"))
             .agg(only_in_this_batch.alias("is_new"))
         )
         writer = first_seen.writeStream.outputMode("update").foreachBatch(self._add)
@@ -97,8 +97,9 @@ class DailyMissingCounts:
         return self._table().read(spark, "record_day date, column_name string, n_rows bigint, n_missing bigint")
 
     def _add(self, seen: DataFrame, batch_id: int) -> None:
+        """Upsert the new totals of the days that the batch adds to. The table skips a batch that it already has."""
         per_feature = [
-            f"'{name}' AS column_name, count(*) AS n_rows, count_if(gaps[{i}]) AS n_missing, true AS is_touched"
+            f"'{name}' AS column_name, count(*) AS n_rows, sum(bit_get(gap_bits, {i})) AS n_missing, true AS is_new"
             for i, name in enumerate(census.FEATURES)
         ]
         counts = F.array(*[F.expr(f"struct({fields})") for fields in per_feature]).alias("counts")
@@ -106,9 +107,9 @@ class DailyMissingCounts:
         totals = (
             added.unionByName(self.read(seen.sparkSession), allowMissingColumns=True)
             .groupBy(*self._table().keys)
-            .agg(*[F.sum(name).alias(name) for name in ("n_rows", "n_missing")], F.bool_or("is_touched").alias("keep"))
+            .agg(*[F.sum(name).alias(name) for name in ("n_rows", "n_missing")], F.bool_or("is_new").alias("changed"))
         )
-        self._table().upsert(totals.where("keep").drop("keep"), batch_id)
+        self._table().upsert(totals.where("changed").drop("changed"), batch_id)
 
     def _table(self) -> KeyedTable:
         return KeyedTable(f"{self.output}/table", ["record_day", "column_name"])

@@ -1,8 +1,10 @@
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 
 from evenkeel import census, cli
 from evenkeel.queries import csv_files_sql, streams_sql
+from evenkeel.sources.models import load_stages
 from evenkeel.sources.split_files import read_features, read_splits
 from evenkeel.streaming.jobs import DailyModelMetrics
 from tests.helpers import assert_same_table, read_pandas, run_sql
@@ -24,6 +26,7 @@ def test_real_files_are_checked_like_their_line_table(spark, tiny_dir, deliverie
         assert_same_table(spark.read.parquet(f"{tmp_path}/reports/{name}").toArrow(), run_sql(sql, tiny_dir))
 
 
+@pytest.mark.slow
 def test_stages_run_one_at_a_time_from_real_files(spark, tiny_dir, deliveries, tmp_path, capsys):
     arguments = ["run", "--deliveries", deliveries, "--output", str(tmp_path), "--stage"]
     cli.main([*arguments, "preprocess"])
@@ -31,8 +34,11 @@ def test_stages_run_one_at_a_time_from_real_files(spark, tiny_dir, deliveries, t
     assert prepared.together().count() == len(run_sql(streams_sql.LABELLED_LINES, tiny_dir))
     assert not (tmp_path / "features").exists()
 
-    cli.main([*arguments, "train"])
+    cli.main([*arguments, "train", "--keep-models"])
     assert "stack" in capsys.readouterr().out and len(pd.read_parquet(tmp_path / "reports/quality")) == 8
+    scored = PipelineModel(load_stages(spark, f"{tmp_path}/models")).transform(prepared.train)
+    assert scored.selectExpr("avg(int(int(score > 0.5) = label))").first()[0] > 0.9
+
     cli.main(["export", "--prepared", f"{tmp_path}/prepared", "--output", f"{tmp_path}/export"])
     first, second = (read_features(spark, f"{tmp_path}/{name}").together() for name in ("features", "export/features"))
     assert_same_table(first.toArrow(), second.toArrow())

@@ -1,4 +1,4 @@
-"""Queries with an exact answer, against DuckDB: on the supplied tables and on a deliberately damaged copy of them."""
+"""Queries with an exact answer, against DuckDB: on the supplied tables, on a damaged copy and on empty tables."""
 
 import pytest
 

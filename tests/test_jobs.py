@@ -85,6 +85,7 @@ def test_exported_rows_are_the_encoded_ones_and_valid_synthetic_ones(spark, dama
     assert_synthetic_rows(added, minority.record_id, np.stack(minority.features), len(train) - 2 * len(minority))
 
 
+@pytest.mark.slow
 def test_training_reports_on_four_models(spark, data_dir):
     report = whole_jobs.train_and_evaluate(spark, data_dir).toPandas()
     sizes = run_sql(encoding_sql.ENCODED_ROWS, data_dir).to_pandas().groupby(["split", "label"]).size()
@@ -93,6 +94,7 @@ def test_training_reports_on_four_models(spark, data_dir):
     assert_good_models(report, "model_name")
 
 
+@pytest.mark.slow
 def test_a_stopped_run_resumes_without_preprocessing_again(spark, tiny_dir, tmp_path, monkeypatch):
     def stop(*args, **kwargs):
         raise KeyboardInterrupt
@@ -113,6 +115,7 @@ def test_a_stopped_run_resumes_without_preprocessing_again(spark, tiny_dir, tmp_
     assert len(pd.read_parquet(tmp_path / "quarantine/rows")) == sizes.n_prepared["test"] - sizes.n_rows["test"]
 
 
+@pytest.mark.slow
 def test_comparison_of_baseline_tuned_and_stacked_models(spark, data_dir, tmp_path):
     grids = {
         "logistic": {"reg_param": [0.5, 0.01], "threshold": [0.2, 0.5]},
@@ -138,6 +141,7 @@ def test_comparison_of_baseline_tuned_and_stacked_models(spark, data_dir, tmp_pa
     assert set(pd.read_parquet(tmp_path / "reports/winner_settings").model_name) == set(grids)
 
 
+@pytest.mark.slow
 def test_new_forms_are_scored_from_saved_models(spark, data_dir, tmp_path):
     train, arrivals = read_table(spark, data_dir, "prepared_train"), read_table(spark, data_dir, "census_arrivals")
     models, output = f"{tmp_path}/models", str(tmp_path)

@@ -78,6 +78,7 @@ def test_vectors_of_different_lengths_are_rejected(spark):
 
 
 @pytest.mark.parametrize("kind", ["census", "dense"])
+@pytest.mark.slow
 def test_approximate_search_reaches_its_recall_and_repeats(spark, data_dir, monkeypatch, kind):
     monkeypatch.setattr(neighbors, "FEW_VISITS", 0)
     ids, vectors, _ = read_vectors(data_dir)
