@@ -16,7 +16,7 @@ from evenkeel.runtime import materialize
 
 OUTCOMES = ["tp", "fp", "fn", "tn"]
 QUALITY_COLUMNS = ["n_rows", *OUTCOMES, "accuracy", "weighted_f1", "auc"]
-SCORE_BINS = 2**14
+SCORE_BINS = 10_000
 BINNING_ERROR = 0.002
 CURVE_STEPS = 1000
 
@@ -91,7 +91,7 @@ def roc_auc(scored: DataFrame, by: Sequence[str], max_error: float = 0.0) -> Dat
     The area is null if a label is absent. It is exact unless ``max_error`` allows a histogram of the scores, which
     must then lie in [0, 1], to stand in for sorting them.
     """
-    tallies = _binned_tallies(scored, by, max_error) if max_error else _exact_tallies(scored, by)
+    tallies = _binned_tallies(scored, by, max_error, area_only=True) if max_error else _exact_tallies(scored, by)
     return _summarise(tallies, by, DEFAULT_THRESHOLD).select(*by, "n_positive", "n_negative", "auc")
 
 
@@ -147,23 +147,32 @@ def _exact_tallies(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return with_range_bands(_as_tallies(scored).groupBy(*by, "score").agg(*_sums(_COUNTS)), by, [F.desc("score")])
 
 
-def _binned_tallies(scored: DataFrame, by: Sequence[str], max_error: float) -> DataFrame:
+def _binned_tallies(scored: DataFrame, by: Sequence[str], max_error: float, area_only: bool = False) -> DataFrame:
     """Tallies of equal-width score bins, which move neither the curve nor its area by more than ``max_error``.
 
-    A bin replaces its stretch of the curve by a straight line. The two are no farther apart than the smaller of the
-    bin's shares of the positives and of the negatives. Bins where that exceeds the allowance, and whose scores are
-    not all equal, are counted again score by score.
+    A bin of unequal scores replaces its stretch of the curve by a straight line. The two are no farther apart than
+    the smaller of the bin's shares of the positives and of the negatives, and enclose at most half their product.
+    Bins that could exceed the allowance are counted again, score by score.
     """
-    binned = scored.withColumn("_bin", F.floor(F.col("score") * SCORE_BINS) / SCORE_BINS)
+    # A score on the very edge gets a bin of its own, because large ties tend to lie on short decimals such as 0.5.
+    scaled = F.col("score") * SCORE_BINS
+    binned = scored.withColumn("_bin", F.floor(scaled) + F.ceil(scaled))
     group = Window.partitionBy(*by)
-    is_heavy = F.least(*[F.col(name) > max_error * F.sum(name).over(group) for name in _COUNTS])
+    shares = {
+        f"_{name}_at_stake": F.when(F.col("_is_mixed"), F.try_divide(name, F.sum(name).over(group))) for name in _COUNTS
+    }
+    is_coarse = F.least(*shares) > max_error
+    if area_only:
+        is_coarse &= F.sum(F.expr(" * ".join(shares)) / 2).over(group) > max_error
     histogram = materialize(
         _as_tallies(binned)
         .groupBy(*by, "_bin")
-        .agg(*_sums(_COUNTS), (F.min("score") < F.max("score")).alias("_is_mixed"))
-        .withColumn("_is_coarse", F.col("_is_mixed") & is_heavy)
+        .agg(*_sums(_COUNTS), (F.min("score") < F.max("score")).alias("_is_mixed"), F.min("score").alias("score"))
+        .withColumns(shares)
+        .fillna(0.0, list(shares))
+        .withColumn("_is_coarse", is_coarse)
     )
-    tallies = histogram.where(~F.col("_is_coarse")).select(*by, F.col("_bin").alias("score"), *_COUNTS)
+    tallies = histogram.where(~F.col("_is_coarse")).select(*by, "score", *_COUNTS)
     coarse = histogram.where("_is_coarse")
     if coarse.isEmpty():
         return tallies.withColumn(BAND, F.lit(0))
