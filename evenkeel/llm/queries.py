@@ -4,13 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.llm.chat import rotate_perspectives
-from evenkeel.llm.corpus import literal_table, texts_of
+from evenkeel.llm.corpus import literal_table, texts_of, tokenizer_file
+from evenkeel.llm.decontamination import find_contamination
+from evenkeel.llm.near_duplicates import similarity_classes
+from evenkeel.llm.packing import pack_pieces, token_pieces
 from evenkeel.llm.quality import judge_quality
+from evenkeel.llm.repeats import remove_repeats
 from evenkeel.llm.secret_scan import BASE_DETECTORS, LOOSE_DETECTORS, scan_secrets
 from evenkeel.llm.sharding import assign_shards
+from evenkeel.llm.token_counts import count_tokens
 from evenkeel.llm.url_rules import judge_urls
 from evenkeel.sources.tables import read_spread, read_table
 
+COUNTING_TOKENIZER = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+SEQUENCE_TOKENS = 1024
+END_OF_DOCUMENT = 2
 URL_RULES = (
     ("com", "/", "allow"),
     ("example.com", "/en/", "block"),
@@ -26,17 +36,47 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.withColumn("loss_spans", _spelled(F.col("loss_spans"), "start", "end"))
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is too long for a context of ``CONTEXT_TOKENS``."""
+    counts = count_tokens(read_spread(spark, data_dir, "documents"), tokenizer_file(COUNTING_TOKENIZER))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether ``URL_RULES`` allow or block each page, and by which rule."""
     rules = literal_table(spark, URL_RULES, "host string, path string, verdict string")
     return judge_urls(read_table(spark, data_dir, "pages"), rules)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to repeated windows of 35 words, and a digest of the words left, joined by spaces."""
+    cleaned = remove_repeats(read_spread(spark, data_dir, "documents"), window=35)
+    kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether it is ordinary enough for its language and source to be kept."""
     return judge_quality(read_spread(spark, data_dir, "documents"))
 
 
+def jaccard_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.85 between four-word shingles."""
+    return similarity_classes(read_spread(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A manifest of where each piece of each document goes in sequences of ``SEQUENCE_TOKENS``."""
+    docs = read_spread(spark, data_dir, "documents")
+    pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it holds, verbatim or lightly edited."""
+    return find_contamination(read_spread(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """A manifest of eight shards whose row counts are at most one apart, with each document's size and checksum."""
     text = F.col("text").cast("binary")
