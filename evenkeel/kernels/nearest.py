@@ -1,6 +1,7 @@
 """Nearest neighbours within one block of vectors, and the tree that says which other blocks could hold nearer ones."""
 
-from collections.abc import Iterator, Mapping, Sequence
+import json
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,26 +14,33 @@ _LEAF_ROWS = 512
 # These keep the working arrays at about 2 MB, within a core's own cache.
 _QUERIES_AT_ONCE = 512
 _NUMBERS_AT_ONCE = 2**18
+# The most pairs of a vector and a cell that are weighed together.
+_PAIRS_AT_ONCE = 2**21
 
 
 class BoxTree:
     """A k-d tree. Each node cuts its widest dimension at the mean, which parts the 0s from the 1s of a one-hot slot."""
 
-    def __init__(self, points: np.ndarray, leaf_rows: float) -> None:
-        self.cuts: dict[int, tuple[int, float, int, int]] = {}
+    def __init__(self, cuts: dict[int, tuple[int, float, int, int]]) -> None:
+        self.cuts = cuts
         self.boxes: dict[int, Sequence[np.ndarray]] = {}
-        pending = [(0, points)]
+
+    @classmethod
+    def grow(cls, points: np.ndarray, leaf_rows: float) -> "BoxTree":
+        """Cut until each leaf has at most ``leaf_rows`` of the points, or only equal ones."""
+        cuts, pending = {}, [(0, points)]
         while pending:
             node, members = pending.pop()
             if len(members) <= leaf_rows:
                 continue
-            dimension = members.var(axis=0).argmax()
-            cut = members[:, dimension].mean()
-            above = members[:, dimension] > cut
-            if above.any() and not above.all():
-                left, right = 2 * len(self.cuts) + 1, 2 * len(self.cuts) + 2
-                self.cuts[node] = (dimension, cut, left, right)
+            low, high = members.min(axis=0), members.max(axis=0)
+            if (low < high).any():
+                dimension = int(np.where(low < high, members.var(axis=0), -1).argmax())
+                cut = float(members[:, dimension].mean().clip(low[dimension], np.nextafter(high[dimension], -np.inf)))
+                above, left, right = members[:, dimension] > cut, 2 * len(cuts) + 1, 2 * len(cuts) + 2
+                cuts[node] = (dimension, cut, left, right)
                 pending += [(left, members[~above]), (right, members[above])]
+        return cls(cuts)
 
     def leaves(self, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Yield each occupied leaf with the rows of ``points`` that fall in it."""
@@ -61,10 +69,7 @@ class BoxTree:
         pending = [(0, np.arange(len(points)))]
         while pending:
             node, rows = pending.pop()
-            low, high = self.boxes[node]
-            offsets = points[rows]
-            offsets -= np.minimum(np.maximum(offsets, low), high)
-            gaps = _squared_norms(offsets)
+            gaps = _squared_gaps(points[rows], *self.boxes[node])
             near = gaps <= reach[rows]
             if near.any() and node in self.cuts:
                 pending += [(child, rows[near]) for child in self.cuts[node][2:]]
@@ -124,6 +129,10 @@ def _squared_norms(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
 
 
+def _squared_gaps(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return _squared_norms(points - np.minimum(np.maximum(points, low), high))
+
+
 def _lists(lengths: Sequence[int], values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), values)
 
@@ -138,7 +147,7 @@ def _search(queries: np.ndarray, reach: np.ndarray, members: pa.Table, k: int) -
     id_lists = members["ids"].combine_chunks()
     ids = id_lists.flatten().to_numpy()
     points = _matrix(members["features"])[id_lists.value_parent_indices().to_numpy()]
-    tree = BoxTree(points, _LEAF_ROWS)
+    tree = BoxTree.grow(points, _LEAF_ROWS)
     leaves = {leaf: (points[rows], ids[rows]) for leaf, rows in tree.leaves(points)}
     tree.enclose({leaf: (inside.min(axis=0), inside.max(axis=0)) for leaf, (inside, _) in leaves.items()})
 
@@ -154,44 +163,90 @@ def _search(queries: np.ndarray, reach: np.ndarray, members: pa.Table, k: int) -
 
 def grow_trees(sample: pa.Table, leaf_rows: float) -> dict[int, BoxTree]:
     """A tree for each label that occurs in the sample."""
-    labels = sample["label"].to_numpy()
-    return {
-        label: BoxTree(_matrix(sample["features"].filter(labels == label)), leaf_rows) for label in set(labels.tolist())
-    }
+    labels, vectors = sample["label"].to_numpy(), sample["features"]
+    return {label: BoxTree.grow(_matrix(vectors.filter(labels == label)), leaf_rows) for label in set(labels.tolist())}
+
 
+def _leaf_of(tree: BoxTree, vectors: np.ndarray) -> np.ndarray:
+    leaves = np.zeros(len(vectors), int)
+    for leaf, rows in tree.leaves(vectors):
+        leaves[rows] = leaf
+    return leaves
 
-def locate(trees: Mapping[int, BoxTree], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def locate(trees: Mapping[int, BoxTree], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add each vector's ``cell``: its leaf in the tree of its label, or 0 if the label has no tree."""
     for batch in batches:
         labels, vectors = batch["label"].to_numpy(), _matrix(batch["features"])
-        cells = np.zeros(len(labels), np.int32)
+        cells = np.zeros(len(labels), int)
         for label in trees.keys() & set(labels.tolist()):
-            of_label = np.flatnonzero(labels == label)
-            for leaf, rows in trees[label].leaves(vectors[of_label]):
-                cells[of_label[rows]] = leaf
-        yield batch.append_column("cell", pa.array(cells))
+            cells[labels == label] = _leaf_of(trees[label], vectors[labels == label])
+        yield batch.append_column("cell", pa.array(cells).cast(pa.string()))
+
+
+def plan_parts(sample: pa.Table) -> pa.Table:
+    """The ``cuts`` that divide a cell, of which this is a sample, into about ``n_parts``."""
+    tree = BoxTree.grow(_matrix(sample.sort_by("site")["features"]), len(sample) / sample["n_parts"][0].as_py())
+    return sample.select(["label", "cell"])[:1].append_column("cuts", pa.array([json.dumps(list(tree.cuts.items()))]))
+
 
+def move_to_parts(members: pa.Table, plan: pa.Table) -> pa.Table:
+    """Extend each member's ``cell`` by the part that the plan's cuts put it in, as in '7/12'."""
+    leaves = _leaf_of(BoxTree(dict(json.loads(plan["cuts"][0].as_py()))), _matrix(members["features"]))
+    cells = pc.binary_join_element_wise(members["cell"], pa.array(leaves).cast(pa.string()), "/")
+    return members.drop_columns(["cell", "lane"]).append_column("cell", cells)
 
-def search_at_home(trees: Mapping[int, BoxTree], k: int, members: pa.Table) -> pa.Table:
-    """Add each member's ``nearest`` in its own block, the ``reach`` they leave, and the ``cells`` within that reach."""
+
+def search_at_home(k: int, members: pa.Table) -> pa.Table:
+    """Add each member's ``nearest`` in its own block, and the ``reach`` that they leave."""
     vectors = _matrix(members["features"])
     shortlists = _search(vectors, np.full(len(vectors), np.inf), members, k)
-    rows, cells, gaps = np.arange(len(vectors)), np.zeros(len(vectors), int), np.zeros(len(vectors))
-    if tree := trees.get(members["label"][0].as_py()):
-        found = [(near, np.full(len(near), leaf), gap) for leaf, near, gap in tree.within(vectors, shortlists.reach)]
-        rows, cells, gaps = map(np.concatenate, zip(*found))
-    nearest_first = pa.array(cells[np.lexsort((cells, gaps, rows))], pa.int32())
-    return (
-        members.append_column("nearest", shortlists.to_arrow())
-        .append_column("reach", pa.array(shortlists.reach))
-        .append_column("cells", _lists(np.bincount(rows), nearest_first))
-    )
+    return members.append_column("nearest", shortlists.to_arrow()).append_column("reach", pa.array(shortlists.reach))
+
+
+def _nearest_boxes(in_reach: Iterable[tuple], max_visits: np.ndarray) -> list[np.ndarray]:
+    """Rank each row's boxes by gap, and return the row, box, gap and rank of those up to the row's ``max_visits``."""
+    found = [(rows, np.full(len(rows), box), gaps) for box, rows, gaps in in_reach]
+    rows, boxes, gaps = map(np.concatenate, zip(*found))
+    order = np.lexsort((boxes, gaps, rows))
+    ranks = np.arange(len(rows)) - np.searchsorted(rows[order], rows[order])
+    wanted = ranks <= max_visits[rows[order]]
+    return [rows[order[wanted]], boxes[order[wanted]], gaps[order[wanted]], ranks[wanted].astype(np.int32)]
+
+
+def probe(trees: Mapping[int, BoxTree], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeat each vector for its own cell and the nearest ``max_visits`` others in reach: ``cell``, ``gap``, ``visit_no``.
+
+    A few vectors are weighed and handed on at a time, so memory is bounded even where every cell is in reach.
+    """
+    for batch in batches:
+        for label in trees.keys() & set(batch["label"].to_pylist()):
+            tree, own = trees[label], batch.filter(pc.equal(batch["label"], label))
+            at_once = max(_PAIRS_AT_ONCE // len(tree.boxes), 1)
+            for some in (own.slice(start, at_once) for start in range(0, len(own), at_once)):
+                in_reach = tree.within(_matrix(some["features"]), some["reach"].to_numpy())
+                visits = _nearest_boxes(in_reach, some["max_visits"].to_numpy())
+                for start in range(0, len(visits[0]), len(batch)):
+                    rows, cells, gaps, ranks = (pa.array(each[start : start + len(batch)]) for each in visits)
+                    columns = [*some.take(rows).columns, cells.cast(pa.string()), gaps, ranks]
+                    yield pa.record_batch(columns, [*batch.schema.names, "cell", "gap", "visit_no"])
+
+
+def probe_parts(visitors: pa.Table, parts: pa.Table) -> pa.Table:
+    """Replace each visitor's ``gap`` by the list of the nearest ``parts`` of this cell that are within its reach."""
+    vectors, reach, in_reach = _matrix(visitors["features"]), visitors["reach"].to_numpy(), []
+    parts = parts.sort_by("part")
+    for part, box in enumerate(zip(_matrix(parts["low"]), _matrix(parts["high"]))):
+        gaps = _squared_gaps(vectors, *box)
+        in_reach.append((part, np.flatnonzero(gaps <= reach), gaps[gaps <= reach]))
+    rows, chosen, gaps, _ = _nearest_boxes(in_reach, visitors["max_visits"].to_numpy())
+    entries = pa.StructArray.from_arrays([parts["part"].combine_chunks().take(chosen), gaps], ["cell", "gap"])
+    listed = _lists(np.bincount(rows, minlength=len(visitors)), entries)
+    return visitors.drop_columns(["cell", "gap", "lane"]).append_column("parts", listed)
 
 
 def search_away(k: int, visitors: pa.Table, members: pa.Table) -> pa.Table:
     """The ``site``, ``visit_no`` and ``nearest`` of the visitors that find members of this block within reach."""
-    shortlists = _Shortlists(np.empty((0, 0)), np.empty(0), k)
-    if len(visitors):
-        shortlists = _search(_matrix(visitors["features"]), visitors["reach"].to_numpy(), members, k)
+    shortlists = _search(_matrix(visitors["features"]), visitors["reach"].to_numpy(), members, k)
     found = visitors.select(["site", "visit_no"]).append_column("nearest", shortlists.to_arrow())
     return found.filter(np.isfinite(shortlists.squared[:, 0]))

@@ -1,31 +1,34 @@
 """Each example's nearest neighbours within its own class, without comparing all pairs.
 
 1. Equal vectors collapse into one *site*, so a large group of copies costs no more than a single row.
-2. A k-d tree, grown on a bounded sample, cuts each class into *cells*. A cell that is too large for one task is dealt
-   into *shards*. A shard of a cell is a block.
+2. A k-d tree, grown on a bounded sample, cuts each class into *cells*. A cell that is too large for one task is cut
+   into parts by a tree of its own, on the executors and as often as it takes. A cell that stays whole is a *block*.
 3. Every site searches its own block. That bounds its *reach*: how far away a better neighbour could still lie.
 4. It then visits only the blocks whose bounding box is within reach, and the finds are merged.
 
-The sample affects only how evenly work is shared. Boxes are measured on all rows, so the result is exact.
+Samples affect only how evenly work is shared. Boxes are measured on all rows, so the result is exact.
 """
 
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from evenkeel.functions.draws import uniform, uniform_index
 from evenkeel.functions.vectors import as_array
 from evenkeel.kernels import nearest as kernel
-from evenkeel.operators.skew import lookup
+from evenkeel.operators.skew import BROADCAST_BYTES, lookup
 from evenkeel.runtime import collect_bounded, materialize, small_frame
 
 logger = logging.getLogger(__name__)
@@ -36,18 +39,21 @@ MAX_CLASSES = 100_000
 APPROXIMATE_RECALL = 0.95
 
 BLOCK_BYTES = 64 * 2**20
-SAMPLE_BYTES = 256 * 2**20
+SAMPLE_BYTES = 32 * 2**20
 MIN_CELL_ROWS = 512
 SAMPLE_ROWS_PER_CELL = 128
 MIN_SAMPLE_ROWS_PER_CELL = 16
-# Recall is measured on about this many sites, unless the whole exact search takes so few visits that it is cheaper.
+# A large cell is cut into about this many parts at most, which are cut again if need be.
+MAX_PARTS = 32
+# Recall is measured on about this many sites.
 CALIBRATION_SITES = 2000
-FEW_VISITS = 100_000
+ALL_VISITS = 2**31 - 1
+# More than a row of a table with one row per cell takes.
+CELL_ROW_BYTES = 128
 
 # Equal vectors are recognised by 128 bits of hash, which is far cheaper to sort by than the vectors themselves.
 _FINGERPRINT = ["label", "hash_a", "hash_b"]
 _CELL = ["label", "cell"]
-_BLOCK = [*_CELL, "shard"]
 
 
 def label_sizes(examples: DataFrame) -> dict[int, int]:
@@ -63,7 +69,7 @@ def nearest_neighbors(examples: DataFrame, k: int = NEIGHBORS, recall: float = 1
     ``label``, ``example_id`` and ``neighbors``: an array of ``neighbor_id`` and Euclidean ``distance``, nearest first.
     Squared distances are compared at nine decimals, and ties go to the lowest id.
 
-    With a ``recall`` below 1, each vector visits only its nearest few cells: as many as it takes to find that share
+    With a ``recall`` below 1, each vector visits only its nearest few blocks: as many as it takes to find that share
     of the true neighbours, as measured by an exact search for a sample of the vectors.
     """
     if k < 1 or not 0 < recall <= 1:
@@ -116,12 +122,9 @@ def _restore_copies(points: DataFrame, found: DataFrame) -> DataFrame:
 def _search_sites(sites: DataFrame, k: int, recall: float) -> DataFrame:
     """Replace each site's vector by its ``k`` ``nearest`` ids."""
     index = _Index.build(sites, k)
-    searchers = index.sites
-    if recall < 1 and (limit := index.cells_needed(recall)) is not None:
-        logger.info("Searching the %d nearest cells of each vector for a recall of %g", limit, recall)
-        # A miss would count once per copy, so vectors that have copies are always searched in full.
-        cells = F.when(F.size("ids") == 1, F.slice("cells", 1, limit)).otherwise(F.col("cells"))
-        searchers = searchers.withColumn("cells", cells)
+    limit = index.visits_needed(recall) if recall < 1 else ALL_VISITS
+    # A miss would count once per copy, so the few vectors that have many copies are always searched in full.
+    searchers = index.sites.withColumn("max_visits", F.when(F.col("has_more"), ALL_VISITS).otherwise(limit))
     about_site = F.struct(*_FINGERPRINT, "ids", "has_more").alias("about")
     return materialize(
         index.sites.select("site", "nearest", about_site)
@@ -136,89 +139,99 @@ def _search_sites(sites: DataFrame, k: int, recall: float) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Index:
-    """Sites that have searched their own block, and the number of ``shards`` of each cell.
+class _Tasks:
+    """How work on at most ``n_cells`` cells, holding ``n_sites`` together, is dealt out."""
 
-    There are at most as many cells as sampled rows plus classes, so tables with a row per cell can be broadcast.
-    """
+    n_sites: int
+    n_cells: int
+    block_rows: int
+
+    def count(self) -> int:
+        """A task per block, except that very small blocks share one."""
+        return 1 + min(self.n_cells + self.n_sites // self.block_rows, self.n_sites // MIN_CELL_ROWS)
+
+    def meet(self, sites: DataFrame, residents: DataFrame, work: Callable, schema: str) -> DataFrame:
+        """Apply ``work`` to the sites that name a cell and the rows that reside there.
+
+        A cell in high demand is copied into several *lanes*, so that no task gets more than about a block of sites.
+        """
+        demand = sites.groupBy(*_CELL).agg(F.ceil(F.count("*") / self.block_rows).cast("int").alias("lanes"))
+        if self.n_cells * CELL_ROW_BYTES <= BROADCAST_BYTES:
+            demand = F.broadcast(demand)
+        dealt = sites.join(demand, _CELL).select(*sites.columns, uniform_index(F.col("lanes"), "lane", "site").alias("lane"))
+        # Both sides come from one table. Without new aliases Spark cannot tell their columns apart.
+        copied = residents.join(demand, _CELL).select(
+            *[F.col(name).alias(name) for name in residents.columns], F.expr("explode(sequence(0, lanes - 1)) AS lane")
+        )
+        left, right = (side.repartition(self.count(), *_CELL, "lane").groupBy(*_CELL, "lane") for side in (dealt, copied))
+        nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+
+        def unless_empty(arrivals: pa.Table, present: pa.Table) -> pa.Table:
+            return work(arrivals, present) if len(arrivals) else nothing
+
+        return left.cogroup(right).applyInArrow(unless_empty, schema)
+
+
+@dataclass(frozen=True)
+class _Index:
+    """Sites that have searched their own block, the classes' ``trees``, and by level the boxes of cut cells' ``parts``."""
 
     sites: DataFrame
-    cells: DataFrame
-    n_tasks: int
-    block_rows: int
+    trees: Mapping[int, kernel.BoxTree]
+    parts: Sequence[DataFrame]
+    tasks: _Tasks
     k: int
 
     @classmethod
     def build(cls, sites: DataFrame, k: int) -> "_Index":
-        spark = sites.sparkSession
         shapes = collect_bounded(sites.groupBy("label", F.array_size("features")).count(), MAX_CLASSES, "classes")
         widths = {width for _, width, _ in shapes} or {1}
         if len(widths) > 1 or not all(widths) or any(label is None for label, _, _ in shapes):
             raise ValueError("Every example needs a label and a non-empty vector, all vectors of the same length.")
         row_bytes = 8 * widths.pop()
-        block_rows = max(BLOCK_BYTES // row_bytes, 1)
+        block_rows = max(BLOCK_BYTES // row_bytes, MAX_PARTS)
         trees = _grow_trees(sites, {label: size for label, _, size in shapes}, block_rows, SAMPLE_BYTES // row_bytes)
 
-        located = sites.mapInArrow(partial(kernel.locate, trees), f"{sites.schema.toDDL()}, cell int")
-        sizes = _measure_cells(located, trees)
-        shards = [(*cell, math.ceil(size / block_rows)) for cell, size in sizes.items()]
-        cells = small_frame(spark, shards, "label bigint, cell int, shards int")
-        # A task per block, except that very small blocks share one.
-        n_tasks = 1 + min(sum(count for _, _, count in shards), sum(sizes.values()) // MIN_CELL_ROWS)
-        blocks = located.join(F.broadcast(cells), _CELL).withColumn(
-            "shard", uniform_index(F.col("shards"), "shard", "site")
-        )
+        located = sites.mapInArrow(partial(kernel.locate, trees), f"{sites.schema.toDDL()}, cell string")
+        blocks, parts, tasks = _cut_large_cells(located, _measure_cells(located, trees), block_rows)
         searched = (
-            blocks.repartition(n_tasks, *_BLOCK)
-            .groupBy(*_BLOCK)
+            blocks.repartition(tasks.count(), *_CELL)
+            .groupBy(*_CELL)
             .applyInArrow(
-                lambda members: kernel.search_at_home(trees, k, members),
-                f"{blocks.schema.toDDL()}, nearest {kernel.NEAREST_TYPE}, reach double, cells array<int>",
+                lambda members: kernel.search_at_home(k, members),
+                f"{blocks.schema.toDDL()}, nearest {kernel.NEAREST_TYPE}, reach double",
             )
         )
-        return cls(materialize(searched.drop("shards")), cells, n_tasks, block_rows, k)
+        return cls(materialize(searched), trees, parts, tasks, k)
 
-    def visit(self, searchers: DataFrame) -> DataFrame:
-        """Send sites to the other blocks of their ``cells``. Returns ``site``, ``visit_no`` and ``nearest`` finds.
+    def visitors(self, searchers: DataFrame) -> DataFrame:
+        """One row for each site and each other block in its reach, up to its ``max_visits`` nearest.
 
-        A block in high demand is copied into several *lanes*, so that no task gets more than a block of visitors.
+        ``visit_no`` is the least ``max_visits`` that would still have led the site there.
         """
-        visitors = (
-            searchers.withColumn("home", F.struct("cell", "shard"))
-            .select("label", "site", "features", "reach", "home", F.posexplode("cells").alias("visit_no", "cell"))
-            .join(F.broadcast(self.cells), _CELL)
-            .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-            .where(F.col("home") != F.struct("cell", "shard"))
-        )
-        lanes = F.ceil(F.count("*") / F.max("shards") / self.block_rows).cast("int")
-        demand = F.broadcast(visitors.groupBy(*_CELL).agg(lanes.alias("lanes")))
-        dealt = visitors.join(demand, _CELL).select(
-            *_BLOCK,
-            "site",
-            "visit_no",
-            "features",
-            "reach",
-            uniform_index(F.col("lanes"), "lane", "site").alias("lane"),
-        )
-        # Both sides come from one table. Without new aliases Spark cannot tell their columns apart.
-        members = self.sites.join(demand, _CELL).select(
-            *[F.col(name).alias(name) for name in [*_BLOCK, "ids", "features"]],
-            F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"),
-        )
-        lane = [*_BLOCK, "lane"]
-        left, right = (side.repartition(self.n_tasks, *lane).groupBy(*lane) for side in (dealt, members))
-        k = self.k
-        return left.cogroup(right).applyInArrow(
-            lambda arrivals, residents: kernel.search_away(k, arrivals, residents),
-            f"site bigint, visit_no int, nearest {kernel.NEAREST_TYPE}",
-        )
+        sent = searchers.selectExpr("label", "site", "features", "reach", "max_visits", "cell AS home")
+        known = f"{sent.schema.toDDL()}, cell string, gap double, visit_no int"
+        listed = f"{sent.schema.toDDL()}, visit_no int, parts array<struct<cell: string, gap: double>>"
+        visitors = sent.mapInArrow(partial(kernel.probe, self.trees), known)
+        rank = F.row_number().over(Window.partitionBy("site").orderBy("gap", "cell")) - 1
+        for boxes in self.parts:
+            marked = lookup(visitors, boxes.groupBy(*_CELL).count(), _CELL, F.col("site"))
+            arrived, passing = (marked.where(f"count IS {test}").drop("count") for test in ("NULL", "NOT NULL"))
+            deeper = self.tasks.meet(passing, boxes, kernel.probe_parts, listed).select("*", F.inline("parts"))
+            ranked = arrived.unionByName(deeper.drop("parts")).withColumn("visit_no", F.greatest("visit_no", rank))
+            visitors = materialize(ranked.where("visit_no <= max_visits"))
+        return visitors.where("cell != home")
 
-    def cells_needed(self, recall: float) -> int | None:
-        """How many of its nearest cells a site must search to reach ``recall``; None if a limit would not pay."""
-        size = self.sites.agg(F.count("*").alias("n_sites"), F.sum(F.size("cells")).alias("n_visits")).first()
-        if (size.n_visits or 0) <= FEW_VISITS:
-            return None
-        sample = self.sites.where(uniform("calibration", "site") < CALIBRATION_SITES / size.n_sites)
+    def visit(self, searchers: DataFrame) -> DataFrame:
+        """Search the blocks that ``visitors`` names. Returns ``site``, ``visit_no`` and the ``nearest`` finds."""
+        members, finds = self.sites.select(*_CELL, "ids", "features"), f"nearest {kernel.NEAREST_TYPE}"
+        search = partial(kernel.search_away, self.k)
+        return self.tasks.meet(self.visitors(searchers), members, search, f"site bigint, visit_no int, {finds}")
+
+    def visits_needed(self, recall: float) -> int:
+        """How many other blocks a site must visit to reach ``recall``, going by an exact search for a sample."""
+        drawn = uniform("calibration", "site") * self.tasks.n_sites < CALIBRATION_SITES
+        sample = self.sites.where(drawn).withColumn("max_visits", F.lit(ALL_VISITS))
         finds = sample.select("site", F.lit(0).alias("visit_no"), "nearest").unionByName(self.visit(sample))
         last_visit = (
             finds.select("site", "visit_no", F.inline("nearest"))
@@ -228,7 +241,35 @@ class _Index:
             .agg(F.percentile("visit_no", recall))
             .first()[0]
         )
-        return math.ceil(last_visit or 0) + 1
+        limit = math.ceil(last_visit or 0)
+        logger.info("A recall of %g takes up to %d visits per vector", recall, limit)
+        return limit
+
+
+def _cut_large_cells(
+    located: DataFrame, sizes: Mapping[tuple[int, str], int], block_rows: int
+) -> tuple[DataFrame, list[DataFrame], _Tasks]:
+    """Cut cells until each fits a task. Returns the sites with their blocks, the parts' boxes by level, and the tasks."""
+    tasks, largest = _Tasks(sum(sizes.values()), len(sizes), block_rows), max(sizes.values(), default=0)
+    cells = [(*cell, size) for cell, size in sizes.items()]
+    cells, finished, levels = small_frame(located.sparkSession, cells, "label bigint, cell string, size bigint"), [], []
+    while largest > block_rows:
+        marked = lookup(located, cells.where(F.col("size") > block_rows), _CELL, F.col("site"))
+        finished.append(marked.where("size IS NULL").drop("size"))
+        crowded = marked.where("size IS NOT NULL")
+        sample = crowded.where(uniform(f"parts {len(levels)}", "site") * F.col("size") < block_rows)
+        n_parts = F.least(2 * F.col("size") / block_rows, F.lit(MAX_PARTS)).alias("n_parts")
+        plans = sample.select(*_CELL, "site", "features", n_parts).groupBy(*_CELL)
+        plans = materialize(plans.applyInArrow(kernel.plan_parts, "label bigint, cell string, cuts string"))
+        located = materialize(tasks.meet(crowded.drop("size"), plans, kernel.move_to_parts, located.schema.toDDL()))
+
+        boxes, parent = materialize(_boxes(located)), F.regexp_replace("cell", r"/\d+$", "").alias("cell")
+        levels.append(boxes.select("label", parent, F.col("cell").alias("part"), "low", "high"))
+        cells, (n_new, now_largest) = boxes.select(*_CELL, "size"), boxes.selectExpr("count(*)", "max(size)").first()
+        if now_largest == largest:
+            raise ValueError("Vectors must be finite.")
+        tasks, largest = _Tasks(tasks.n_sites, tasks.n_cells + n_new, block_rows), now_largest
+    return reduce(DataFrame.unionByName, finished, located), levels, tasks
 
 
 def _grow_trees(
@@ -249,19 +290,23 @@ def _grow_trees(
     return kernel.grow_trees(sample, max(cell_rows * share, MIN_SAMPLE_ROWS_PER_CELL))
 
 
-def _measure_cells(located: DataFrame, trees: Mapping[int, kernel.BoxTree]) -> dict[tuple[int, int], int]:
-    """Fit the trees' boxes around all sites, and return the number of sites of each label and cell."""
+def _boxes(located: DataFrame) -> DataFrame:
+    """Each cell's ``size``, and the ``low`` and ``high`` corner of the box around its sites."""
     summary = Summarizer.metrics("min", "max", "count").summary(array_to_vector(F.col("features")))
-    corners = F.array(vector_to_array(F.col("box.min")), vector_to_array(F.col("box.max")))
-    cells = (
-        located.groupBy(*_CELL)
-        .agg(summary.alias("box"))
-        .select(*_CELL, "box.count", F.when(F.col("label").isin(*trees), corners))
-        .collect()
-    )
+    corners = [vector_to_array(F.col(f"box.{metric}")).alias(name) for metric, name in (("min", "low"), ("max", "high"))]
+    return located.groupBy(*_CELL).agg(summary.alias("box")).select(*_CELL, F.col("box.count").alias("size"), *corners)
+
+
+def _measure_cells(located: DataFrame, trees: Mapping[int, kernel.BoxTree]) -> dict[tuple[int, str], int]:
+    """Fit the trees' boxes around all sites, and return the number of sites of each label and cell.
+
+    There are at most as many of these cells as sampled rows plus classes.
+    """
+    corners = F.when(F.col("label").isin(*trees), F.array("low", "high"))
+    cells = _boxes(located).select(*_CELL, "size", corners).collect()
     boxes: dict[int, dict[int, np.ndarray]] = defaultdict(dict)
     for label, cell, _, box in cells:
-        boxes[label][cell] = np.array(box)
+        boxes[label][int(cell)] = np.array(box)
     for label, tree in trees.items():
         tree.enclose(boxes[label])
     return {(label, cell): size for label, cell, size, _ in cells}

@@ -30,14 +30,25 @@ def many_bands(spark):
         yield
 
 
+def supplied(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return supplied("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return supplied("sf0.1")
 
 
 @pytest.fixture(scope="session")

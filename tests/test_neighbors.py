@@ -4,6 +4,7 @@ import pytest
 from evenkeel.operators import neighbors, skew
 from evenkeel.operators.neighbors import nearest_neighbors, neighbor_pairs
 from evenkeel.queries import balancing
+from evenkeel.sources.tables import read_examples
 from tests.helpers import assert_same_rows, examples_frame, plain_neighbors, read_vectors
 
 
@@ -36,7 +37,7 @@ def test_minority_neighbours_equal_a_search_of_all_pairs(spark, request, folder)
     assert_same_rows(balancing.minority_neighbors(spark, folder).collect(), expected)
 
 
-def test_small_blocks_shards_and_lanes_lose_nothing(spark, monkeypatch):
+def test_cells_that_are_cut_again_and_again_lose_nothing(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "BLOCK_BYTES", 100 * 4 * 8)
     monkeypatch.setattr(neighbors, "SAMPLE_BYTES", 100 * 4 * 8)
     chance = np.random.default_rng(2)
@@ -80,7 +81,6 @@ def test_vectors_of_different_lengths_are_rejected(spark):
 @pytest.mark.parametrize("kind", ["census", "dense"])
 @pytest.mark.slow
 def test_approximate_search_reaches_its_recall_and_repeats(spark, data_dir, monkeypatch, kind):
-    monkeypatch.setattr(neighbors, "FEW_VISITS", 0)
     ids, vectors, _ = read_vectors(data_dir)
     if kind == "dense":
         vectors = np.random.default_rng(6).normal(size=(len(ids), 12))
@@ -95,3 +95,61 @@ def test_approximate_search_reaches_its_recall_and_repeats(spark, data_dir, monk
     assert np.allclose([pair[3] for pair in found], [np.linalg.norm(by_id[a] - by_id[b]) for a, _, b, _ in found])
     assert 0.94 <= np.mean([distance <= limits[own] + 1e-9 for own, _, _, distance in found]) < 1
     assert sorted(neighbor_pairs(nearest_neighbors(examples.repartition(3), recall=0.95)).collect()) == found
+
+
+@pytest.fixture
+def visits(monkeypatch):
+    """The number of visits that each search makes, and the most that any one vector without many copies makes."""
+    counts, visitors = [], neighbors._Index.visitors
+
+    def counted(index, searchers):
+        frame = visitors(index, searchers)
+        rows = frame.select("site", "max_visits").toPandas()
+        counts.append((len(rows), rows[rows.max_visits == rows.max_visits.min()].site.value_counts().max()))
+        return frame
+
+    monkeypatch.setattr(neighbors._Index, "visitors", counted)
+    return counts
+
+
+@pytest.mark.slow
+def test_the_approximate_queries_skip_blocks_and_keep_their_recall(spark, large_dir, visits):
+    ids, vectors, labels = read_vectors(large_dir)
+    ids, vectors = ids[labels == 1], vectors[labels == 1]
+    norms, place = (vectors**2).sum(axis=1), {own: at for at, own in enumerate(ids)}
+    fifth = [np.partition(norms - 2 * some @ vectors.T, 5)[:, 5] for some in np.array_split(vectors, 100)]
+    limits = np.concatenate(fifth) + norms + 1e-9
+
+    def recall(own_ids, other_ids):
+        own, others = own_ids.map(place), other_ids.map(place)
+        assert (own != others).all()
+        return np.mean(((vectors[own] - vectors[others]) ** 2).sum(axis=1) <= limits[own])
+
+    pairs = balancing.minority_neighbors_approx(spark, large_dir).toPandas()
+    assert len(pairs) == 5 * len(ids) and 0.9 <= recall(pairs.example_id, pairs.neighbor_id) < 1
+    (_, most_when_exact), (_, most) = visits
+    assert most < most_when_exact
+    added = balancing.smote_approx(spark, large_dir).drop("features").toPandas()
+    assert len(added) == len(labels) - 2 * len(ids) and 0.85 <= recall(added.parent_id, added.neighbor_id) < 1
+
+
+@pytest.mark.slow
+def test_visits_per_census_vector_grow_far_more_slowly_than_the_rows(spark, large_dir, monkeypatch, visits):
+    monkeypatch.setattr(neighbors, "BLOCK_BYTES", 200 * 84 * 8)
+    monkeypatch.setattr(neighbors, "SAMPLE_BYTES", 200 * 84 * 8)
+    examples, per_vector = read_examples(spark, large_dir).where("label = 0"), []
+    for part in (examples.where("pmod(xxhash64(example_id), 16) = 0"), examples.where("pmod(xxhash64(example_id), 2) = 0")):
+        n_rows = nearest_neighbors(part).count()
+        per_vector.append(visits[-1][0] / n_rows)
+    assert per_vector[1] < 3 * per_vector[0]
+
+
+def test_the_limit_on_visits_holds_across_cut_cells(spark, monkeypatch, visits):
+    monkeypatch.setattr(neighbors, "BLOCK_BYTES", 100 * 8 * 8)
+    monkeypatch.setattr(neighbors, "SAMPLE_BYTES", 50 * 8 * 8)
+    vectors = np.random.default_rng(7).normal(size=(1500, 8))
+    found = neighbor_pairs(nearest_neighbors(examples_frame(spark, range(1500), vectors, [0] * 1500), recall=0.9))
+    exact = {(own, other) for own, _, other, _ in plain_pairs(range(1500), vectors)}
+    assert len(exact & {(own, other) for own, _, other, _ in found.collect()}) >= 0.9 * len(exact)
+    (_, most_when_exact), (_, most) = visits
+    assert most < most_when_exact / 2
