@@ -21,11 +21,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_key: Colu
     The table is measured first. A small one is broadcast, and a large one goes through ``salted_join``.
     """
     table = materialize(table)
-    if (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), "left")
     return salted_join(rows, table, frequent_keys(rows, keys), row_key)
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's rows, measured as JSON text, take at most ``BROADCAST_BYTES``."""
+    return (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that have more rows than one lane takes, with the lanes that they need. Fewer than ``LANES`` can."""
     lanes = F.ceil(F.count("*") / max(rows.count() / LANES, 1.0)).alias("_lanes")

@@ -1,5 +1,7 @@
 """Small file operations on whatever file system Spark is set up for."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +30,12 @@ def is_smaller(spark: SparkSession, path: str, n_bytes: int) -> bool:
     return n_bytes > 0
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of ``folder``, or none if it does not exist."""
     system, location = _locate(spark, folder)
@@ -44,6 +52,15 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def publish_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a note under a name that is not in use yet. It appears whole or not at all, even after a crash."""
+    parent = path.rpartition("/")[0]
+    system, draft = _locate(spark, f"{parent}/.draft-{uuid.uuid4().hex}")
+    write_note(spark, draft.toString(), text)
+    if not system.rename(draft, _locate(spark, path)[1]):
+        raise OSError(f"Could not publish {path}.")
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """Read what ``write_note`` wrote, or None if it has not."""
     system, location = _locate(spark, path)

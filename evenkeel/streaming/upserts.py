@@ -2,71 +2,111 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from evenkeel.operators.skew import fits_broadcast
 from evenkeel.runtime import small_frame
 from evenkeel.sources import files
 
 _BATCH = "_batch_id"
+_QUERY_ID = "sql.streaming.queryId"
+
+
+class _Run(NamedTuple):
+    """A folder with the best row of each key in the batches ``first`` to ``last``."""
+
+    first: int
+    last: int
+    path: str
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """For each key, the row that ranks highest by ``newest_by``, null ranking lowest, and then by batch.
 
-    A batch writes only its own rows, to ``changes/<batch id>``. Every ``snapshot_every`` batches, the merged table is
-    written to ``snapshots/<batch id>`` instead, so a reader merges a bounded number of folders. A folder counts only
-    once it is committed, and a committed batch is skipped when it is replayed. Folders older than the latest snapshot
-    are no longer read and may be expired by the storage's retention rules.
+    A batch writes only its own rows, as a *run* ``runs/<first batch>-<last batch>``. A run is merged with all later
+    ones only once these together are as large as it is, and at least ``min_merge`` runs take part. So the cost follows
+    the changes, not the table, and the number of runs in use grows with the logarithm of its size.
+
+    A run counts only once it is committed, and a batch that the table holds is skipped when it is replayed.
     """
 
     folder: str
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
-    snapshot_every: int = 20
+    min_merge: int = 8
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch into the table. Pass this to ``foreachBatch``."""
         spark = batch.sparkSession
-        files.claim(spark, self.folder)
-        is_snapshot = batch_id % self.snapshot_every == 0
-        target = f"{self.folder}/{'snapshots' if is_snapshot else 'changes'}/{batch_id}"
-        if files.is_committed(spark, target):
+        self._bind_to_stream(spark)
+        runs = self._live_runs(spark)
+        if runs and runs[-1].last >= batch_id:
             # Stateful operators upstream commit their state only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        rows = batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
-        if is_snapshot and (earlier := self._live_folders(spark)):
-            rows = rows.unionByName(spark.read.parquet(*earlier))
-        self._newest(rows).write.parquet(target, mode="overwrite")
+        runs.append(self._write(batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint")), batch_id, batch_id))
+        sizes = [files.size_in_bytes(spark, run.path) for run in runs]
+        outweighed = next((runs[at:] for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), [])
+        if len(outweighed) >= self.min_merge:
+            self._write(_rows(spark, outweighed), outweighed[0].first, batch_id)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The current rows, with the columns of ``schema``. The table is empty until a batch has been committed."""
-        empty = small_frame(spark, [], schema)
-        folders = self._live_folders(spark)
-        if not folders:
-            return empty
-        rows = spark.read.parquet(*folders)
-        return (self._newest(rows) if len(folders) > 1 else rows).select(*empty.columns)
+        """The current rows, with the columns of ``schema``. The table is empty until a batch has been committed.
+
+        While the changed keys are few enough to broadcast, the other rows of the oldest run are not shuffled.
+        """
+        empty, runs = small_frame(spark, [], schema), self._live_runs(spark)
+        if len(runs) < 2:
+            return _rows(spark, runs).select(*empty.columns) if runs else empty
+        oldest, changes, key = _rows(spark, runs[:1]), _rows(spark, runs[1:]), F.struct(*self.keys)
+        changed = changes.select(key.alias("_key"))
+        if not fits_broadcast(changed):
+            return self._newest(oldest.union(changes)).select(*empty.columns)
+        contested, settled = (oldest.join(F.broadcast(changed), key == F.col("_key"), how) for how in ("semi", "anti"))
+        return settled.union(self._newest(contested.union(changes))).select(*empty.columns)
+
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """The folders that have been merged into others. They may be removed once no reader uses them any more."""
+        live = self._live_runs(spark)
+        merged = (run for run in self._runs(spark) if any(each.first <= run.first <= run.last <= each.last for each in live))
+        return sorted(run.path for run in merged if run not in live)
+
+    def _bind_to_stream(self, spark: SparkSession) -> None:
+        """Batch ids start again with a new checkpoint, and the table would take the new batches for replays."""
+        files.claim(spark, self.folder)
+        query_id, note = spark.sparkContext.getLocalProperty(_QUERY_ID) or "", f"{self.folder}/_STREAM"
+        owner = files.read_note(spark, note)
+        if owner is None:
+            files.publish_note(spark, note, query_id)
+        elif owner != query_id:
+            raise RuntimeError(f"{self.folder} belongs to another stream. Restore its checkpoint or use a new folder.")
+
+    def _write(self, rows: DataFrame, first: int, last: int) -> _Run:
+        run = _Run(first, last, f"{self.folder}/runs/{first}-{last}")
+        self._newest(rows).write.parquet(run.path, mode="overwrite")
+        return run
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         # Spark keeps only each task's best row per key before the shuffle, so a busy key does not swamp one task.
         order = Window.partitionBy(*self.keys).orderBy(*[F.desc_nulls_last(name) for name in (*self.newest_by, _BATCH)])
         return rows.withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_place")
 
-    def _live_folders(self, spark: SparkSession) -> list[str]:
-        """The latest committed snapshot and the committed changes after it."""
-        written = [
-            (int(name), kind)
-            for kind in ("snapshots", "changes")
-            for name in files.child_names(spark, f"{self.folder}/{kind}")
-        ]
-        live = []
-        for batch_id, kind in sorted(written, reverse=True):
-            if files.is_committed(spark, f"{self.folder}/{kind}/{batch_id}"):
-                live.append(f"{self.folder}/{kind}/{batch_id}")
-                if kind == "snapshots":
-                    break
+    def _runs(self, spark: SparkSession) -> list[_Run]:
+        folder = f"{self.folder}/runs"
+        return [_Run(*map(int, name.split("-")), f"{folder}/{name}") for name in files.child_names(spark, folder)]
+
+    def _live_runs(self, spark: SparkSession) -> list[_Run]:
+        """The committed runs that no other committed run includes, oldest first."""
+        live: list[_Run] = []
+        for run in sorted(self._runs(spark), key=lambda run: (run.first, -run.last)):
+            if (not live or run.first > live[-1].last) and files.is_committed(spark, run.path):
+                live.append(run)
         return live
+
+
+def _rows(spark: SparkSession, runs: Sequence[_Run]) -> DataFrame:
+    return spark.read.parquet(*[run.path for run in runs])

@@ -120,6 +120,16 @@ def plain_auc(labels, scores):
     return float(np.mean(wins))
 
 
+def newton_weights(vectors, labels):
+    """The weights of the fully converged unpenalised logistic model, the intercept last."""
+    design, weights = np.column_stack([vectors, np.ones(len(vectors))]), np.zeros(vectors.shape[1] + 1)
+    for _ in range(20):
+        scores = 1 / (1 + np.exp(-design @ weights))
+        curvature = design.T @ (design * (scores * (1 - scores))[:, None]) + 1e-8 * np.eye(len(weights))
+        weights += np.linalg.solve(curvature, design.T @ (labels - scores))
+    return weights
+
+
 def plain_mode(values):
     counts = Counter(value for value in values if not pd.isna(value))
     return min(counts, key=lambda value: (-counts[value], value), default=None)

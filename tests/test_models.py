@@ -8,7 +8,14 @@ from evenkeel.operators.split import with_folds
 from evenkeel.operators.stacking import StackingClassifier
 from evenkeel.queries import models
 from evenkeel.sources.tables import read_example_splits, read_examples
-from tests.helpers import assert_consistent_quality, examples_frame, physical_plan, plain_auc, read_vectors
+from tests.helpers import (
+    assert_consistent_quality,
+    examples_frame,
+    newton_weights,
+    physical_plan,
+    plain_auc,
+    read_vectors,
+)
 
 
 def split_scores(frame, folder, score="score"):
@@ -28,12 +35,8 @@ def log_loss(labels, scores):
 
 
 def newton_scores(vectors, labels):
-    design, weights = np.column_stack([vectors, np.ones(len(vectors))]), np.zeros(vectors.shape[1] + 1)
-    for _ in range(20):
-        scores = 1 / (1 + np.exp(-design @ weights))
-        curvature = design.T @ (design * (scores * (1 - scores))[:, None]) + 1e-8 * np.eye(len(weights))
-        weights += np.linalg.solve(curvature, design.T @ (labels - scores))
-    return scores
+    *weights, intercept = newton_weights(vectors, labels)
+    return 1 / (1 + np.exp(-vectors @ weights - intercept))
 
 
 def test_the_logistic_model_reaches_the_lowest_loss(spark, data_dir):

@@ -3,15 +3,22 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.ml.feature import Binarizer
 
 from evenkeel import census
+from evenkeel.operators import skew
 from evenkeel.queries import clustering, streams, streams_sql
+from evenkeel.runtime import small_frame
+from evenkeel.sources import files
 from evenkeel.sources.deliveries import LINE_SCHEMA
+from evenkeel.sources.models import load_stages, save_stages
 from evenkeel.sources.tables import read_table
-from evenkeel.streaming import jobs
+from evenkeel.streaming import feeds, jobs
 from evenkeel.streaming.feeds import ARRIVAL_SCHEMA, SCORE_LOG_SCHEMA, read_feed
 from evenkeel.streaming.upserts import KeyedTable
-from tests.helpers import assert_same_table, read_pandas, run_sql
+from tests.helpers import assert_same_table, newton_weights, read_pandas, run_sql
 
 
 def run_in_pieces(spark, job, folder, table_name, schema):
@@ -79,21 +86,69 @@ def test_scored_forms_survive_a_restart_with_the_first_model(spark, tiny_dir, da
     assert list(rows.predicted_income == ">50K") == list(rows.score > 0.5)
 
 
-def test_upserts_across_snapshots_replays_and_unfinished_writes(spark, tmp_path):
+def test_streamed_scores_are_those_of_the_converged_model(spark, data_dir):
+    train, forms = read_pandas(data_dir, "prepared_train").dropna(), read_pandas(data_dir, "census_arrivals")
+    scored = streams.stream_score_records(spark, data_dir).toPandas().dropna().merge(forms.drop_duplicates())
+    design = pd.get_dummies(pd.concat([train[census.FEATURES], scored[census.FEATURES]])).to_numpy(float)
+    design /= design.max(axis=0)
+    *weights, intercept = newton_weights(design[: len(train)], (train.income == ">50K").to_numpy())
+    converged = 1 / (1 + np.exp(-design[len(train) :] @ weights - intercept))
+    assert len(scored) > 1000 and np.abs(scored.score - converged).mean() <= 0.01
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_upserts_across_merges_replays_and_unfinished_writes(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
     schema = "key int, version int, value string"
-    table = KeyedTable(str(tmp_path), ["key"], newest_by=["version"], snapshot_every=3)
+    table = KeyedTable(str(tmp_path), ["key"], newest_by=["version"], min_merge=3)
     assert table.read(spark, schema).collect() == []
-    batches = [[(1, 5, "a"), (1, 4, "b")], [(2, None, "c")], [(1, 3, "d"), (2, 1, "e")]]
-    batches += [[(3, 1, "f")], [(3, 1, "g")], []]
+    batches = [[(None, 5, "a"), (None, 4, "b")], [(2, None, "c")], [(None, 3, "d"), (2, 1, "e")]]
+    batches += [[(3, 1, "f"), (None, 1, "x")], [(3, 1, "g")], []]
     expected = ["a", "ac", "ae", "aef", "aeg", "aeg"]
     for batch_id, (rows, values) in enumerate(zip(batches, expected)):
         for _ in range(2):
-            table.upsert(spark.createDataFrame(rows, schema), batch_id)
-        assert "".join(row.value for row in sorted(table.read(spark, schema).collect())) == values
+            table.upsert(small_frame(spark, rows, schema), batch_id)
+        assert "".join(sorted(row.value for row in table.read(spark, schema).collect())) == values
 
-    (tmp_path / "snapshots/6").mkdir()
-    (tmp_path / "snapshots/6/part-0.parquet").write_text("cut off")
+    for name in ("0-6", "6-6"):
+        (tmp_path / "runs" / name).mkdir()
+        (tmp_path / "runs" / name / "part-0.parquet").write_text("cut off")
     current = table.read(spark, schema)
-    assert {Path(path).parent.name for path in current.inputFiles()} == {"3", "4", "5"} and current.count() == 3
-    table.upsert(spark.createDataFrame([(4, 1, "h")], schema), 6)
+    assert {Path(path).parent.name for path in current.inputFiles()} == {"0-4", "5-5"} and current.count() == 3
+    assert [Path(path).name for path in table.superseded(spark)] == ["0-0", "0-2", "1-1", "2-2", "3-3", "4-4"]
+    table.upsert(small_frame(spark, [(4, 1, "h")], schema), 6)
     assert table.read(spark, schema).count() == 4
+
+
+def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), ["id"])
+    table.upsert(spark.range(200_000).selectExpr("id", "md5(string(id)) AS value"), 0)
+    for batch_id in range(1, 22):
+        table.upsert(spark.range(5 * batch_id, 5 * batch_id + 10).selectExpr("id", "'new' AS value"), batch_id)
+    current = table.read(spark, "id bigint, value string")
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("runs/*/*.parquet")) < 200_000 + 500
+    assert len({Path(path).parent for path in current.inputFiles()}) <= 1 + table.min_merge
+    assert current.selectExpr("count(*)", "count_if(value = 'new')").first() == (200_000, 110)
+
+
+def test_a_table_refuses_a_stream_with_another_checkpoint(spark, tiny_dir, tmp_path):
+    log = read_feed(spark, f"{tiny_dir}/model_scores.parquet", SCORE_LOG_SCHEMA)
+    writer = log.writeStream.foreachBatch(KeyedTable(str(tmp_path / "table"), ["record_id"]).upsert)
+    feeds.start(writer, str(tmp_path / "first"), None).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="belongs to another stream"):
+        feeds.start(writer, str(tmp_path / "second"), None).awaitTermination()
+
+
+def test_a_crash_while_saving_leaves_the_earlier_models_current(spark, tmp_path, monkeypatch):
+    write_note = files.write_note
+
+    def write_half(spark, path, text):
+        write_note(spark, path, text[:5])
+        raise KeyboardInterrupt
+
+    for threshold in (1.0, 2.0):
+        save_stages(spark, [Binarizer(threshold=threshold)], str(tmp_path))
+    monkeypatch.setattr(files, "write_note", write_half)
+    with pytest.raises(KeyboardInterrupt):
+        save_stages(spark, [Binarizer(threshold=3.0)], str(tmp_path))
+    assert load_stages(spark, str(tmp_path))[0].getThreshold() == 2.0
