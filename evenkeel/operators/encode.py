@@ -6,20 +6,21 @@ categorical feature. The layout is that of MLlib's ``StringIndexer``, ``OneHotEn
 tells which rows it cannot encode and why instead of failing on the first of them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.quoting import column, constant_array, number_literal, quoted
-from evenkeel.operators.ordering import with_range_bands, with_rank
+from evenkeel.functions.quoting import column, constant_array, number_literal, quoted, text_literal
 from evenkeel.operators.roles import Roles, feature_roles
 from evenkeel.operators.stage import SavedStage, param
-from evenkeel.runtime import collect_bounded, materialize, small_frame
+from evenkeel.runtime import collect_bounded
 
+# Vectors are dense, so this bounds their size. ``operators.vocabulary`` indexes any number of categories.
 MAX_CATEGORIES = 100_000
+SHORT_VOCABULARY = 16
 NULL_VALUE = "null_value"
 UNSEEN_CATEGORY = "unseen_category"
 
@@ -29,21 +30,14 @@ def complete_rows(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return frame.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
 
 
-def rank_categories(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Number each column's values from 0 by falling frequency, ties in code point order, however many there are.
-
-    Returns ``column_name``, ``category``, ``n_rows`` and ``category_index``.
-    """
-    order = [F.desc("n_rows"), F.asc("category")]
-    counts = (
-        frame.select(*[column(name).cast("string") for name in columns])
-        .unpivot([], None, "column_name", "category")
-        .where(F.col("category").isNotNull())
-        .groupBy("column_name", "category")
-        .agg(F.count("*").alias("n_rows"))
-    )
-    ranked = with_rank(materialize(with_range_bands(counts, ["column_name"], order)), ["column_name"], order)
-    return ranked.select(*counts.columns, F.col("rank").cast("int").alias("category_index"))
+def first_fault(required: Sequence[str], is_known: Mapping[str, str]) -> Column:
+    """The ``reason`` and ``column_name`` of the first null in ``required``, else of the first failed SQL test."""
+    faults = [(f"{quoted(name)} IS NULL", NULL_VALUE, name) for name in required]
+    faults += [(f"NOT ({test})", UNSEEN_CATEGORY, name) for name, test in is_known.items()]
+    cases = " ".join(f"WHEN {test} THEN {i}" for i, (test, _, _) in enumerate(faults))
+    refusals = [{"reason": reason, "column_name": name} for _, reason, name in faults]
+    refusal_type = "struct<reason: string, column_name: string>"
+    return F.expr(f"get({constant_array(refusals, refusal_type)}, CASE {cases} WHEN true THEN -1 END)")
 
 
 class TableEncoderModel(SavedStage, Model):
@@ -63,14 +57,6 @@ class TableEncoderModel(SavedStage, Model):
         """Each numeric feature as (x - min) / (max - min), unclipped, or 0.5 if the fitted rows had one value."""
         return {name: F.expr(self._scaled(name)) for name in self.getOrDefault("bounds")}
 
-    def category_indexes(self) -> Column:
-        """The frequency rank of each categorical feature's value from 0, or -1 for an unknown one."""
-        return _array([f"{self._place(name)} - 1" for name in self._block_widths()], "int")
-
-    def one_hot_width(self) -> int:
-        """The number of slots in all indicator blocks together."""
-        return sum(self._block_widths().values())
-
     def hot_slots(self) -> Column:
         """The ascending slots that hold a 1, counted from the start of the first indicator block."""
         slots, offset = [], 0
@@ -93,22 +79,15 @@ class TableEncoderModel(SavedStage, Model):
         """The target's place among the classes, from 0."""
         return F.expr(f"{self._place(self.getOrDefault('targetCol'))} - 1L")
 
-    def is_novel(self, name: str) -> Column:
-        """True where a feature's value is a category that was not fitted, or a number outside the fitted range."""
-        if name in self.getOrDefault("vocabularies"):
-            return F.expr(f"{quoted(name)} IS NOT NULL AND {self._place(name)} = 0")
-        low, high = self.getOrDefault("bounds")[name]
-        return column(name).isNotNull() & ~F.coalesce(column(name).cast("double").between(low, high), F.lit(False))
+    def require_two_classes(self, target: str) -> None:
+        """Raise unless the fitted rows had exactly two classes. ``target`` is the name that the caller knows."""
+        if len(classes := self.getOrDefault("classes")) != 2:
+            raise ValueError(f"The target {target!r} must have two classes in train, but has {classes[:10]}.")
 
     def refusal(self, frame: DataFrame) -> Column:
         """A struct of the ``reason`` why a row cannot be encoded and the ``column_name`` at fault, else null."""
         numeric, categorical = self._required(frame)
-        faults = [(f"{quoted(name)} IS NULL", NULL_VALUE, name) for name in numeric + categorical]
-        faults += [(f"NOT {self._is_known(name)}", UNSEEN_CATEGORY, name) for name in categorical]
-        first_fault = " ".join(f"WHEN {test} THEN {i}" for i, (test, _, _) in enumerate(faults))
-        refusals = [{"reason": reason, "column_name": name} for _, reason, name in faults]
-        refusal_type = "struct<reason: string, column_name: string>"
-        return F.expr(f"get({constant_array(refusals, refusal_type)}, CASE {first_fault} WHEN true THEN -1 END)")
+        return first_fault(numeric + categorical, {name: self._is_known(name) for name in categorical})
 
     def accepted(self, frame: DataFrame) -> DataFrame:
         """The rows that can be encoded."""
@@ -119,14 +98,6 @@ class TableEncoderModel(SavedStage, Model):
         marked = frame.where(~self._is_encodable(frame)).withColumn("_refusal", self.refusal(frame))
         return marked.select("*", "_refusal.*").drop("_refusal")
 
-    def layout(self, spark: SparkSession) -> DataFrame:
-        """One row per ``slot`` of the vector: its ``column_name``, and its ``category`` or fitted range."""
-        slots = [(name, None, low, high) for name, (low, high) in self.getOrDefault("bounds").items()]
-        for name, width in self._block_widths().items():
-            slots += [(name, value, None, None) for value in self.getOrDefault("vocabularies")[name][:width]]
-        schema = "slot int, column_name string, category string, train_min double, train_max double"
-        return small_frame(spark, [(slot, *meaning) for slot, meaning in enumerate(slots)], schema)
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
         failure = F.raise_error(F.concat(F.lit("Cannot encode a row: "), F.to_json(self.refusal(dataset))))
         outputs = {"features": array_to_vector(F.when(self._is_encodable(dataset), self.features()).otherwise(failure))}
@@ -158,14 +129,20 @@ class TableEncoderModel(SavedStage, Model):
         return F.expr(" AND ".join(["true", *tests, *map(self._is_known, categorical)]))
 
     def _is_known(self, name: str) -> str:
-        return f"array_contains({self._vocabulary(name)}, string({quoted(name)}))"
+        """SQL for whether a value is in its vocabulary. Spark turns a long list after IN into a hash set."""
+        if len(self._values(name)) <= SHORT_VOCABULARY:
+            return f"array_contains({self._vocabulary(name)}, string({quoted(name)}))"
+        return f"string({quoted(name)}) IN ({', '.join(map(text_literal, self._values(name)))})"
 
     def _place(self, name: str) -> str:
         """SQL for a value's place in its vocabulary from 1, or 0. Common values come first, so searches end early."""
         return f"int(coalesce(array_position({self._vocabulary(name)}, string({quoted(name)})), 0))"
 
     def _vocabulary(self, name: str) -> str:
-        return constant_array(self.getOrDefault("vocabularies").get(name, self.getOrDefault("classes")), "string")
+        return constant_array(self._values(name), "string")
+
+    def _values(self, name: str) -> list[str]:
+        return self.getOrDefault("vocabularies").get(name, self.getOrDefault("classes"))
 
 
 def _array(elements: Sequence[str], type_name: str) -> Column:
@@ -222,30 +199,3 @@ def _label_order(by_frequency: list[str], positive: str | None) -> list[str]:
     if len(by_frequency) != 2 or positive not in by_frequency:
         raise ValueError(f"The target must have two classes, one of them {positive!r}, but has {by_frequency[:10]}.")
     return sorted(by_frequency, key=lambda value: value == positive)
-
-
-def novelty_report(encoder: TableEncoderModel, frame: DataFrame) -> DataFrame:
-    """Per feature: ``n_null``, and the rows and distinct values that the encoder would refuse or scale past 0 to 1."""
-    features = [*encoder.getOrDefault("bounds"), *encoder.getOrDefault("vocabularies")]
-    findings = [
-        F.when(
-            column(name).isNull() | encoder.is_novel(name),
-            F.struct(F.lit(name).alias("column_name"), column(name).cast("string").alias("value")),
-        )
-        for name in features
-    ]
-    by_value = (
-        frame.select(F.inline(F.array_compact(F.array(*findings))))
-        .groupBy("column_name", "value")
-        .agg(F.count("*").alias("n_rows"))
-    )
-    nothing_found = small_frame(frame.sparkSession, [(name, None, 0) for name in features], by_value.schema.toDDL())
-    return (
-        by_value.unionByName(nothing_found)
-        .groupBy("column_name")
-        .agg(
-            F.expr("sum(IF(value IS NULL, n_rows, 0)) AS n_null"),
-            F.expr("sum(IF(value IS NULL, 0, n_rows)) AS n_novel_rows"),
-            F.count("value").alias("n_novel_values"),
-        )
-    )

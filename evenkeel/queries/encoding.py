@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel import census
-from evenkeel.operators.encode import TableEncoder, TableEncoderModel, complete_rows, novelty_report, rank_categories
+from evenkeel.operators.encode import TableEncoder, TableEncoderModel, complete_rows
+from evenkeel.operators.vocabulary import Vocabulary, novelty_report, rank_categories, slot_meanings
 from evenkeel.plans.features import REFUSED_ROWS
 from evenkeel.plans.scoring import distinct_arrivals
 from evenkeel.runtime import scratch_folder
 from evenkeel.sources.tables import read_examples, read_prepared, read_table, write_tables
 
 
-def _fit_encoder(train: DataFrame) -> TableEncoderModel:
-    return TableEncoder(featureCols=census.FEATURES, targetCol=census.TARGET).fit(train)
+def _complete_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    return complete_rows(read_table(spark, data_dir, "prepared_train"), census.FEATURES)
 
 
 def _admit(encoder: TableEncoderModel, rows: DataFrame) -> DataFrame:
@@ -21,30 +22,34 @@ def _admit(encoder: TableEncoderModel, rows: DataFrame) -> DataFrame:
     return encoder.accepted(rows)
 
 
-def _encoder_and_rows(spark: SparkSession, data_dir: str) -> tuple[TableEncoderModel, DataFrame]:
-    splits = read_prepared(spark, data_dir)
-    encoder = _fit_encoder(splits.train)
-    return encoder, _admit(encoder, splits.together())
+def _vocabulary_and_rows(spark: SparkSession, data_dir: str) -> tuple[Vocabulary, DataFrame]:
+    """Train's vocabulary, and the indexed rows of both splits that it admits. The others are quarantined."""
+    rows = read_prepared(spark, data_dir).together()
+    vocabulary = Vocabulary.fit(_complete_train(spark, data_dir), [*census.CATEGORICAL, census.TARGET])
+    refusal = vocabulary.refusal([*census.NUMERIC, *vocabulary.sizes])
+    judged = vocabulary.indexed(rows, F.col("record_id")).withColumn("refusal", refusal)
+    refused = judged.where("refusal IS NOT NULL").select(*rows.columns, "refusal.*")
+    write_tables(scratch_folder(spark, "index"), {REFUSED_ROWS: refused})
+    return vocabulary, judged.where("refusal IS NULL")
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary of each categorical feature and of the target, numbered by falling frequency."""
-    train = complete_rows(read_table(spark, data_dir, "prepared_train"), census.FEATURES)
-    return rank_categories(train, [*census.CATEGORICAL, census.TARGET])
+    return rank_categories(_complete_train(spark, data_dir), [*census.CATEGORICAL, census.TARGET])
 
 
 def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test with their categories and target replaced by frequency ranks from train."""
-    encoder, rows = _encoder_and_rows(spark, data_dir)
-    indexes = encoder.category_indexes().alias("category_indexes")
-    return rows.select("split", "record_id", indexes, encoder.label().alias("label"))
+    vocabulary, rows = _vocabulary_and_rows(spark, data_dir)
+    indexes = F.array(*map(vocabulary.index, census.CATEGORICAL)).alias("category_indexes")
+    return rows.select("split", "record_id", indexes, vocabulary.index(census.TARGET).cast("bigint").alias("label"))
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's categories as one sparse indicator vector, in which a column's rarest value has no slot."""
-    encoder, rows = _encoder_and_rows(spark, data_dir)
-    width = F.lit(encoder.one_hot_width()).alias("width")
-    return rows.select("split", "record_id", width, encoder.hot_slots().alias("hot_slots"))
+    vocabulary, rows = _vocabulary_and_rows(spark, data_dir)
+    width = F.lit(vocabulary.first_slots(census.CATEGORICAL)[-1]).alias("width")
+    return rows.select("split", "record_id", width, vocabulary.hot_slots(census.CATEGORICAL).alias("hot_slots"))
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,20 +62,22 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test as labelled feature vectors, from an encoder fitted on train."""
-    encoder, rows = _encoder_and_rows(spark, data_dir)
+    splits = read_prepared(spark, data_dir)
+    encoder = TableEncoder(featureCols=census.FEATURES, targetCol=census.TARGET).fit(splits.train)
+    rows = _admit(encoder, splits.together())
     return rows.select("split", "record_id", encoder.features().alias("features"), encoder.label().alias("label"))
 
 
 def feature_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which column, and which category or scaling range, each slot of the feature vector stands for."""
-    layout = _fit_encoder(read_table(spark, data_dir, "prepared_train")).layout(spark)
+    layout = slot_meanings(_complete_train(spark, data_dir), census.FEATURES)
     return layout.withColumns({bound: F.col(bound).cast("int") for bound in ("train_min", "train_max")})
 
 
 def encoder_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature, the test values that an encoder fitted on train would refuse or scale outside 0 to 1."""
-    splits = read_prepared(spark, data_dir)
-    return novelty_report(_fit_encoder(splits.train), splits.test)
+    test = read_table(spark, data_dir, "prepared_test")
+    return novelty_report(_complete_train(spark, data_dir), test, census.FEATURES)
 
 
 def encode_new_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline
@@ -5,9 +7,12 @@ from pyspark.ml.feature import MinMaxScaler, OneHotEncoder, StringIndexer, Vecto
 from pyspark.ml.functions import vector_to_array
 
 from evenkeel import census
-from evenkeel.operators.encode import TableEncoder, rank_categories
+from evenkeel.operators import vocabulary
+from evenkeel.operators.encode import TableEncoder
+from evenkeel.operators.vocabulary import rank_categories
+from evenkeel.queries import encoding
 from evenkeel.sources.tables import read_table
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, read_pandas
 
 SCHEMA = "x string, k int, v int, y string"
 
@@ -89,3 +94,30 @@ def test_vectors_equal_those_of_the_mllib_stages(spark, tiny_dir):
         encoded = estimator.fit(rows).transform(rows)
         results.append(encoded.select("record_id", vector_to_array("features"), encoded.label.cast("int")).collect())
     assert_same_rows(*results)
+
+
+@pytest.mark.slow
+def test_indexing_needs_no_limit_on_categories(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(vocabulary, "BROADCAST_BYTES", 2**20)
+    cells = {name: "int(id % 50)" for name in census.NUMERIC} | {name: "string(id % 3)" for name in census.CATEGORICAL}
+    cells |= {"occupation": "IF(id % 3 = 0, 'common', string(id))", "income": "IF(id % 5 = 0, '>50K', '<=50K')"}
+    for name, ids in {"prepared_train": spark.range(160_000), "prepared_test": spark.range(159_000, 161_000)}.items():
+        table = ids.selectExpr("id AS record_id", *[f"{cells[name]} AS {name}" for name in census.COLUMNS])
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    folder, train, test = str(tmp_path), read_pandas(tmp_path, "prepared_train"), read_pandas(tmp_path, "prepared_test")
+    ordered = [train[name].value_counts().sort_index().sort_values(ascending=False, kind="stable") for name in census.CATEGORICAL]
+    rows = pd.concat([test[test.occupation.isin(train.occupation)], train])
+    indexes = np.column_stack([values.index.get_indexer(rows[values.index.name]) for values in ordered])
+    widths = np.array([len(values) - 1 for values in ordered])
+    assert widths.sum() > 100_000
+
+    indexed = encoding.string_index(spark, folder).toArrow().to_pandas().sort_values(["split", "record_id"])
+    assert np.array_equal(np.stack(indexed.category_indexes), indexes) and list(indexed.label) == list(rows.income == ">50K")
+    hot = encoding.one_hot(spark, folder).toArrow().to_pandas().sort_values(["split", "record_id"])
+    assert np.array_equal(np.concatenate(list(hot.hot_slots)), (indexes + widths.cumsum() - widths)[indexes < widths])
+    assert set(hot.width) == {widths.sum()}
+    layout = encoding.feature_layout(spark, folder).toArrow().sort_by("slot").to_pydict()
+    assert layout["slot"] == list(range(6 + widths.sum()))
+    assert layout["category"][6:] == [value for values in ordered for value in values.index[:-1]]
+    novel = encoding.encoder_input_check(spark, folder).where("n_novel_rows > 0").collect()
+    assert novel == [("occupation", 0, *[len(train) + len(test) - len(rows)] * 2)]
