@@ -18,7 +18,7 @@ from evenkeel.operators.profile import blank_missing
 from evenkeel.operators.prototypes import KPrototypesModel
 from evenkeel.plans.preprocessing import check_census_lines
 from evenkeel.plans.scoring import IncomeScorer, fit_logistic_scorer
-from evenkeel.sources.deliveries import bad_lines
+from evenkeel.sources.deliveries import KEPT, QUARANTINED, bad_lines, by_outcome
 from evenkeel.sources.models import has_stages, load_stages, save_stages
 from evenkeel.sources.tables import labelled_scores
 from evenkeel.streaming import feeds
@@ -42,24 +42,17 @@ class CensusIngest:
 
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Append each arriving line to the kept rows, or to the quarantine with its text and the reason."""
-        is_kept = F.col("reason").isNull()
-        rows = check_census_lines(lines).withColumns(
-            {
-                "outcome": F.when(is_kept, "kept").otherwise("quarantined"),
-                "received_day": F.to_date("received_at"),
-                "line_text": F.when(~is_kept, F.col("line_text")),
-            }
-        )
+        rows = by_outcome(check_census_lines(lines), [F.to_date("received_at").alias("received_day"), *census.COLUMNS])
         writer = rows.writeStream.format("parquet").partitionBy("outcome").option("path", f"{self.output}/table")
         return feeds.start(writer, self.output, interval)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The labelled census table: ``line_id``, ``received_day`` and the census columns."""
-        return self._lines(spark, "kept").select("line_id", "received_day", *census.COLUMNS)
+        return self._lines(spark, KEPT).select("line_id", "received_day", *census.COLUMNS)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
         """The lines that were set aside."""
-        return bad_lines(self._lines(spark, "quarantined"))
+        return bad_lines(self._lines(spark, QUARANTINED))
 
     def _lines(self, spark: SparkSession, outcome: str) -> DataFrame:
         origin = "line_id bigint, file_name string, line_no int, line_text string, received_day date"
