@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.draws import DEFAULT_SEED
 from evenkeel.functions.quoting import column
 from evenkeel.functions.vectors import as_array, as_vector
+from evenkeel.operators.ordering import number_rows
 from evenkeel.operators.stage import SavedStage, param
 from evenkeel.runtime import cached, concurrently, materialize, small_frame
 
@@ -86,6 +87,13 @@ def with_vectors(frame: DataFrame) -> DataFrame:
     return frame.withColumn("features", as_vector(frame, "features"))
 
 
+def with_example_ids(examples: DataFrame) -> DataFrame:
+    """The examples as they are if they have ids; else their ``features`` and ``label``, numbered by their contents."""
+    if "example_id" in examples.columns:
+        return examples
+    return materialize(number_rows(examples.select(as_array(examples, "features").alias("features"), "label"), "example_id"))
+
+
 @contextmanager
 def training_set(examples: DataFrame, coarse: bool = False) -> Iterator[DataFrame]:
     """Lay out examples (``example_id``, ``features``, ``label``) for fitting, and cache them within a ``with`` block.
@@ -113,10 +121,15 @@ def training_set(examples: DataFrame, coarse: bool = False) -> Iterator[DataFram
 
 def fit_all(estimators: Sequence[Estimator], examples: DataFrame) -> list[Transformer]:
     """Fit estimators side by side on one ``training_set`` of the examples."""
+    return fit_and_keep(estimators, examples)[0]
+
+
+def fit_and_keep(estimators: Sequence[Estimator], examples: DataFrame) -> tuple[list[Transformer], DataFrame]:
+    """Like ``fit_all``, but also return the stored training set, which can be scored without being encoded again."""
     is_cheap = all(isinstance(estimator, LogisticRegression) for estimator in estimators)
     with training_set(examples, coarse=is_cheap) as training:
         fits = [partial(estimator.copy().fit, training) for estimator in estimators]
-        return concurrently(training.sparkSession, fits)
+        return concurrently(training.sparkSession, fits), training
 
 
 def fit_one(estimator: Estimator, examples: DataFrame) -> Transformer:
@@ -125,10 +138,10 @@ def fit_one(estimator: Estimator, examples: DataFrame) -> Transformer:
 
 
 class PositiveProbability(SavedStage, Transformer):
-    """Replaces a classifier's output columns by its probability of label 1, so that another classifier can follow."""
+    """Adds a classifier's probability of label 1, and can drop its outputs so that another classifier may follow."""
 
     probabilityCol = param("probabilityCol", "the classifier's vector of class probabilities")
-    dropCols = param("dropCols", "the classifier's other output columns")
+    dropCols = param("dropCols", "columns that are not needed any more")
     outputCol = param("outputCol", "output column for the probability of label 1")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -136,18 +149,18 @@ class PositiveProbability(SavedStage, Transformer):
         # Trees that never saw label 1 give no probability for it.
         score = F.coalesce(F.get(vector_to_array(column(probability)), 1), F.lit(0.0))
         scored = dataset.withColumn(self.getOrDefault("outputCol"), score)
-        return scored.drop(probability, *self.getOrDefault("dropCols"))
+        return scored.drop(*self.getOrDefault("dropCols"))
 
 
 def scorer(models: Mapping[str, Transformer]) -> PipelineModel:
     """Chain fitted classifiers so that each adds its probability of label 1 under its name. Needs no join."""
     stages = []
     for name, model in models.items():
-        probability, *others = (
+        outputs = [
             model.getOrDefault(f"{output}Col") if model.hasParam(f"{output}Col") else output
             for output in ("probability", "rawPrediction", "prediction")
-        )
-        stages += [model, PositiveProbability(probabilityCol=probability, dropCols=others, outputCol=name)]
+        ]
+        stages += [model, PositiveProbability(probabilityCol=outputs[0], dropCols=outputs, outputCol=name)]
     return PipelineModel(stages)
 
 

@@ -2,8 +2,10 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 
 from evenkeel.operators.classifiers import classifier, fit_one, model_settings, with_scores, with_vectors
+from evenkeel.operators.metrics import evaluate
 from evenkeel.operators.split import with_folds
 from evenkeel.operators.stacking import StackingClassifier
 from evenkeel.queries import models
@@ -136,3 +138,18 @@ def test_any_classifiers_stack_and_the_saved_stack_needs_no_labels(spark, tiny_d
     scored = PipelineModel.load(str(tmp_path / "stack")).transform(unlabelled)
     assert "Exchange" not in physical_plan(scored)
     assert scored.collect() == stack.model.transform(unlabelled).collect()
+
+
+def test_the_stack_works_like_any_mllib_classifier(spark, tiny_dir):
+    train, test = (with_vectors(part).select("features", "label") for part in read_example_splits(spark, tiny_dir))
+    learners = [classifier("logistic", {"max_iter": 5}), classifier("tree", {"max_depth": 3})]
+    stack = StackingClassifier(baseLearners=learners, metaLearner=classifier("boosted", {"max_iter": 2}))
+    scored = stack.fit(train).transform(test)
+    assert scored.columns == [*test.columns, "probs_0", "probs_1", "rawPrediction", "probability", "prediction", "score"]
+    evaluators = {
+        "auc": BinaryClassificationEvaluator(numBins=0),
+        "accuracy": MulticlassClassificationEvaluator(metricName="accuracy"),
+        "weighted_f1": MulticlassClassificationEvaluator(metricName="f1"),
+    }
+    ours = evaluate(scored, []).first()
+    assert all(evaluator.evaluate(scored) == pytest.approx(ours[name]) for name, evaluator in evaluators.items())
