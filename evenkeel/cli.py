@@ -12,7 +12,7 @@ from evenkeel.functions.draws import DEFAULT_SEED
 from evenkeel.functions.missing import SENTINEL
 from evenkeel.operators.kprototypes import CLUSTERS
 from evenkeel.operators.prototypes import KPrototypesModel
-from evenkeel.operators.split import FOLDS, TRAIN_SHARE
+from evenkeel.operators.split import FOLDS, TRAIN_SHARE, Splits
 from evenkeel.operators.tuning import GRIDS, grid_table
 from evenkeel.plans import any_table, end_to_end, features, preprocessing, scoring, selection, training
 from evenkeel.runtime import build_session
@@ -26,13 +26,16 @@ OPTIONS = {
     "deliveries": {"help": "delivered CSV files: a file, folder or pattern"},
     "line-table": {"action": "store_true", "help": "the deliveries are a Parquet table with one row per line"},
     "prepared": {"required": True, "help": "folder with the prepared 'train' and 'test' CSV outputs"},
-    "train": {"required": True, "help": "Parquet table of labelled census rows"},
+    "single-line": {"action": "store_true", "help": "no cell holds a line break, so many tasks can read one file"},
+    "train": {"required": True, "help": "Parquet table of labelled rows to fit on"},
+    "test": {"required": True, "help": "table of labelled rows to measure on, with the same columns"},
     "records": {"required": True, "help": "Parquet table of the census rows to learn fill values from"},
     "prototypes": {"required": True, "help": "Parquet table of cluster centres, with prototype_id and gamma"},
     "arrivals": {"required": True, "help": "Parquet table of unlabelled forms"},
     "feed": {"required": True, "help": "folder in which Parquet files arrive"},
     "table": {"required": True, "help": "Parquet table of any schema"},
     "csv": {"action": "store_true", "help": "the table is CSV with a header, whose types are to be inferred"},
+    "multi-line": {"action": "store_true", "help": "quoted CSV cells may hold line breaks; one task reads each file"},
     "names": {"nargs": "+", "help": "new names for all CSV columns, by position"},
     "models": {"required": True, "help": "folder of the saved scorer"},
     "output": {"required": True, "help": "folder for the results"},
@@ -42,7 +45,7 @@ OPTIONS = {
     "positive": {"help": "class whose probability is wanted; by default the rarer one"},
     "sentinel": {"default": SENTINEL, "help": "text that stands for a missing value"},
     "stage": {"choices": ["preprocess", "train", "both"], "default": "both", "help": "which stages to run"},
-    "fresh": {"action": "store_true", "help": "preprocess again even if finished prepared files exist"},
+    "fresh": {"action": "store_true", "help": "preprocess again even if files from the same input exist"},
     "keep-models": {"action": "store_true", "help": "also save the fitted encoder and stack"},
     "train-share": {"type": float, "default": TRAIN_SHARE, "help": "share of each class that goes to train"},
     "clusters": {"type": int, "default": CLUSTERS, "help": "number of clusters to impute from"},
@@ -67,6 +70,12 @@ def _feed(spark: SparkSession, options: Options, schema: str) -> DataFrame:
     return feeds.read_feed(spark, options.feed, schema, options.files_per_batch)
 
 
+def _any_table(spark: SparkSession, options: Options, path: str) -> DataFrame:
+    if options.csv:
+        return deliveries.read_csv(spark, path, options.names, multi_line=options.multi_line)
+    return spark.read.parquet(path)
+
+
 def _given(options: Options, *names: str) -> dict[str, Any]:
     return {name: getattr(options, name) for name in names}
 
@@ -95,15 +104,22 @@ def preprocess(spark: SparkSession, options: Options) -> None:
 
 def export(spark: SparkSession, options: Options) -> None:
     """Encode prepared files, balance train and export both as model-ready CSV."""
-    splits = training.load_prepared(spark, options.prepared)
+    splits = training.load_prepared(spark, options.prepared, multi_line=not options.single_line)
     roles = training.ROW_ID, census.FEATURES, census.TARGET
     feature_set = features.build_features(splits, *roles, options.output, recall=options.recall, seed=options.seed)
-    features.export_features(feature_set, options.output)
+    features.export_features(feature_set.examples(), options.output)
 
 
 def train(spark: SparkSession, options: Options) -> None:
     """Fit three classifiers and their stack on prepared files, and report their quality."""
-    _show(training.train(spark, options.prepared, options.output, **_given(options, "keep_models", "recall", "seed")))
+    settings = _given(options, "keep_models", "recall", "seed")
+    _show(training.train(spark, options.prepared, options.output, multi_line=not options.single_line, **settings))
+
+
+def train_table(spark: SparkSession, options: Options) -> None:
+    """Train and report in the same way on train and test tables of any schema."""
+    splits = Splits(*[_any_table(spark, options, path) for path in (options.train, options.test)])
+    _show(any_table.train_on_tables(splits, options.target, options.output, **_given(options, "recall", "seed")))
 
 
 def run(spark: SparkSession, options: Options) -> None:
@@ -138,10 +154,7 @@ def score(spark: SparkSession, options: Options) -> None:
 def classify(spark: SparkSession, options: Options) -> None:
     """Run the whole workflow on a table of any schema."""
     settings = _given(options, "positive", "sentinel", "train_share", "recall", "seed")
-    if options.csv:
-        table = deliveries.read_csv(spark, options.table, options.names)
-    else:
-        table = spark.read.parquet(options.table)
+    table = _any_table(spark, options, options.table)
     scores = any_table.classify_table(table, options.key, options.target, **settings)
     write_tables(options.output, {"predictions": scores})
 
@@ -180,19 +193,21 @@ def stream_metrics(spark: SparkSession, options: Options) -> None:
 
 
 _FROM_LINES = ["deliveries", "line-table", "output"]
+_ANY_FORMAT = ["csv", "multi-line", "names"]
 _FITTING = ["recall", "seed"]
 _STREAMING = ["feed", "output", "interval", "files-per-batch"]
 COMMANDS: dict[Callable[[SparkSession, Options], None], list[str]] = {
     check: _FROM_LINES,
     ingest: _FROM_LINES,
     preprocess: [*_FROM_LINES, "train-share", "clusters", "impute-from-train", "seed"],
-    export: ["prepared", "output", *_FITTING],
-    train: ["prepared", "output", "keep-models", *_FITTING],
+    export: ["prepared", "single-line", "output", *_FITTING],
+    train: ["prepared", "single-line", "output", "keep-models", *_FITTING],
+    train_table: ["train", "test", *_ANY_FORMAT, "target", "output", *_FITTING],
     run: [*_FROM_LINES, "stage", "fresh", "keep-models", *_FITTING],
     select: [*_FROM_LINES, "grid", "folds", *_FITTING],
     fit_scorer: ["train", "key", "models", *_FITTING],
     score: ["arrivals", "models", "output"],
-    classify: ["table", "csv", "names", "key", "target", "output", "positive", "sentinel", "train-share", *_FITTING],
+    classify: ["table", *_ANY_FORMAT, "key", "target", "output", "positive", "sentinel", "train-share", *_FITTING],
     stream_ingest: _STREAMING,
     stream_missing: _STREAMING,
     stream_impute: [*_STREAMING, "records", "prototypes"],

@@ -1,4 +1,4 @@
-"""The whole workflow for a table of any schema, given only its key and its target."""
+"""The workflows for tables of any schema, where the types decide the roles of the features."""
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
@@ -11,14 +11,19 @@ from evenkeel.functions.quoting import column
 from evenkeel.operators.classifiers import FINAL_SETTINGS, classifier, fit_one, with_scores
 from evenkeel.operators.encode import TableEncoder
 from evenkeel.operators.impute import ClusterImputer
+from evenkeel.operators.metrics import QUALITY_COLUMNS
 from evenkeel.operators.ordering import number_rows
 from evenkeel.operators.profile import blank_missing
 from evenkeel.operators.roles import feature_roles
 from evenkeel.operators.smote import balanced_examples
 from evenkeel.operators.split import TRAIN_SHARE, Splits, random_split
 from evenkeel.plans.features import encoded_examples
+from evenkeel.plans.training import ROW_ID, fit_and_report, with_row_ids
 from evenkeel.runtime import materialize
 
+# Columns that training adds beside the table's own. So are all names that start with an underscore.
+RESERVED_NAMES = ("split", "reason", "column_name", "copy_no", ROW_ID)
+
 
 def classify_table(
     table: DataFrame,
@@ -55,8 +60,7 @@ def classify_table(
     filled = materialize(imputer.transform(rows))
     train = Splits.of(filled).train.where(F.col("target").isNotNull())
     encoder = TableEncoder(featureCols=features, targetCol="target", positive=positive).fit(train)
-    if len(classes := encoder.getOrDefault("classes")) != 2:
-        raise ValueError(f"The target {target!r} must have two classes in train, but has {classes[:10]}.")
+    encoder.require_two_classes(target)
     balanced = balanced_examples(encoded_examples(encoder, train, "row_id"), seed=seed, recall=recall)
     model = fit_one(estimator or classifier("logistic", FINAL_SETTINGS["logistic"]), balanced)
 
@@ -67,3 +71,29 @@ def classify_table(
     scored = with_scores(encoded, {"score": model})
     unscored = encoder.refused(unlabelled).select(*kept)
     return scored.unionByName(unscored, allowMissingColumns=True).toDF(key, target, "split", "score")
+
+
+def train_on_tables(
+    splits: Splits, target: str, output: str, *, recall: float = 1.0, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Fit three classifiers and their stack on keyless tables, in which all columns but ``target`` are features.
+
+    Writes what ``training.fit_and_report`` writes. A number that is not finite is refused like a null, and a column
+    with a reserved name appears in the quarantine as ``input <name>``. Returns the quality per ``model_name`` and
+    ``split``, with the split's ``n_refused`` and ``n_accepted`` rows, of which ``n_positive`` have the rarer class.
+    """
+    originals = splits.train.columns
+    numeric = feature_roles(splits.train, [name for name in originals if name != target]).numeric
+    names = {name: f"input {name}" if name.lower() in RESERVED_NAMES or name[0] == "_" else name for name in originals}
+    renamed = [column(name).alias(new_name) for name, new_name in names.items()]
+    rows = with_row_ids(Splits(*[blank_missing(part, numeric).select(renamed) for part in splits]))
+    features = [names[name] for name in originals if name != target]
+    report, encoder = fit_and_report(rows, features, names[target], output, recall=recall, seed=seed)
+
+    is_accepted = encoder.refusal(rows.train).isNull()
+    sizes = rows.together().groupBy("split").agg(
+        F.count_if(~is_accepted).alias("n_refused"),
+        F.count_if(is_accepted).alias("n_accepted"),
+        F.count_if(is_accepted & (encoder.label() == 1)).alias("n_positive"),
+    )
+    return report.join(sizes, "split").select("model_name", *sizes.columns, *QUALITY_COLUMNS)
