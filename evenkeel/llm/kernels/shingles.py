@@ -38,7 +38,7 @@ def shingle_sets(batches: Iterable[pa.RecordBatch], width: int, share: Fraction)
 
 
 def compare_blocks(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    """Compare queries with the blocks that they open. Rows come block by block, each block's members first.
+    """Compare queries with the blocks that they open. Rows come tile by tile, each tile's members first.
 
     A result row adds ``n_links`` to the count of ``doc_id`` and says that it is connected to ``other``, which may be
     itself. The connections span each component, so there are about as many rows as queries, however many pairs link.
@@ -52,8 +52,7 @@ def compare_blocks(batches: Iterable[pa.RecordBatch], threshold: Fraction) -> It
 def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     tokens = batch["tokens"].values.to_numpy()
     sets = (tokens[first:end] for first, end in pairwise(batch["tokens"].offsets.to_pylist()))
-    group, block, *rest = (batch[name].to_pylist() for name in ("group", "block", "is_query", "doc_id", "copies"))
-    return zip(zip(group, block, strict=True), *rest, sets, strict=True)
+    return zip(*(batch[name].to_pylist() for name in ("tile", "is_query", "doc_id", "copies")), sets, strict=True)
 
 
 def _links(rows: Iterable[tuple], threshold: Fraction) -> Iterator[tuple[int, int, int]]:

@@ -31,14 +31,17 @@ MIN_MEMBER_TOKENS = 256
 
 
 def similarity_classes(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_tokens: int = 2**18
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = True, block_tokens: int = 2**18
 ) -> DataFrame:
     """Give each document its ``n_shingles``, its ``component_id`` and the number of documents it links to, ``n_links``.
 
     A document's set has its distinct runs of ``shingle_words`` words, with A-Z lowered. Two documents link if their
     Jaccard similarity is at least ``threshold``. The component's id is the smallest ``doc_id`` that links lead to.
-    Equal sets are compared as one. A group is opened in blocks of about ``block_tokens``, so that a large one is spread
-    over many tasks, and no pairs are listed.
+    Equal sets are compared as one. A group's members, and the documents that open it, are cut into blocks of about
+    ``block_tokens``, so a task's work is bounded however large the group, and no pairs are listed.
+
+    Counting links takes a comparison for every link. Without ``count_links`` that column is left out, and the members
+    of a large group that link to its most typical one are not compared with each other. The components are the same.
 
     Odd rows: a text with fewer words has its whole sequence as its one shingle. A null or wordless text has none and
     links to nothing. A repeated row is a copy like any other, and each is reported.
@@ -58,19 +61,24 @@ def similarity_classes(
     chosen = texts.join(hopeful, "doc_id").dropDuplicates(["doc_id"])
     sets = stored(chosen.mapInArrow(partial(shingled, share=Fraction(1)), f"doc_id bigint, copies bigint, {SET}"))
     probes = stored(_grouped_probes(sets, leading, margin))
-    visits = stored(_block_visits(probes, limit, margin, block_tokens))
+    ties = None if count_links else _ties_to_pivots(probes, sets, limit, block_tokens)
+    probes = probes.withColumn("pivot", F.lit(None).cast("bigint")) if ties is None else stored(probes.join(ties, "doc_id", "left"))
+    visits = stored(_block_visits(probes.withColumn("group", F.struct("group", "pivot")), limit, margin, block_tokens))
     links = stored(
         visits.join(sets.select("doc_id", "copies", "tokens"), "doc_id")
-        .repartition("group", "block")
-        .sortWithinPartitions("group", "block", "is_query")
+        .repartition("tile")
+        .sortWithinPartitions("tile", "is_query")
         .mapInArrow(partial(compare_blocks, threshold=limit), "doc_id bigint, other bigint, n_links bigint")
     )
+    if ties is not None:
+        # A tie stands for at least one link at either end, which is all that matters where links are not counted.
+        links = links.union(ties.withColumn("n_links", F.lit(1)))
     classes = lookup(sketches.select("doc_id", "size", "digest"), _classes(originals, links), ["digest"], F.col("doc_id"))
     return classes.select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
     )
 
 
@@ -125,23 +133,47 @@ def _grouped_probes(sets: DataFrame, leading: Fraction, margin: Fraction) -> Dat
     )
 
 
+def _n_blocks(block_tokens: int) -> Column:
+    return F.ceil(F.sum(F.greatest("size", F.lit(MIN_MEMBER_TOKENS))) / block_tokens)
+
+
+def _ties_to_pivots(probes: DataFrame, sets: DataFrame, limit: Fraction, block_tokens: int) -> DataFrame | None:
+    """The members of large groups, if there are any, that link to the ``pivot`` with the fewest tokens of its own."""
+    typical = F.max_by("doc_id", F.struct(F.size("tokens") / F.col("size"), "doc_id")).alias("pivot")
+    pivots = stored(probes.groupBy("group").agg(typical, _n_blocks(block_tokens).alias("n_blocks")).where("n_blocks > 1"))
+    if pivots.isEmpty():
+        return None
+    members = sets.join(lookup(probes, pivots, ["group"], F.col("doc_id")).select("doc_id", "pivot").dropna(), "doc_id")
+    pivot_sets = sets.selectExpr("doc_id AS pivot", "tokens AS pivot_tokens").join(pivots, "pivot", "left_semi")
+    overlap = F.size(F.array_intersect("tokens", "pivot_tokens")).cast("bigint")
+    similar = overlap * (limit.denominator + limit.numerator) >= (F.col("size") + F.size("pivot_tokens")) * limit.numerator
+    return stored(lookup(members, pivot_sets, ["pivot"], F.col("doc_id")).where(similar).select("doc_id", "pivot"))
+
+
 def _block_visits(probes: DataFrame, limit: Fraction, margin: Fraction, block_tokens: int) -> DataFrame:
-    """Who goes to which ``block`` of the qualifying groups: a member to one of them, and a query to each."""
+    """Who goes to which ``tile`` of the qualifying groups. A tile has one block of members and one lane of queries."""
     rank = F.struct("size", "doc_id")
-    groups = probes.groupBy("group").agg(
-        F.min(rank).alias("smallest"),
-        F.max("size").alias("largest"),
-        F.ceil(F.sum(F.greatest("size", F.lit(MIN_MEMBER_TOKENS))) / block_tokens).alias("n_blocks"),
-    )
-    groups, matrix = stored(groups), stored(_postings(probes, "group").distinct())
-    hits = _postings(probes, "doc_id", "size").join(matrix, "token").groupBy("doc_id", "size", "group").count()
+    extent = [F.min(rank).alias("smallest"), F.max("size").alias("largest"), _n_blocks(block_tokens).alias("n_blocks")]
+    groups, matrix = stored(probes.groupBy("group").agg(*extent)), stored(_postings(probes, "group").distinct())
+    already_tied = (F.col("home") == F.col("group")) & F.col("home.pivot").isNotNull()
+    hits = _postings(probes.withColumnRenamed("group", "home"), "doc_id", "size", "home").join(matrix, "token")
+    bounded = hits.where(~already_tied).groupBy("doc_id", "size", "group").count()
     in_size = (F.col("smallest") < rank) & (F.col("largest") >= _share_of_size(limit))
-    opened = stored(hits.where(F.col("count") >= _share_of_size(margin)).join(groups, "group").where(in_size))
-
-    members = probes.join(opened.select("group", "n_blocks").distinct(), "group")
-    own_block, every_block = F.pmod(F.xxhash64("doc_id"), "n_blocks"), F.explode(F.expr("sequence(0, n_blocks - 1)"))
-    return members.select("doc_id", "group", own_block.alias("block"), F.lit(False).alias("is_query")).union(
-        opened.select("doc_id", "group", every_block, F.lit(True))
+    queries = stored(bounded.where(F.col("count") >= _share_of_size(margin)).join(groups, "group").where(in_size))
+    opened = stored(queries.groupBy("group", "n_blocks").agg(_n_blocks(block_tokens).alias("n_lanes")))
+
+    def places(count: str, is_dealt: Column) -> Column:
+        one = F.array(F.pmod(F.xxhash64("doc_id"), count))
+        return F.explode(F.when(is_dealt, one).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+
+    is_query = F.col("is_query")
+    return (
+        probes.select("doc_id", "group", F.lit(False).alias("is_query"))
+        .union(queries.select("doc_id", "group", F.lit(True)))
+        .join(opened, "group")
+        .withColumn("block", places("n_blocks", ~is_query))
+        .withColumn("lane", places("n_lanes", is_query))
+        .select("doc_id", F.struct("group", "block", "lane").alias("tile"), is_query)
     )
 
 
