@@ -24,7 +24,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies, and one of repeated rows. Wordless texts are in no group."""
-    return drop_near_duplicates(docs, similarity_classes(docs, shingle_words=5, threshold=0.8))
+    return drop_near_duplicates(docs, similarity_classes(docs, shingle_words=5, threshold=0.8, count_links=False))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
