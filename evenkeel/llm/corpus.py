@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from evenkeel.functions.quoting import column
+from evenkeel.operators.skew import fits_broadcast
 from evenkeel.runtime import scratch_folder
 
 BLANKS = r"\x20\x09-\x0D"
@@ -54,6 +56,17 @@ def stored(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def small_side(table: DataFrame) -> DataFrame:
+    """Have a stored table broadcast if it measures small, so that the wide rows joined to it need no shuffle."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that have a ``doc_id`` and are not among the ``unwanted``."""
+    kept = identified(docs).join(small_side(stored(unwanted.select("doc_id"))), "doc_id", "left_anti")
+    return kept.select(*map(column, docs.columns))
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A table of a bounded number of tuples, held in the plan as one constant."""
     struct = StructType.fromDDL(schema)

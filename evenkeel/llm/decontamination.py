@@ -18,8 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.quoting import column
-from evenkeel.llm.corpus import identified, stored, text_or_empty, texts_of
+from evenkeel.llm.corpus import stored, text_or_empty, texts_of, without
 from evenkeel.llm.kernels import cgk
 from evenkeel.runtime import collect_bounded
 
@@ -78,7 +77,7 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that are in none of the ``matches`` of ``find_contamination``."""
-    return identified(docs).join(matches.select("doc_id"), "doc_id", "left_anti").select(*map(column, docs.columns))
+    return without(docs, matches)
 
 
 def plan_shapes(item_lengths: Iterable[int], edit_percent: int, recall: float) -> dict[int, cgk.Shape]:

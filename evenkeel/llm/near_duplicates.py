@@ -15,12 +15,12 @@ at least ``margin`` times the larger size in common among them. This loses no li
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.quoting import column
 from evenkeel.llm.components import connected_components
-from evenkeel.llm.corpus import identified, stored, texts_of
+from evenkeel.llm.corpus import small_side, stored, texts_of, without
 from evenkeel.llm.kernels.shingles import compare_blocks, shingle_sets
 from evenkeel.operators.skew import lookup
 
@@ -84,9 +84,14 @@ def similarity_classes(
 
 def drop_near_duplicates(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """Keep one row of each of the ``similarity_classes``, the one with the smallest id, with all its columns."""
-    later = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    rows = identified(docs).select("doc_id", F.struct(*map(column, docs.columns)).alias("row"))
-    return rows.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select("row.*")
+    listed = stored(classes.groupBy("doc_id", "component_id").count().where("doc_id != component_id OR count > 1"))
+    kept, repeated = without(docs, listed), listed.where("doc_id = component_id").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    rows = docs.select("doc_id", F.struct(*map(column, docs.columns)).alias("row"))
+    rows = rows.join(small_side(repeated), "doc_id", "left_semi")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+    return kept.union(rows.withColumn("place", place).where("place = 1").select("row.*"))
 
 
 def _share_of_size(share: Fraction) -> Column:

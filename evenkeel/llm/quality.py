@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.quoting import column
-from evenkeel.llm.corpus import WORD, identified, stored, texts_of, words_of
+from evenkeel.llm.corpus import WORD, stored, texts_of, without, words_of
 from evenkeel.llm.robust import chi_square_quantile, fit_mcd, with_distance
 from evenkeel.operators.skew import lookup
 
@@ -97,8 +97,7 @@ def judge_quality(
 
 def drop_low_quality(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that the ``verdicts`` of ``judge_quality`` do not reject."""
-    rejected = verdicts.where("NOT kept").select("doc_id")
-    return identified(docs).join(rejected, "doc_id", "left_anti").select(*map(column, docs.columns))
+    return without(docs, verdicts.where("NOT kept"))
 
 
 def _points(distinct: DataFrame, scope_of: DataFrame, min_group: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.quoting import column
-from evenkeel.llm.corpus import identified, stored, texts_of
+from evenkeel.llm.corpus import identified, small_side, stored, texts_of
 from evenkeel.operators.skew import lookup
 
 
@@ -116,7 +116,7 @@ def redact_secrets(docs: DataFrame, findings: DataFrame, mask: str = "<SECRET>")
     All rows and columns stay, and a text without a live finding, null or not, is left as it is.
     """
     spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    live = findings.where(F.col("verdict") == "live").groupBy("doc_id").agg(spans)
+    live = small_side(stored(findings.where(F.col("verdict") == "live").groupBy("doc_id").agg(spans)))
     text = F.col("row.text")
 
     def hide(done: Column, span: Column) -> Column:
