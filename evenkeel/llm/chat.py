@@ -2,14 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.quoting import quoted
-from evenkeel.llm.corpus import text_or_empty, words_of
+from evenkeel.llm.corpus import small_side, stored, text_or_empty, words_of
+from evenkeel.operators.ordering import with_range_bands, with_rank
 
 SYSTEM = "system"
 UNKNOWN = "unknown"
+# The columns of a message, in the order in which they sort it.
+MESSAGE = ("is_unnumbered", "turn", "speaker", "text")
 
 
 @dataclass(frozen=True)
@@ -40,34 +43,30 @@ def rotate_perspectives(
 ) -> DataFrame:
     """Render each dialogue once per participant, with that participant as assistant and the others as named users.
 
-    ``turns`` has ``conv_id``, ``turn``, ``text`` and the ``speaker`` column. The result has ``conv_id``, ``section``,
-    ``part``, ``assistant``, ``n_turns``, the rendered ``text`` and its mask ``loss_spans``: the ranges of code points,
-    end exclusive, that hold the assistant's words and closing markers. System messages are never trained on.
+    ``turns`` has ``conv_id``, ``turn``, ``text`` and the ``speaker`` column. The result has ``conv_id``, ``part``,
+    ``assistant``, ``n_turns``, the rendered ``text`` and its mask ``loss_spans``: the ranges of code points, end
+    exclusive, that hold the assistant's words and closing markers. System messages are never trained on.
 
-    A dialogue may be too long for one row or task, so every ``turns_per_sample`` turn numbers form a ``section`` that
-    is rendered on its own, for those who speak in it. Should repeated turn numbers overfill a section, it goes on in
-    further ``part``s. Both are 0 for a dialogue of ordinary length, and no turn is lost.
+    A dialogue may be too long for one row or task. Beyond ``turns_per_sample`` turns it goes on in further parts, each
+    rendered for those who speak in it, so no turn is lost.
 
-    Odd rows: turns with equal numbers are ordered by speaker and text; those without a number come last in section 0.
-    A repeated row is rendered once. A null text is empty. A null or blank speaker is shown as ``unknown`` and is not
-    a participant. Rows without a ``conv_id``, and dialogues without a participant, give no sample.
+    Odd rows: turns with equal numbers are ordered by speaker and text, and those without a number come last. A
+    repeated row is rendered once. A null text is empty. A null or blank speaker is shown as ``unknown`` and is not a
+    participant. Rows without a ``conv_id``, and dialogues without a participant, give no sample.
     """
     name = F.nullif(F.array_join(words_of(template.defused(text_or_empty(quoted(speaker)))), " "), F.lit(""))
     messages = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.coalesce(F.floor(F.col("turn") / turns_per_sample), F.lit(0)).alias("section"),
+        F.col("turn").isNull().alias("is_unnumbered"),
         "turn",
         name.alias("speaker"),
         template.defused(text_or_empty()).alias("text"),
     )
-    in_order = Window.partitionBy("conv_id", "section").orderBy(F.asc_nulls_last("turn"), "speaker", "text")
     dialogues = (
-        messages.repartition("conv_id", "section")
-        .distinct()
-        .withColumn("position", F.row_number().over(in_order) - 1)
-        .groupBy("conv_id", "section", F.floor(F.col("position") / turns_per_sample).alias("part"))
+        _with_parts(messages, turns_per_sample)
+        .groupBy("conv_id", "part")
         .agg(
-            F.sort_array(F.collect_list(F.struct("position", "speaker", "text"))).alias("messages"),
+            F.sort_array(F.collect_set(F.struct(*MESSAGE))).alias("messages"),
             F.collect_set(F.nullif("speaker", F.lit(SYSTEM))).alias("participants"),
         )
     )
@@ -83,7 +82,6 @@ def rotate_perspectives(
     rendered = F.transform("segments", lambda each: F.concat(each["header"], each["body"], F.lit("\n")))
     return views.withColumn("segments", F.transform("messages", segment)).select(
         "conv_id",
-        "section",
         "part",
         "assistant",
         F.size("segments").alias("n_turns"),
@@ -92,6 +90,18 @@ def rotate_perspectives(
     )
 
 
+def _with_parts(messages: DataFrame, turns_per_sample: int) -> DataFrame:
+    """Bring each ``part`` of a dialogue together. Only overlong dialogues are ranked, each over many tasks."""
+    whole = messages.withColumn("part", F.lit(0).cast("bigint"))
+    overlong = stored(messages.groupBy("conv_id").count().where(F.col("count") > turns_per_sample))
+    if overlong.isEmpty():
+        return whole.repartition("conv_id")
+    overlong, order = small_side(overlong), [F.col(name) for name in MESSAGE]
+    banded = stored(with_range_bands(messages.join(overlong, "conv_id", "left_semi").distinct(), ["conv_id"], order))
+    cut = with_rank(banded, ["conv_id"], order).selectExpr(*messages.columns, f"rank div {turns_per_sample} AS part")
+    return whole.join(overlong, "conv_id", "left_anti").unionByName(cut).repartition("conv_id", "part")
+
+
 def _loss_spans(segments: Column) -> Column:
     """Where the bodies of the trained segments lie once all segments are written out, each ending its line."""
 
