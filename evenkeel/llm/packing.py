@@ -23,7 +23,7 @@ from evenkeel.operators.ordering import BAND, uniform_band, with_rank
 from evenkeel.runtime import collect_bounded
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids array<int>"
-SEATS = "length bigint, first_rank bigint, n_pieces bigint, per_sequence int, first_sequence bigint, first_offset bigint"
+SEATS = "length bigint, first_rank bigint, n_pieces bigint, per_sequence int, first_sequence bigint, first_offset int"
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:

@@ -75,10 +75,12 @@ def judge_quality(
     scopes = [F.to_json(F.struct(*group[:depth]), {"ignoreNullFields": "false"}) for depth in (1, 2)]
     counted = stored(text_statistics(texts_of(docs, scopes[0].alias("wide"), scopes[1].alias("narrow"))))
 
+    too_short = F.col("n_words") < max(min_words, 1)
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     vector = {f"x{at}": F.when(~F.col("base_failed"), F.expr(feature)) for at, feature in enumerate(FEATURES)}
-    rows = counted.withColumn("base_failed", (F.col("n_words") < max(min_words, 1)) | too_repetitive).withColumns(vector)
-    distinct = stored(rows.where("NOT base_failed").groupBy("wide", "narrow", *vector).agg(F.min("doc_id").alias("doc_id")))
+    rows = counted.withColumn("base_failed", too_short | too_repetitive).withColumns(vector)
+    alike = rows.where("NOT base_failed").groupBy("wide", "narrow", *vector)
+    distinct = stored(alike.agg(F.min("doc_id").alias("doc_id")))
 
     chosen = F.when(F.count("*") >= min_group, F.col("narrow")).otherwise(F.col("wide")).alias("scope")
     scope_of = stored(distinct.groupBy("wide", "narrow").agg(chosen, F.count("*").alias("n")))

@@ -21,13 +21,13 @@ WITH split AS (
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM split
 ), passages AS (
-    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 34 FOLLOWING) AS passage
-    FROM placed
+    SELECT *, string_agg(word, ' ') OVER ahead AS passage FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
 ), repeated AS (
     SELECT *, place + 34 <= n_words AND count(*) OVER (PARTITION BY passage) > 1 AS starts_repeat FROM passages
 ), covered AS (
-    SELECT doc_id, place, word, bool_or(starts_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS gone
-    FROM repeated
+    SELECT doc_id, place, word, bool_or(starts_repeat) OVER behind AS gone FROM repeated
+    WINDOW behind AS (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING)
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256

@@ -39,7 +39,8 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
         raise ValueError("A window needs at least three words.")
     texts = texts_of(docs)
     landmarks = texts.mapInArrow(partial(landmark_stretches, width=window), f"name bigint, {STRETCH}")
-    originals = texts.groupBy(F.unhex(F.sha2("text", 256))).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    equal_texts = texts.groupBy(F.unhex(F.sha2("text", 256)))
+    originals = equal_texts.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     guide = stored(originals.select("doc_id", "copies").join(_unique(landmarks, ["name"]), "doc_id", "left"))
 
     # Both passes read the same shuffle of the texts. Of equal texts only one is named, counting for all.

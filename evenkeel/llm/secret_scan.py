@@ -110,10 +110,11 @@ def scan_secrets(
     )
 
 
-def redact_secrets(docs: DataFrame, findings: DataFrame, mask: str = "<SECRET>") -> DataFrame:
+def redact_secrets(docs: DataFrame, findings: DataFrame, mask: str = "<SECRET>", length: str = "n_chars") -> DataFrame:
     """Replace the ``live`` ones among the ``findings`` of ``scan_secrets`` by ``mask``, overlapping ones together.
 
-    All rows and columns stay, and a text without a live finding, null or not, is left as it is.
+    The column ``length``, if there is one, follows the change. All columns stay, and a row without a live finding is
+    left as it is, even if its text is null.
     """
     spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
     live = small_side(stored(findings.where(F.col("verdict") == "live").groupBy("doc_id").agg(spans)))
@@ -127,9 +128,18 @@ def redact_secrets(docs: DataFrame, findings: DataFrame, mask: str = "<SECRET>")
     def finish(done: Column) -> Column:
         return F.concat(done["text"], F.substr(text, done["end"] + 1))
 
-    redacted = F.aggregate("spans", F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("end")), hide, finish)
-    rows = identified(docs).select("doc_id", F.struct("*").alias("row")).join(live, "doc_id", "left")
-    return rows.select(F.col("row").withField("text", F.coalesce(redacted, text)).alias("row")).select("row.*")
+    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("end"))
+    changed = F.col("row").withField("text", F.col("redacted"))
+    if length in docs.columns:
+        changed = changed.withField(length, F.length("redacted").cast(docs.schema[length].dataType))
+    return (
+        identified(docs)
+        .select("doc_id", F.struct("*").alias("row"))
+        .join(live, "doc_id", "left")
+        .withColumn("redacted", F.aggregate("spans", nothing, hide, finish))
+        .select(F.when(F.col("redacted").isNull(), F.col("row")).otherwise(changed).alias("row"))
+        .select("row.*")
+    )
 
 
 def _matches(detector: Detector) -> Column:

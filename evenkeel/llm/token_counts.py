@@ -22,7 +22,7 @@ from evenkeel.llm.kernels.transducer import chunk_mapper, head_counter
 # How the supported tokenizers split a text: contractions, runs of letters, single digits, runs of other signs.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # What may compose with the character before it, and so must not start a chunk.
-COMBINING = r"[\p{M}\p{Cn}ᅠ-ᇿ]"
+COMBINING = r"[\p{M}\p{Cn}\u1160-\u11FF]"
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = 1000) -> DataFrame:

@@ -12,8 +12,10 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string"
 CLASHING = ["words", "row", "size", "tokens", "rank", "kept", "copies", "spans", "scope", "arc", "length", "a.b"]
 # Fragments at which tokenizers tend to differ: contractions, special strings, composition, case and kinds of space.
 AWKWARD = [
-    *"' ' ' s t re r ve l ll M D the un ing a 1 23 ½ ٣ . !! < > </w> <|endoftext|> <|startoftext|> <|ENDOFTEXT|>".split(),
-    *"é e\u0301 \u0338 İ ß ẞ Σ ΑΣ 한 \u1112 \u1161 \u11ab 漢字 😀 👩\u200d🚀 \u212b ﬁ \u200b \U00016d67 ê ‰".split(),
+    *"' ' ' s t re r ve l ll M D the un ing a 1 23 ½ ٣ . !! < > </w>".split(),
+    *"<|endoftext|> <|startoftext|> <|ENDOFTEXT|>".split(),
+    *"é e\u0301 \u0338 İ ß ẞ Σ ΑΣ 한 \u1112 \u1161 \u11ab 漢字".split(),
+    *"😀 👩\u200d🚀 \u212b ﬁ \u200b \U00016d67 ê ‰".split(),
     *[" ", " ", "  ", "\n", "\r\n", "\t", "\x00", "\x1c", "\x85", "\xa0", "\u2003", "\u2028", "\u3000"],
 ]
 SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprst" for vowel in "aeioué"]

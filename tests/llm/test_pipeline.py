@@ -11,7 +11,8 @@ CREDENTIAL = "token=plumpieforteatime"
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    small_frame(spark, [(1, prose("item", 30))], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    items = small_frame(spark, [(1, prose("item", 30))], "item_id bigint, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 
@@ -35,5 +36,6 @@ def test_each_stage_does_its_part_and_leaves_clean_documents_alone(spark, folder
 
 def test_an_empty_corpus_runs_through(spark, folder):
     no_documents(spark).write.parquet(f"{folder}/documents.parquet")
-    result = corpus_pipeline.run(spark, folder)
-    assert result.count() == 0 and {"doc_id", "ids", "sequence_id", "offset"} <= set(result.columns)
+    corpus_pipeline.main([folder, f"{folder}/sequences"])
+    result = spark.read.parquet(f"{folder}/sequences")
+    assert result.count() == 0 and result.columns == ["sequence_id", "ids", "doc_ids", "offsets"]

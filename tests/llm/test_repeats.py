@@ -45,7 +45,8 @@ def test_landmarks_are_far_fewer_than_windows():
 def test_odd_texts_against_brute_force(spark, width):
     draw, passage, short = random.Random(width), prose("passage", width), prose("short", width - 1)
     texts = [None, "", " \n", "a " * width, "b " * (width + 1), "c d " * width, short, short, "x" * 100_000]
-    texts += [f"{prose(1, 60)}\n{passage}\t{prose(2, 5)}", f" {passage} ", f"{prose(3, 100_000)} {passage}", passage.upper()]
+    texts += [f"{prose(1, 60)}\n{passage}\t{prose(2, 5)}", f" {passage} "]
+    texts += [f"{prose(3, 100_000)} {passage}", passage.upper()]
     texts += [edited(prose(4, 400), n, n) for n in range(6)] + [" ".join(draw.choices("pq", k=200)) for _ in range(9)]
     texts += [f"{'y' * 40}{n} {short}" for n in range(2)] + [prose(5, 50)] * 2
     ids = [*range(len(texts) - 1), len(texts) - 2]

@@ -31,7 +31,8 @@ def plain_spans(text):
 
 def test_base_spans_equal_those_of_a_plain_search(spark, tiny_dir, tmp_path):
     draw = random.Random(3)
-    bits = ["TOKEN", "api_key", "passwd", "=", ": ", '"', " ", "\n", "😀", "é", "AKIA", "QQ77QQ77", "abc", "0f" * 8, "ſecret"]
+    bits = ["TOKEN", "api_key", "passwd", "=", ": ", '"', " ", "\n", "😀", "é"]
+    bits += ["AKIA", "QQ77QQ77", "abc", "0f" * 8, "ſecret"]
     texts = [None, "", " x" * 200_000 + " secret=abcdefgh", *read_texts(tiny_dir).values()]
     texts += ["".join(draw.choices(bits, k=120)) for _ in range(150)]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))

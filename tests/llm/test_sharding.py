@@ -21,7 +21,8 @@ def assert_gapless(rows):
 
 def test_the_manifest_is_even_and_complete(spark, data_dir):
     rows = queries.ring_shards(spark, data_dir).collect()
-    expected = {doc_id: (len(text.encode()) + 1, zlib.crc32(text.encode())) for doc_id, text in read_texts(data_dir).items()}
+    encoded = {doc_id: text.encode() for doc_id, text in read_texts(data_dir).items()}
+    expected = {doc_id: (len(text) + 1, zlib.crc32(text)) for doc_id, text in encoded.items()}
     assert {row.doc_id: (row.size, row.text_crc32) for row in rows} == expected
     loads = assert_gapless(rows)
     assert sorted(loads) == list(range(8)) and max(loads.values()) - min(loads.values()) <= 1
