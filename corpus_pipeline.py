@@ -4,16 +4,18 @@ Each stage takes all that the stage before it kept, and all but the last return
 Rows without a ``doc_id`` are dropped by every stage, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from evenkeel.llm.corpus import stored, tokenizer_file
 from evenkeel.llm.decontamination import drop_contaminated, find_contamination
 from evenkeel.llm.near_duplicates import drop_near_duplicates, similarity_classes
-from evenkeel.llm.packing import pack_pieces, token_pieces
+from evenkeel.llm.packing import assemble_sequences, pack_pieces, token_pieces
 from evenkeel.llm.quality import drop_low_quality, judge_quality
 from evenkeel.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, SEQUENCE_TOKENS
 from evenkeel.llm.secret_scan import redact_secrets, scan_secrets
+from evenkeel.runtime import build_session
 from evenkeel.sources.tables import read_spread, read_table
 
 
@@ -34,8 +36,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask live-looking credentials and bring ``n_chars`` up to date. All documents stay, and null texts stay null."""
-    redacted = redact_secrets(docs, scan_secrets(docs))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else redacted
+    return redact_secrets(docs, scan_secrets(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +60,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline on a data folder and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with the Parquet tables 'documents' and 'benchmark'")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    assemble_sequences(run(spark, options.data)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
