@@ -215,9 +215,10 @@ def _nearest_boxes(in_reach: Iterable[tuple], max_visits: np.ndarray) -> list[np
 
 
 def probe(trees: Mapping[int, BoxTree], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeat each vector for its own cell and the nearest ``max_visits`` others in reach: ``cell``, ``gap``, ``visit_no``.
+    """Repeat each vector for its own cell and the nearest ``max_visits`` others in reach.
 
-    A few vectors are weighed and handed on at a time, so memory is bounded even where every cell is in reach.
+    Adds ``cell``, ``gap`` and ``visit_no``. A few vectors are weighed and handed on at a time, so memory is bounded
+    even where every cell is in reach.
     """
     for batch in batches:
         for label in trees.keys() & set(batch["label"].to_pylist()):

@@ -91,7 +91,8 @@ def with_example_ids(examples: DataFrame) -> DataFrame:
     """The examples as they are if they have ids; else their ``features`` and ``label``, numbered by their contents."""
     if "example_id" in examples.columns:
         return examples
-    return materialize(number_rows(examples.select(as_array(examples, "features").alias("features"), "label"), "example_id"))
+    bare = examples.select(as_array(examples, "features").alias("features"), "label")
+    return materialize(number_rows(bare, "example_id"))
 
 
 @contextmanager

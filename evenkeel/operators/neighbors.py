@@ -158,12 +158,13 @@ class _Tasks:
         demand = sites.groupBy(*_CELL).agg(F.ceil(F.count("*") / self.block_rows).cast("int").alias("lanes"))
         if self.n_cells * CELL_ROW_BYTES <= BROADCAST_BYTES:
             demand = F.broadcast(demand)
-        dealt = sites.join(demand, _CELL).select(*sites.columns, uniform_index(F.col("lanes"), "lane", "site").alias("lane"))
+        dealt = sites.join(demand, _CELL).withColumn("lane", uniform_index(F.col("lanes"), "lane", "site"))
         # Both sides come from one table. Without new aliases Spark cannot tell their columns apart.
         copied = residents.join(demand, _CELL).select(
             *[F.col(name).alias(name) for name in residents.columns], F.expr("explode(sequence(0, lanes - 1)) AS lane")
         )
-        left, right = (side.repartition(self.count(), *_CELL, "lane").groupBy(*_CELL, "lane") for side in (dealt, copied))
+        lane = [*_CELL, "lane"]
+        left, right = (side.repartition(self.count(), *lane).groupBy(*lane) for side in (dealt.drop("lanes"), copied))
         nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
         def unless_empty(arrivals: pa.Table, present: pa.Table) -> pa.Table:
@@ -174,7 +175,7 @@ class _Tasks:
 
 @dataclass(frozen=True)
 class _Index:
-    """Sites that have searched their own block, the classes' ``trees``, and by level the boxes of cut cells' ``parts``."""
+    """Sites that have searched their own block, the classes' ``trees``, and each level's boxes of ``parts``."""
 
     sites: DataFrame
     trees: Mapping[int, kernel.BoxTree]
@@ -249,7 +250,7 @@ class _Index:
 def _cut_large_cells(
     located: DataFrame, sizes: Mapping[tuple[int, str], int], block_rows: int
 ) -> tuple[DataFrame, list[DataFrame], _Tasks]:
-    """Cut cells until each fits a task. Returns the sites with their blocks, the parts' boxes by level, and the tasks."""
+    """Cut cells until each fits a task. Returns the sites in their blocks, each level's boxes, and the tasks."""
     tasks, largest = _Tasks(sum(sizes.values()), len(sizes), block_rows), max(sizes.values(), default=0)
     cells = [(*cell, size) for cell, size in sizes.items()]
     cells, finished, levels = small_frame(located.sparkSession, cells, "label bigint, cell string, size bigint"), [], []
@@ -293,7 +294,7 @@ def _grow_trees(
 def _boxes(located: DataFrame) -> DataFrame:
     """Each cell's ``size``, and the ``low`` and ``high`` corner of the box around its sites."""
     summary = Summarizer.metrics("min", "max", "count").summary(array_to_vector(F.col("features")))
-    corners = [vector_to_array(F.col(f"box.{metric}")).alias(name) for metric, name in (("min", "low"), ("max", "high"))]
+    corners = vector_to_array(F.col("box.min")).alias("low"), vector_to_array(F.col("box.max")).alias("high")
     return located.groupBy(*_CELL).agg(summary.alias("box")).select(*_CELL, F.col("box.count").alias("size"), *corners)
 
 

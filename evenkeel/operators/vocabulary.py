@@ -57,7 +57,8 @@ class Vocabulary:
         indexed = rows
         for name, n_bytes in self.n_bytes.items():
             table = self.ranks.where(F.col("column_name") == name).select(
-                F.col("category").cast(rows.schema[name].dataType).alias(name), F.col("category_index").alias(f"{name}_index")
+                F.col("category").cast(rows.schema[name].dataType).alias(name),
+                F.col("category_index").alias(f"{name}_index"),
             )
             if n_bytes <= BROADCAST_BYTES:
                 indexed = indexed.join(F.broadcast(table), name, "left")
@@ -88,20 +89,24 @@ def slot_meanings(train: DataFrame, features: Sequence[str]) -> DataFrame:
     """One row per ``slot`` of the feature vector: its ``column_name``, and its ``category`` or its range in train."""
     numeric, categorical = feature_roles(train, features)
     schema = "slot int, column_name string, category string, train_min double, train_max double"
-    parts = [small_frame(train.sparkSession, [(i, name, None, *own) for i, (name, own) in enumerate(_ranges(train, numeric).items())], schema)]
+    scaled = [(slot, name, None, *bounds) for slot, (name, bounds) in enumerate(_ranges(train, numeric).items())]
+    parts = [small_frame(train.sparkSession, scaled, schema)]
     if categorical:
         vocabulary = Vocabulary.fit(train, categorical)
         firsts = F.lit([len(numeric) + first for first in vocabulary.first_slots(categorical)])
         block = F.array_position(F.lit(categorical), F.col("column_name")).cast("int")
         slots = vocabulary.ranks.withColumn("slot", firsts[block - 1] + F.col("category_index"))
-        parts.append(slots.where(F.col("slot") < firsts[block]).selectExpr("slot", "column_name", "category", "NULL", "NULL"))
+        all_but_last = slots.where(F.col("slot") < firsts[block])
+        parts.append(all_but_last.selectExpr("slot", "column_name", "category", "NULL", "NULL"))
     return reduce(DataFrame.union, parts)
 
 
 def novelty_report(train: DataFrame, test: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature: test's ``n_null``, and its rows and distinct values with a category or beyond a range of train."""
     numeric, categorical = feature_roles(train, features)
-    cells = [small_frame(test.sparkSession, [(name, None, 0) for name in features], "column_name string, category string, n int")]
+    # Test's cells count 1. Those of train count 0, which marks their values as known without a join.
+    nothing_found = [(name, None, 0) for name in features]
+    cells = [small_frame(test.sparkSession, nothing_found, "column_name string, category string, n int")]
     if categorical:
         cells.append(_cells(train, categorical).dropna().withColumn("n", F.lit(0)))
         cells.append(_cells(test, categorical).withColumn("n", F.lit(1)))
@@ -115,7 +120,8 @@ def novelty_report(train: DataFrame, test: DataFrame, features: Sequence[str]) -
         ]
         cells.append(test.select(F.inline(F.array_compact(F.array(*outside))), F.lit(1)))
     by_value = reduce(DataFrame.union, cells).groupBy("column_name", "category")
-    unmatched = by_value.agg(F.sum("n").alias("n_rows"), F.min("n").alias("least")).where("least > 0 OR category IS NULL")
+    counted = by_value.agg(F.sum("n").alias("n_rows"), (F.min("n") == 0).alias("is_known"))
+    unmatched = counted.where("NOT is_known OR category IS NULL")
     return unmatched.groupBy("column_name").agg(
         F.expr("sum(IF(category IS NULL, n_rows, 0)) AS n_null"),
         F.expr("sum(IF(category IS NULL, 0, n_rows)) AS n_novel_rows"),

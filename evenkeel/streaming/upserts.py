@@ -22,6 +22,10 @@ class _Run(NamedTuple):
     last: int
     path: str
 
+    def includes(self, other: "_Run") -> bool:
+        """Whether ``other`` has been merged into this run."""
+        return other != self and self.first <= other.first and other.last <= self.last
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -72,8 +76,7 @@ class KeyedTable:
     def superseded(self, spark: SparkSession) -> list[str]:
         """The folders that have been merged into others. They may be removed once no reader uses them any more."""
         live = self._live_runs(spark)
-        merged = (run for run in self._runs(spark) if any(each.first <= run.first <= run.last <= each.last for each in live))
-        return sorted(run.path for run in merged if run not in live)
+        return sorted(run.path for run in self._runs(spark) if any(each.includes(run) for each in live))
 
     def _bind_to_stream(self, spark: SparkSession) -> None:
         """Batch ids start again with a new checkpoint, and the table would take the new batches for replays."""

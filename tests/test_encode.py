@@ -105,14 +105,16 @@ def test_indexing_needs_no_limit_on_categories(spark, tmp_path, monkeypatch):
         table = ids.selectExpr("id AS record_id", *[f"{cells[name]} AS {name}" for name in census.COLUMNS])
         table.write.parquet(f"{tmp_path}/{name}.parquet")
     folder, train, test = str(tmp_path), read_pandas(tmp_path, "prepared_train"), read_pandas(tmp_path, "prepared_test")
-    ordered = [train[name].value_counts().sort_index().sort_values(ascending=False, kind="stable") for name in census.CATEGORICAL]
+    counts = [train[name].value_counts().sort_index() for name in census.CATEGORICAL]
+    ordered = [each.sort_values(ascending=False, kind="stable") for each in counts]
     rows = pd.concat([test[test.occupation.isin(train.occupation)], train])
     indexes = np.column_stack([values.index.get_indexer(rows[values.index.name]) for values in ordered])
     widths = np.array([len(values) - 1 for values in ordered])
     assert widths.sum() > 100_000
 
     indexed = encoding.string_index(spark, folder).toArrow().to_pandas().sort_values(["split", "record_id"])
-    assert np.array_equal(np.stack(indexed.category_indexes), indexes) and list(indexed.label) == list(rows.income == ">50K")
+    assert np.array_equal(np.stack(indexed.category_indexes), indexes)
+    assert list(indexed.label) == list(rows.income == ">50K")
     hot = encoding.one_hot(spark, folder).toArrow().to_pandas().sort_values(["split", "record_id"])
     assert np.array_equal(np.concatenate(list(hot.hot_slots)), (indexes + widths.cumsum() - widths)[indexes < widths])
     assert set(hot.width) == {widths.sum()}

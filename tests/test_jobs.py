@@ -178,7 +178,8 @@ def test_new_forms_are_scored_from_saved_models(spark, data_dir, tmp_path, monke
         scoring.score_arrivals(arrivals, models, output)
     monkeypatch.setattr(whole_jobs, "scratch_folder", lambda *args: output)
     rows = whole_jobs.score_new_records(spark, data_dir).toPandas().set_index("arrival_id").sort_index()
-    alone = scoring.score_arrivals(arrivals.where("sex = 'F'"), models, f"{output}/alone").toPandas().set_index("arrival_id")
+    alone = scoring.score_arrivals(arrivals.where("sex = 'F'"), models, f"{output}/alone")
+    alone = alone.toPandas().set_index("arrival_id")
 
     fitted = read_pandas(data_dir, "prepared_train").dropna()
     forms = read_pandas(data_dir, "census_arrivals").drop_duplicates().set_index("arrival_id").sort_index()

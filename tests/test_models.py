@@ -145,7 +145,8 @@ def test_the_stack_works_like_any_mllib_classifier(spark, tiny_dir):
     learners = [classifier("logistic", {"max_iter": 5}), classifier("tree", {"max_depth": 3})]
     stack = StackingClassifier(baseLearners=learners, metaLearner=classifier("boosted", {"max_iter": 2}))
     scored = stack.fit(train).transform(test)
-    assert scored.columns == [*test.columns, "probs_0", "probs_1", "rawPrediction", "probability", "prediction", "score"]
+    added = ["probs_0", "probs_1", "rawPrediction", "probability", "prediction", "score"]
+    assert scored.columns == test.columns + added
     evaluators = {
         "auc": BinaryClassificationEvaluator(numBins=0),
         "accuracy": MulticlassClassificationEvaluator(metricName="accuracy"),

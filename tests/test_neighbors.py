@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from evenkeel.functions.draws import uniform
 from evenkeel.operators import neighbors, skew
 from evenkeel.operators.neighbors import nearest_neighbors, neighbor_pairs
 from evenkeel.queries import balancing
@@ -138,8 +139,8 @@ def test_visits_per_census_vector_grow_far_more_slowly_than_the_rows(spark, larg
     monkeypatch.setattr(neighbors, "BLOCK_BYTES", 200 * 84 * 8)
     monkeypatch.setattr(neighbors, "SAMPLE_BYTES", 200 * 84 * 8)
     examples, per_vector = read_examples(spark, large_dir).where("label = 0"), []
-    for part in (examples.where("pmod(xxhash64(example_id), 16) = 0"), examples.where("pmod(xxhash64(example_id), 2) = 0")):
-        n_rows = nearest_neighbors(part).count()
+    for share in (1 / 16, 8 / 16):
+        n_rows = nearest_neighbors(examples.where(uniform("subset", "example_id") < share)).count()
         per_vector.append(visits[-1][0] / n_rows)
     assert per_vector[1] < 3 * per_vector[0]
 
