@@ -106,7 +106,11 @@ def _next_point(position: Column, points: Sequence[int]) -> Column:
     ordered = F.expr(constant_array(points, "bigint"))
     strides = F.lit([2**power for power in reversed(range(len(points).bit_length()))])
 
-    def skip(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(ordered, passed + stride - 1) < position, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), skip) % len(points)
+    # The position travels in the accumulator, so it is hashed once. Spark's planner can also fail on a lambda that
+    # refers to an outer column below a union.
+    def skip(search: Column, stride: Column) -> Column:
+        further = search["passed"] + stride
+        return F.when(F.get(ordered, further - 1) < search["position"], search.withField("passed", further)).otherwise(search)
+
+    start = F.struct(position.alias("position"), F.lit(0).alias("passed"))
+    return F.coalesce(F.aggregate(strides, start, skip)["passed"] % len(points), F.lit(0))
