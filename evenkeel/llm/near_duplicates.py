@@ -58,7 +58,7 @@ def similarity_classes(
     originals = stored(sketches.where("size > 0").groupBy("digest").agg(*one_of_each))
     hopeful = stored(_sharing_enough(sketches, originals, leading, margin))
 
-    chosen = texts.join(hopeful, "doc_id").dropDuplicates(["doc_id"])
+    chosen = texts.join(small_side(hopeful), "doc_id").dropDuplicates(["doc_id"])
     sets = stored(chosen.mapInArrow(partial(shingled, share=Fraction(1)), f"doc_id bigint, copies bigint, {SET}"))
     probes = stored(_grouped_probes(sets, leading, margin))
     ties = None if count_links else _ties_to_pivots(probes, sets, limit, block_tokens)
@@ -109,7 +109,8 @@ def _token_counts(sets: DataFrame) -> DataFrame:
 
 def _sharing_enough(sketches: DataFrame, originals: DataFrame, leading: Fraction, margin: Fraction) -> DataFrame:
     """The distinct sets with enough leading tokens that some other set has too. Counting the rest needs no join."""
-    unshared = _token_counts(sketches.join(originals, "doc_id", "left_semi")).where("holders = 1")
+    distinct = sketches.join(small_side(originals.select("doc_id")), "doc_id", "left_semi")
+    unshared = _token_counts(distinct).where("holders = 1")
     counted = originals.join(unshared.groupBy(F.col("first").alias("doc_id")).count(), "doc_id", "left")
     shared = _share_of_size(leading) - F.coalesce("count", F.lit(0))
     return counted.where(shared >= _share_of_size(margin)).select("doc_id", "copies")
