@@ -61,19 +61,10 @@ def similarity_classes(
     chosen = texts.join(small_side(hopeful), "doc_id").dropDuplicates(["doc_id"])
     sets = stored(chosen.mapInArrow(partial(shingled, share=Fraction(1)), f"doc_id bigint, copies bigint, {SET}"))
     probes = stored(_grouped_probes(sets, leading, margin))
-    ties = None if count_links else _ties_to_pivots(probes, sets, limit, block_tokens)
-    probes = probes.withColumn("pivot", F.lit(None).cast("bigint")) if ties is None else stored(probes.join(ties, "doc_id", "left"))
-    visits = stored(_block_visits(probes.withColumn("group", F.struct("group", "pivot")), limit, margin, block_tokens))
-    links = stored(
-        visits.join(sets.select("doc_id", "copies", "tokens"), "doc_id")
-        .repartition("tile")
-        .sortWithinPartitions("tile", "is_query")
-        .mapInArrow(partial(compare_blocks, threshold=limit), "doc_id bigint, other bigint, n_links bigint")
-    )
-    if ties is not None:
-        # A tie stands for at least one link at either end, which is all that matters where links are not counted.
-        links = links.union(ties.withColumn("n_links", F.lit(1)))
-    classes = lookup(sketches.select("doc_id", "size", "digest"), _classes(originals, links), ["digest"], F.col("doc_id"))
+    links = _links(probes, sets, limit, margin, count_links, block_tokens)
+
+    by_digest = _classes(originals, links)
+    classes = lookup(sketches.select("doc_id", "size", "digest"), by_digest, ["digest"], F.col("doc_id"))
     return classes.select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -139,6 +130,25 @@ def _grouped_probes(sets: DataFrame, leading: Fraction, margin: Fraction) -> Dat
     )
 
 
+def _links(
+    probes: DataFrame, sets: DataFrame, limit: Fraction, margin: Fraction, count_links: bool, block_tokens: int
+) -> DataFrame:
+    """Rows of ``doc_id``, ``other`` and ``n_links`` as ``compare_blocks`` gives them. A tie counts as one link."""
+    ties = None if count_links else _ties_to_pivots(probes, sets, limit, block_tokens)
+    if ties is None:
+        probes = probes.withColumn("pivot", F.lit(None).cast("bigint"))
+    else:
+        probes = stored(probes.join(ties, "doc_id", "left"))
+    visits = stored(_block_visits(probes.withColumn("group", F.struct("group", "pivot")), limit, margin, block_tokens))
+    compared = stored(
+        visits.join(sets.select("doc_id", "copies", "tokens"), "doc_id")
+        .repartition("tile")
+        .sortWithinPartitions("tile", "is_query")
+        .mapInArrow(partial(compare_blocks, threshold=limit), "doc_id bigint, other bigint, n_links bigint")
+    )
+    return compared if ties is None else compared.union(ties.withColumn("n_links", F.lit(1)))
+
+
 def _n_blocks(block_tokens: int) -> Column:
     return F.ceil(F.sum(F.greatest("size", F.lit(MIN_MEMBER_TOKENS))) / block_tokens)
 
@@ -146,13 +156,15 @@ def _n_blocks(block_tokens: int) -> Column:
 def _ties_to_pivots(probes: DataFrame, sets: DataFrame, limit: Fraction, block_tokens: int) -> DataFrame | None:
     """The members of large groups, if there are any, that link to the ``pivot`` with the fewest tokens of its own."""
     typical = F.max_by("doc_id", F.struct(F.size("tokens") / F.col("size"), "doc_id")).alias("pivot")
-    pivots = stored(probes.groupBy("group").agg(typical, _n_blocks(block_tokens).alias("n_blocks")).where("n_blocks > 1"))
+    is_large = (_n_blocks(block_tokens) > 1).alias("is_large")
+    pivots = stored(probes.groupBy("group").agg(typical, is_large).where("is_large"))
     if pivots.isEmpty():
         return None
     members = sets.join(lookup(probes, pivots, ["group"], F.col("doc_id")).select("doc_id", "pivot").dropna(), "doc_id")
     pivot_sets = sets.selectExpr("doc_id AS pivot", "tokens AS pivot_tokens").join(pivots, "pivot", "left_semi")
     overlap = F.size(F.array_intersect("tokens", "pivot_tokens")).cast("bigint")
-    similar = overlap * (limit.denominator + limit.numerator) >= (F.col("size") + F.size("pivot_tokens")) * limit.numerator
+    both_sizes = F.col("size") + F.size("pivot_tokens")
+    similar = overlap * (limit.denominator + limit.numerator) >= both_sizes * limit.numerator
     return stored(lookup(members, pivot_sets, ["pivot"], F.col("doc_id")).where(similar).select("doc_id", "pivot"))
 
 

@@ -110,7 +110,8 @@ def _next_point(position: Column, points: Sequence[int]) -> Column:
     # refers to an outer column below a union.
     def skip(search: Column, stride: Column) -> Column:
         further = search["passed"] + stride
-        return F.when(F.get(ordered, further - 1) < search["position"], search.withField("passed", further)).otherwise(search)
+        is_behind = F.get(ordered, further - 1) < search["position"]
+        return F.when(is_behind, search.withField("passed", further)).otherwise(search)
 
     start = F.struct(position.alias("position"), F.lit(0).alias("passed"))
     return F.coalesce(F.aggregate(strides, start, skip)["passed"] % len(points), F.lit(0))
