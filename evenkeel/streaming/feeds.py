@@ -1,5 +1,7 @@
 """Opening the input streams with their declared schemas, and starting a job on them."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -16,6 +18,8 @@ SCORE_LOG_SCHEMA = (
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Two jobs that start together must not restore each other's setting.
+_SWITCHING = Lock()
 
 
 def read_feed(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -42,9 +46,10 @@ def start_with_disk_state(
     spark: SparkSession, writer: DataStreamWriter, output: str, interval: str | None
 ) -> StreamingQuery:
     """Like ``start``, for a job whose state grows with its input and so must not live on the executors' heap."""
-    configured = spark.conf.get(_STATE_STORE)
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        return start(writer, output, interval)
-    finally:
-        spark.conf.set(_STATE_STORE, configured)
+    with _SWITCHING:
+        configured = spark.conf.get(_STATE_STORE)
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+        try:
+            return start(writer, output, interval)
+        finally:
+            spark.conf.set(_STATE_STORE, configured)

@@ -1,5 +1,7 @@
 """Queries with an exact answer, against DuckDB: on the supplied tables, on a damaged copy and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from evenkeel.queries import (
@@ -70,16 +72,24 @@ QUERIES = {
 }
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_on_supplied_tables(spark, data_dir, query):
-    assert_same_table(query(spark, data_dir).toArrow(), run_sql(QUERIES[query], data_dir))
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The results of all selected cases, computed a few at a time, since one small query leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
 
+    def result(query, folder):
+        return query(spark, folder).toArrow()
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_on_damaged_tables(spark, damaged_dir, query):
-    assert_same_table(query(spark, damaged_dir).toArrow(), run_sql(QUERIES[query], damaged_dir))
+    pool, futures = ThreadPoolExecutor(4), {}
+    for case in cases:
+        folder = request.getfixturevalue(case["folder"])
+        futures[case["query"], folder] = pool.submit(result, case["query"], folder)
+    yield futures
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_same_table(query(spark, empty_dir).toArrow(), run_sql(QUERIES[query], empty_dir))
+@pytest.mark.parametrize("folder", ["data_dir", "damaged_dir", "empty_dir"])
+def test_the_query_agrees_with_its_sql(results, request, folder, query):
+    folder = request.getfixturevalue(folder)
+    assert_same_table(results[query, folder].result(), run_sql(QUERIES[query], folder))
