@@ -100,7 +100,8 @@ def _token_counts(sets: DataFrame) -> DataFrame:
 
 def _sharing_enough(sketches: DataFrame, originals: DataFrame, leading: Fraction, margin: Fraction) -> DataFrame:
     """The distinct sets with enough leading tokens that some other set has too. Counting the rest needs no join."""
-    distinct = sketches.join(small_side(originals.select("doc_id")), "doc_id", "left_semi")
+    copied = originals.where("copies > 1").selectExpr("digest", "doc_id AS original")
+    distinct = lookup(sketches, copied, ["digest"], F.col("doc_id")).where("original IS NULL OR original = doc_id")
     unshared = _token_counts(distinct).where("holders = 1")
     counted = originals.join(unshared.groupBy(F.col("first").alias("doc_id")).count(), "doc_id", "left")
     shared = _share_of_size(leading) - F.coalesce("count", F.lit(0))
