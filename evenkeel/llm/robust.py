@@ -80,7 +80,7 @@ def _starting_estimates(points: DataFrame, floors: Sequence[float]) -> DataFrame
     """Two uncorrelated starts per scope: mean and standard deviation, and median and scaled interquartile range."""
     summaries, columns = [], [f"0D AS l{i}_{j}" for i, j in _lower_triangle(len(floors)) if i != j]
     for i, floor in enumerate(floors):
-        quartiles = f"percentile_approx(x{i}, array(0.25, 0.5, 0.75), 1000) AS q{i}"
+        quartiles = f"percentile_approx(x{i}, array(0.25, 0.5, 0.75), 100) AS q{i}"
         summaries += [f"avg(x{i}) AS mean{i}", f"stddev_pop(x{i}) AS sd{i}", quartiles]
         columns += [
             f"if(start = 'mean', mean{i}, q{i}[1]) AS m{i}",
