@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.quoting import column, constant_array, number_literal, quoted, text_literal
+from evenkeel.functions.quoting import constant_array, number_literal, quoted, text_literal
 from evenkeel.operators.roles import Roles, feature_roles
 from evenkeel.operators.stage import SavedStage, param
 from evenkeel.runtime import collect_bounded
