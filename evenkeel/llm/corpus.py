@@ -2,7 +2,9 @@
 
 import json
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
 from typing import Any
 
@@ -18,6 +20,8 @@ from evenkeel.runtime import scratch_folder
 BLANKS = r"\x20\x09-\x0D"
 WORD = f"[^{BLANKS}]+"
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The tables that the running ``tidy`` operator has stored so far.
+_OWN_TABLES: ContextVar[list[str]] = ContextVar("own tables")
 
 
 def identified(docs: DataFrame) -> DataFrame:
@@ -53,9 +57,28 @@ def stored(frame: DataFrame) -> DataFrame:
         frame.write.parquet(path)
     finally:
         spark.conf.set(FREE_SHUFFLES, before)
+    _OWN_TABLES.get([]).append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result, and then remove the much larger tables that this call stored on the way."""
+
+    @wraps(operator)
+    def run(*args: Any, **kwargs: Any) -> DataFrame:
+        token = _OWN_TABLES.set(tables := [])
+        try:
+            result = operator(*args, **kwargs)
+        finally:
+            _OWN_TABLES.reset(token)
+        result, spark = stored(result), result.sparkSession
+        for table in map(spark._jvm.org.apache.hadoop.fs.Path, tables):
+            table.getFileSystem(spark._jsc.hadoopConfiguration()).delete(table, True)
+        return result
+
+    return run
+
+
 def small_side(table: DataFrame) -> DataFrame:
     """Have a stored table broadcast if it measures small, so that the wide rows joined to it need no shuffle."""
     return F.broadcast(table) if fits_broadcast(table) else table

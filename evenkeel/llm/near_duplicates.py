@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.quoting import column
 from evenkeel.llm.components import connected_components
-from evenkeel.llm.corpus import small_side, stored, texts_of, without
+from evenkeel.llm.corpus import small_side, stored, texts_of, tidy, without
 from evenkeel.llm.kernels.shingles import compare_blocks, shingle_sets
 from evenkeel.operators.skew import lookup
 
@@ -30,6 +30,7 @@ SET = "size bigint, digest binary, tokens array<bigint>"
 MIN_MEMBER_TOKENS = 256
 
 
+@tidy
 def similarity_classes(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = True, block_tokens: int = 2**18
 ) -> DataFrame:
