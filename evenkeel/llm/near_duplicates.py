@@ -54,18 +54,15 @@ def similarity_classes(
     leading = 1 - limit + margin
 
     texts, shingled = texts_of(docs), partial(shingle_sets, width=shingle_words)
-    sketches = stored(texts.mapInArrow(partial(shingled, share=leading), f"doc_id bigint, {SET}"))
-    one_of_each = [F.min("doc_id").alias("doc_id"), F.min("size").alias("size"), F.count("*").alias("copies")]
-    originals = stored(sketches.where("size > 0").groupBy("digest").agg(*one_of_each))
-    hopeful = stored(_sharing_enough(sketches, originals, leading, margin))
-
-    chosen = texts.join(small_side(hopeful), "doc_id").dropDuplicates(["doc_id"])
+    screened = _screened(texts.mapInArrow(partial(shingled, share=leading), f"doc_id bigint, {SET}"), leading, margin)
+    hopeful = small_side(screened.where("is_hopeful").select("doc_id", "copies"))
+    chosen = texts.join(hopeful, "doc_id").dropDuplicates(["doc_id"])
     sets = stored(chosen.mapInArrow(partial(shingled, share=Fraction(1)), f"doc_id bigint, copies bigint, {SET}"))
     probes = stored(_grouped_probes(sets, leading, margin))
     links = _links(probes, sets, limit, margin, count_links, block_tokens)
 
-    by_digest = _classes(originals, links)
-    classes = lookup(sketches.select("doc_id", "size", "digest"), by_digest, ["digest"], F.col("doc_id"))
+    by_digest = _classes(screened.where("copies IS NOT NULL"), links)
+    classes = lookup(screened.select("doc_id", "size", "digest"), by_digest, ["digest"], F.col("doc_id"))
     return classes.select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -99,14 +96,23 @@ def _token_counts(sets: DataFrame) -> DataFrame:
     return _postings(sets, "doc_id").groupBy("token").agg(F.count("*").alias("holders"), F.min("doc_id").alias("first"))
 
 
-def _sharing_enough(sketches: DataFrame, originals: DataFrame, leading: Fraction, margin: Fraction) -> DataFrame:
-    """The distinct sets with enough leading tokens that some other set has too. Counting the rest needs no join."""
-    copied = originals.where("copies > 1").selectExpr("digest", "doc_id AS original")
-    distinct = lookup(sketches, copied, ["digest"], F.col("doc_id")).where("original IS NULL OR original = doc_id")
-    unshared = _token_counts(distinct).where("holders = 1")
-    counted = originals.join(unshared.groupBy(F.col("first").alias("doc_id")).count(), "doc_id", "left")
-    shared = _share_of_size(leading) - F.coalesce("count", F.lit(0))
-    return counted.where(shared >= _share_of_size(margin)).select("doc_id", "copies")
+@tidy
+def _screened(sketches: DataFrame, leading: Fraction, margin: Fraction) -> DataFrame:
+    """Each document's ``size`` and ``digest``. The first with each set also gets its number of ``copies``.
+
+    That one ``is_hopeful`` if other sets have enough of its leading tokens too. Counting the rest needs no join.
+    """
+    sketches = stored(sketches)
+    one_of_each = [F.min("doc_id").alias("original"), F.count("*").alias("copies")]
+    originals = stored(sketches.where("size > 0").groupBy("digest").agg(*one_of_each))
+    marked = lookup(sketches, originals.where("copies > 1"), ["digest"], F.col("doc_id"))
+    unshared = _token_counts(marked.where("original IS NULL OR original = doc_id")).where("holders = 1")
+    shares_enough = _share_of_size(leading) - F.coalesce("count", F.lit(0)) >= _share_of_size(margin)
+    return (
+        sketches.join(originals.selectExpr("original AS doc_id", "copies"), "doc_id", "left")
+        .join(unshared.groupBy(F.col("first").alias("doc_id")).count(), "doc_id", "left")
+        .select("doc_id", "size", "digest", "copies", (F.col("copies").isNotNull() & shares_enough).alias("is_hopeful"))
+    )
 
 
 def _grouped_probes(sets: DataFrame, leading: Fraction, margin: Fraction) -> DataFrame:
@@ -207,4 +213,4 @@ def _classes(originals: DataFrame, links: DataFrame) -> DataFrame:
         F.coalesce("root", "doc_id").alias("component_id"),
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
-    return stored(classes.where("n_links > 0"))
+    return stored(classes.where("n_links > 0").distinct())
