@@ -7,8 +7,8 @@ it is first taken and then kept in a table of fixed size.
 
 import json
 import unicodedata
-from collections.abc import Callable, Sequence
-from functools import lru_cache
+from collections.abc import Callable, Mapping, Sequence
+from functools import lru_cache, partial
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -32,10 +32,12 @@ class Transducer:
     def __init__(self, definition: str):
         model, self.library = json.loads(definition)["model"], Tokenizer.from_str(definition)
         merges = (tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"])
-        self.ranks, self.word_end = {pair: rank for rank, pair in enumerate(merges)}, model["end_of_word_suffix"] or ""
+        ranks, self.word_end = {pair: rank for rank, pair in enumerate(merges)}, model["end_of_word_suffix"] or ""
         bare = (token.removesuffix(self.word_end) for token in model["vocab"])
         self.beginnings = {token[: size + 1] for token in bare for size in range(len(token))}
-        self.boundaries, self.symbols = lru_cache(2**17)(self._boundaries), lru_cache(2**16)(self._symbols)
+        # Caching bound methods would form a cycle, and keep the tables in the worker long after their broadcast.
+        self.boundaries = lru_cache(2**17)(partial(_boundaries, ranks))
+        self.symbols = lru_cache(2**16)(partial(_symbols, self.library))
         self._forget()
 
     def step(self, state: str, character: str) -> tuple[str, int]:
@@ -91,17 +93,6 @@ class Transducer:
             self.table[slots[missing]] = entries[missing]
         return entries[:, 1]
 
-    def _symbols(self, character: str) -> list[tuple[str, str]]:
-        """The kind and the bytes of each character that ``character`` is normalized to."""
-        split, symbols = self.library.pre_tokenizer.pre_tokenize_str, []
-        for each in self.library.normalizer.normalize_str(character):
-            if not split(each):
-                symbols.append((BLANK, ""))
-            else:
-                kind = DIGIT if len(split(each * 2)) == 2 else LETTER if len(split("a" + each)) == 1 else OTHER
-                symbols.append((kind, split(each)[0][0]))
-        return symbols
-
     def _read(self, state: str, kind: str, spelled: str) -> tuple[str, int]:
         reading, pending = state[:1], state[1:]
         if reading == kind:
@@ -134,15 +125,28 @@ class Transducer:
     def _count(self, piece: str) -> int:
         return self.boundaries(piece, self.word_end).bit_count() - 1 if piece else 0
 
-    def _boundaries(self, piece: str, ending: str) -> int:
-        """Merge ``piece`` by rank, and return the positions between its tokens, both ends included, as bits."""
-        tokens, never = [*piece[:-1], piece[-1:] + ending], len(self.ranks)
-        while ranks := [self.ranks.get(pair, never) for pair in pairwise(tokens)]:
-            at = ranks.index(min(ranks))
-            if ranks[at] == never:
-                break
-            tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
-        return 1 | sum(1 << end for end in accumulate(map(len, tokens)))
+
+def _symbols(library: Tokenizer, character: str) -> list[tuple[str, str]]:
+    """The kind and the bytes of each character that ``character`` is normalized to."""
+    split, symbols = library.pre_tokenizer.pre_tokenize_str, []
+    for each in library.normalizer.normalize_str(character):
+        if not split(each):
+            symbols.append((BLANK, ""))
+        else:
+            kind = DIGIT if len(split(each * 2)) == 2 else LETTER if len(split("a" + each)) == 1 else OTHER
+            symbols.append((kind, split(each)[0][0]))
+    return symbols
+
+
+def _boundaries(merges: Mapping[tuple[str, str], int], piece: str, ending: str) -> int:
+    """Merge ``piece`` by rank, and return the positions between its tokens, both ends included, as bits."""
+    tokens, never = [*piece[:-1], piece[-1:] + ending], len(merges)
+    while ranks := [merges.get(pair, never) for pair in pairwise(tokens)]:
+        at = ranks.index(min(ranks))
+        if ranks[at] == never:
+            break
+        tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
+    return 1 | sum(1 << end for end in accumulate(map(len, tokens)))
 
 
 def chunk_mapper(shipped) -> Callable:
