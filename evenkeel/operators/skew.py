@@ -10,7 +10,7 @@ from evenkeel.functions.quoting import column
 from evenkeel.runtime import materialize, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 2**20
-# A lane takes at most one part in this many of all rows, so fewer keys than this need a second lane.
+# A lane takes at most one part in this many of all rows, and never more than an average task of a shuffle does.
 LANES = 10_000
 FEW_COPIES = 100
 
@@ -32,15 +32,28 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that have more rows than one lane takes, with the lanes that they need. Fewer than ``LANES`` can."""
-    lanes = F.ceil(F.count("*") / max(rows.count() / LANES, 1.0)).alias("_lanes")
-    return materialize(rows.groupBy(*map(column, keys)).agg(lanes).where("_lanes > 1"))
+    """The keys that have more rows than one lane takes, with the lanes that they need."""
+    return frequent_among(rows.groupBy(*map(column, keys)).agg(F.count("*").alias("_rows")), rows.count())
 
 
-def salted_join(rows: DataFrame, table: DataFrame, frequent: DataFrame, row_key: Column) -> DataFrame:
-    """Left-join by shuffling on the key columns of ``frequent``, which ``frequent_keys`` gives.
+def frequent_among(counts: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Like ``frequent_keys``, for keys that the last column of ``counts`` has counted already, ``n_rows`` in all.
 
-    A frequent key's table row is copied to each of its lanes, and its rows are dealt over them by ``row_key``.
+    The result has fewer rows than ``LANES`` or than a shuffle has tasks, whatever the data, so it can be broadcast.
+    """
+    *keys, count = map(column, counts.columns)
+    if n_rows is None:
+        n_rows = counts.agg(F.sum(count)).first()[0] or 0
+    lane_rows = max(n_rows / max(LANES, shuffle_partitions(counts.sparkSession)), 1.0)
+    return materialize(counts.select(*keys, F.ceil(count / lane_rows).alias("_lanes")).where("_lanes > 1"))
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, frequent: DataFrame, row_key: Column, how: str = "left"
+) -> DataFrame:
+    """Make a ``left`` or ``inner`` join by shuffling on the key columns of ``frequent``, which ``frequent_keys`` gives.
+
+    A frequent key's table rows are copied to each of its lanes, and its rows are dealt over them by ``row_key``.
     """
     keys = frequent.columns[:-1]
     # Rows with a null key match nothing, but would still meet in one task unless they are scattered too.
@@ -52,7 +65,7 @@ def salted_join(rows: DataFrame, table: DataFrame, frequent: DataFrame, row_key:
         side.join(F.broadcast(frequent), keys, "left").withColumn("_lane", lane).drop("_lanes")
         for side, lane in ((rows, own_lane), (table, every_lane))
     )
-    return dealt.join(copies.hint("merge"), [*keys, "_lane"], "left").drop("_lane")
+    return dealt.join(copies.hint("merge"), [*keys, "_lane"], how).drop("_lane")
 
 
 def repeat_rows(frame: DataFrame, times: str, most: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from evenkeel.operators import skew
 from evenkeel.operators.ordering import BAND, number_rows, running_totals, with_range_bands
 from evenkeel.runtime import materialize
-from tests.helpers import assert_same_rows, physical_plan
+from tests.helpers import assert_same_rows, physical_plan, session_settings
 
 
 @pytest.fixture
@@ -35,6 +35,23 @@ def test_a_large_lookup_table_spreads_frequent_and_null_keys(skewed, many_bands,
     assert max(per_task.values()) < 6000 / 8 * 1.3
 
 
+def test_an_inner_join_spreads_counted_keys_and_keeps_all_their_matches(skewed, many_bands):
+    rows, table = skewed
+    table = table.withColumn("match", F.explode(F.lit([1, 2])))
+    joined = skew.salted_join(rows, table, skew.frequent_among(rows.groupBy("key").count()), F.col("id"), "inner")
+    assert_same_rows(joined.collect(), rows.join(table, "key").collect())
+    per_task = Counter(task for task, key in joined.select(F.spark_partition_id(), "key").collect() if key == 0)
+    assert max(per_task.values()) < per_task.total() / 8 * 1.3
+
+
+def test_lanes_narrow_when_a_shuffle_has_more_tasks(spark):
+    counts = spark.range(3).selectExpr("id AS key", "IF(id = 0, 999999998, 1) AS n")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200000"}):
+        assert skew.frequent_among(counts).collect() == [(0, 200_000)]
+    assert skew.frequent_among(counts).collect() == [(0, skew.LANES)]
+    assert skew.frequent_among(counts.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("few_copies", [7, 1000])
 def test_rows_are_repeated_with_consecutive_numbers(spark, monkeypatch, few_copies):
     monkeypatch.setattr(skew, "FEW_COPIES", few_copies)
