@@ -10,6 +10,8 @@ at least ``margin`` times the larger size in common among them. This loses no li
 
 1. In hash order, against the union of the whole corpus. That rules out most documents before their sets are stored.
 2. Rarest first, against each group. Boilerplate comes last, so it does not bring unrelated documents together.
+
+A crowd of near copies makes its tokens and its group frequent keys, so every join on either is salted.
 """
 
 from fractions import Fraction
@@ -22,7 +24,7 @@ from evenkeel.functions.quoting import column
 from evenkeel.llm.components import connected_components
 from evenkeel.llm.corpus import small_side, stored, texts_of, tidy, without
 from evenkeel.llm.kernels.shingles import compare_blocks, shingle_sets
-from evenkeel.operators.skew import lookup
+from evenkeel.operators.skew import frequent_among, lookup, salted_join
 
 MARGIN = Fraction(1, 10)
 SET = "size bigint, digest binary, tokens array<bigint>"
@@ -58,8 +60,7 @@ def similarity_classes(
     hopeful = small_side(screened.where("is_hopeful").select("doc_id", "copies"))
     chosen = texts.join(hopeful, "doc_id").dropDuplicates(["doc_id"])
     sets = stored(chosen.mapInArrow(partial(shingled, share=Fraction(1)), f"doc_id bigint, copies bigint, {SET}"))
-    probes = stored(_grouped_probes(sets, leading, margin))
-    links = _links(probes, sets, limit, margin, count_links, block_tokens)
+    links = _links(sets, limit, margin, count_links, block_tokens)
 
     by_digest = _classes(screened.where("copies IS NOT NULL"), links)
     classes = lookup(screened.select("doc_id", "size", "digest"), by_digest, ["digest"], F.col("doc_id"))
@@ -115,17 +116,14 @@ def _screened(sketches: DataFrame, leading: Fraction, margin: Fraction) -> DataF
     )
 
 
-def _grouped_probes(sets: DataFrame, leading: Fraction, margin: Fraction) -> DataFrame:
+def _grouped_probes(shared_postings: DataFrame, leading: Fraction, margin: Fraction) -> DataFrame:
     """Each set's rarest ``tokens``, less those that it alone has, and its ``group``.
 
     A set joins the first holder of the commonest of these tokens, on whom near copies mostly agree. A poor grouping
     would cost time, but no links.
     """
-    shared = stored(_token_counts(sets).where("holders > 1"))
     ranked = (
-        _postings(sets, "doc_id", "size")
-        .join(shared, "token")
-        .repartition("doc_id")
+        shared_postings.repartition("doc_id")
         .groupBy("doc_id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "token", "first"))).alias("ranked"))
     )
@@ -138,16 +136,21 @@ def _grouped_probes(sets: DataFrame, leading: Fraction, margin: Fraction) -> Dat
     )
 
 
-def _links(
-    probes: DataFrame, sets: DataFrame, limit: Fraction, margin: Fraction, count_links: bool, block_tokens: int
-) -> DataFrame:
+def _links(sets: DataFrame, limit: Fraction, margin: Fraction, count_links: bool, block_tokens: int) -> DataFrame:
     """Rows of ``doc_id``, ``other`` and ``n_links`` as ``compare_blocks`` gives them. A tie counts as one link."""
+    shared = stored(_token_counts(sets).where("holders > 1"))
+    frequent = frequent_among(shared.select("token", "holders"))
+    shared_postings = salted_join(_postings(sets, "doc_id", "size"), shared, frequent, F.col("doc_id"), "inner")
+    probes = stored(_grouped_probes(shared_postings, 1 - limit + margin, margin))
+
     ties = None if count_links else _ties_to_pivots(probes, sets, limit, block_tokens)
     if ties is None:
         probes = probes.withColumn("pivot", F.lit(None).cast("bigint"))
     else:
         probes = stored(probes.join(ties, "doc_id", "left"))
-    visits = stored(_block_visits(probes.withColumn("group", F.struct("group", "pivot")), limit, margin, block_tokens))
+    members = probes.withColumn("group", F.struct("group", "pivot"))
+    queries = stored(_qualifying_groups(members, frequent, limit, margin))
+    visits = stored(_block_visits(members, queries, block_tokens))
     compared = stored(
         visits.join(sets.select("doc_id", "copies", "tokens"), "doc_id")
         .repartition("tile")
@@ -157,14 +160,14 @@ def _links(
     return compared if ties is None else compared.union(ties.withColumn("n_links", F.lit(1)))
 
 
-def _n_blocks(block_tokens: int) -> Column:
-    return F.ceil(F.sum(F.greatest("size", F.lit(MIN_MEMBER_TOKENS))) / block_tokens)
+def _n_blocks(block_tokens: int, is_counted: Column) -> Column:
+    return F.ceil(F.sum(F.when(is_counted, F.greatest("size", F.lit(MIN_MEMBER_TOKENS)))) / block_tokens)
 
 
 def _ties_to_pivots(probes: DataFrame, sets: DataFrame, limit: Fraction, block_tokens: int) -> DataFrame | None:
     """The members of large groups, if there are any, that link to the ``pivot`` with the fewest tokens of its own."""
     typical = F.max_by("doc_id", F.struct(F.size("tokens") / F.col("size"), "doc_id")).alias("pivot")
-    is_large = (_n_blocks(block_tokens) > 1).alias("is_large")
+    is_large = (_n_blocks(block_tokens, F.lit(True)) > 1).alias("is_large")
     pivots = stored(probes.groupBy("group").agg(typical, is_large).where("is_large"))
     if pivots.isEmpty():
         return None
@@ -176,27 +179,35 @@ def _ties_to_pivots(probes: DataFrame, sets: DataFrame, limit: Fraction, block_t
     return stored(lookup(members, pivot_sets, ["pivot"], F.col("doc_id")).where(similar).select("doc_id", "pivot"))
 
 
-def _block_visits(probes: DataFrame, limit: Fraction, margin: Fraction, block_tokens: int) -> DataFrame:
-    """Who goes to which ``tile`` of the qualifying groups. A tile has one block of members and one lane of queries."""
-    rank = F.struct("size", "doc_id")
-    extent = [F.min(rank).alias("smallest"), F.max("size").alias("largest"), _n_blocks(block_tokens).alias("n_blocks")]
-    groups, matrix = stored(probes.groupBy("group").agg(*extent)), stored(_postings(probes, "group").distinct())
+def _qualifying_groups(members: DataFrame, frequent_tokens: DataFrame, limit: Fraction, margin: Fraction) -> DataFrame:
+    """Each ``group`` that a set must open, because enough of its leading tokens hit that group's row of the matrix.
+
+    The larger of two sets asks, so a cell counts only if its holders' sizes leave room for a smaller partner.
+    """
+    extent = [F.min("size").alias("smallest"), F.max("size").alias("largest"), F.min("doc_id").alias("first")]
+    postings = _postings(members, "doc_id", "size", "group")
+    matrix = postings.groupBy("token", "group").agg(*extent)
+    hits = salted_join(postings.withColumnRenamed("group", "home"), matrix, frequent_tokens, F.col("doc_id"), "inner")
+    has_smaller = F.expr("smallest < size OR smallest = size AND first < doc_id")
+    in_size = has_smaller & (F.col("largest") >= _share_of_size(limit))
     already_tied = (F.col("home") == F.col("group")) & F.col("home.pivot").isNotNull()
-    hits = _postings(probes.withColumnRenamed("group", "home"), "doc_id", "size", "home").join(matrix, "token")
-    bounded = hits.where(~already_tied).groupBy("doc_id", "size", "group").count()
-    in_size = (F.col("smallest") < rank) & (F.col("largest") >= _share_of_size(limit))
-    queries = stored(bounded.where(F.col("count") >= _share_of_size(margin)).join(groups, "group").where(in_size))
-    opened = stored(queries.groupBy("group", "n_blocks").agg(_n_blocks(block_tokens).alias("n_lanes")))
+    bounds = hits.where(in_size & ~already_tied).groupBy("doc_id", "size", "group").count()
+    return bounds.where(F.col("count") >= _share_of_size(margin)).drop("count")
+
+
+def _block_visits(members: DataFrame, queries: DataFrame, block_tokens: int) -> DataFrame:
+    """Who goes to which ``tile`` of the opened groups. A tile has one block of members and one lane of queries."""
+    is_query = F.col("is_query")
+    visitors = queries.withColumn("is_query", F.lit(True)).union(members.select(*queries.columns, F.lit(False)))
+    extent = [_n_blocks(block_tokens, ~is_query).alias("n_blocks"), _n_blocks(block_tokens, is_query).alias("n_lanes")]
+    opened = stored(visitors.groupBy("group").agg(*extent, F.count("*").alias("n_visitors")).where("n_lanes > 0"))
 
     def places(count: str, is_dealt: Column) -> Column:
         one = F.array(F.pmod(F.xxhash64("doc_id"), count))
         return F.explode(F.when(is_dealt, one).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
-    is_query = F.col("is_query")
     return (
-        probes.select("doc_id", "group", F.lit(False).alias("is_query"))
-        .union(queries.select("doc_id", "group", F.lit(True)))
-        .join(opened, "group")
+        salted_join(visitors, opened, frequent_among(opened.select("group", "n_visitors")), F.col("doc_id"), "inner")
         .withColumn("block", places("n_blocks", ~is_query))
         .withColumn("lane", places("n_lanes", is_query))
         .select("doc_id", F.struct("group", "block", "lane").alias("tile"), is_query)
