@@ -6,7 +6,8 @@ the item-sized windows of all documents are embedded and sampled alike, equi-joi
 is verified by the exact edit distance.
 
 The corpus is read once and never shuffled. Tasks get only two bitmaps of bounded size, which spare the join the
-windows that cannot hit, so the benchmark itself may be of any size.
+windows that cannot hit, so the benchmark itself may be of any size. An item may have leaked into a large share of the
+corpus, so every join on a key or an item is salted.
 """
 
 import math
@@ -18,11 +19,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.llm.corpus import stored, text_or_empty, texts_of, without
+from evenkeel.llm.corpus import stored, text_or_empty, texts_of, tidy, without
 from evenkeel.llm.kernels import cgk
+from evenkeel.operators.skew import frequent_keys, salted_join
 from evenkeel.runtime import collect_bounded
 
 REGIONS = "doc_id bigint, first bigint, end bigint, keys array<bigint>, words array<bigint>"
+PLACE = ["doc_id", "first", "end"]
 MAX_ITEM_LENGTHS = 1_000_000
 MAX_BITMAP_BITS = 2**28
 BITS_PER_ENTRY = 128
@@ -30,6 +33,7 @@ MAX_WALKS = 512
 TRIALS = 1000
 
 
+@tidy
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, edit_percent: int = 15, recall: float = 0.95, min_words: int = 8
 ) -> DataFrame:
@@ -56,22 +60,18 @@ def find_contamination(
 
     bitmaps = spark.sparkContext.broadcast((_bitmap(signatures, "pairs"), _bitmap(signatures, "keys")))
     scan = partial(cgk.suspect_regions, shapes=set(shapes.values()), bitmaps=bitmaps)
-    regions, place = stored(texts_of(docs).mapInArrow(scan, REGIONS)), ["doc_id", "first", "end"]
-    hits = (
-        regions.select(*place, F.explode("keys").alias("key"))
-        .join(signatures.select("item", F.explode("keys").alias("key")), "key")
-        .select(*place, "item")
-        .distinct()
-    )
+    regions = stored(texts_of(docs).mapInArrow(scan, REGIONS))
+    hits = stored(_items_hit(regions, signatures))
+
+    on_item = partial(salted_join, frequent=frequent_keys(hits, ["item"]), row_key=F.col("doc_id"), how="inner")
     closest = (
-        hits.join(regions.drop("keys"), place)
-        .join(items.withColumnRenamed("words", "item_words"), "item")
+        on_item(hits.join(regions.drop("keys"), PLACE), items.withColumnRenamed("words", "item_words"))
         .mapInArrow(cgk.closest_matches, "doc_id bigint, item bigint, edits bigint, end_word bigint")
         .groupBy("doc_id", "item")
         .agg(F.min(F.struct("edits", "end_word")).alias("best"))
     )
     ids = named.select("item", "item_id", F.size("words").cast("bigint").alias("item_words")).distinct()
-    matches = closest.join(stored(ids), "item").select("doc_id", "item_id", "item_words", "best.*")
+    matches = on_item(closest, ids).select("doc_id", "item_id", "item_words", "best.*")
     return matches.where(100 * F.col("edits") <= edit_percent * F.col("item_words"))
 
 
@@ -126,6 +126,14 @@ def walks_for_recall(width: int, length: int, edits: int, recall: float) -> int:
     raise ValueError(f"{MAX_WALKS} walks do not reach a recall of {recall} at {edits} edits in {length} words.")
 
 
+def _items_hit(regions: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The ``PLACE`` of each region, with every ``item`` that shares one of its keys."""
+    key = F.explode("keys").alias("key")
+    probes, index = regions.select(*PLACE, key), signatures.select("item", key)
+    hits = salted_join(probes, index, frequent_keys(probes, ["key"]), F.col("doc_id"), "inner")
+    return hits.select(*PLACE, "item").distinct()
+
+
 def _bitmap(signatures: DataFrame, name: str) -> np.ndarray:
     """A bitmap with a bit set for each hash in the lists of column ``name``. Overfilling it costs only speed."""
     n_entries = signatures.agg(F.sum(F.size(name))).first()[0] or 1

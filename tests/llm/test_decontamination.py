@@ -1,9 +1,15 @@
 import re
 import string
+from collections import Counter
+
+import pyarrow as pa
+from pyspark import TaskContext
 
 from evenkeel.llm import queries
 from evenkeel.llm.decontamination import drop_contaminated, find_contamination
+from evenkeel.llm.kernels import cgk
 from evenkeel.runtime import small_frame
+from tests.helpers import session_settings
 from tests.llm.corpora import documents, edited, no_documents, prose, read_texts, with_clashes
 
 
@@ -62,6 +68,20 @@ def test_odd_rows_on_both_sides(spark):
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [0, 1, 5, 6]
 
 
+def test_an_item_that_leaked_everywhere_is_verified_by_all_tasks(spark, many_bands, monkeypatch):
+    def name_the_task(batches):
+        for batch in batches:
+            found = {"edits": [0] * len(batch), "end_word": [TaskContext.get().partitionId()] * len(batch)}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "item": batch["item"], **found})
+
+    monkeypatch.setattr(cgk, "closest_matches", name_the_task)
+    item = prose("item", 30)
+    docs = documents(spark, [f"{prose(n, 20)} {item}" for n in range(800)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        per_task = Counter(row.end_word for row in find_contamination(docs, benchmark(spark, [(1, item)])).collect())
+    assert per_task.total() == 800 and max(per_task.values()) < 800 / 8 * 1.5
+
+
 def test_empty_tables(spark):
     assert find_contamination(no_documents(spark), benchmark(spark, [(1, prose(1, 20))])).count() == 0
     assert find_contamination(documents(spark, [prose(1, 20)]), benchmark(spark, [])).count() == 0
