@@ -8,7 +8,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenkeel.llm.corpus import stored, tokenizer_file
+from evenkeel.llm.corpus import tidy, tokenizer_file
 from evenkeel.llm.decontamination import drop_contaminated, find_contamination
 from evenkeel.llm.near_duplicates import drop_near_duplicates, similarity_classes
 from evenkeel.llm.packing import assemble_sequences, pack_pieces, token_pieces
@@ -56,10 +56,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read again by the next."""
-    docs = read_spread(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    return _result_of(len(STAGES) - 1, spark, sf_dir)
+
+
+@tidy
+def _result_of(number: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Run the stages up to this one. The table of the stage before it is removed once its own is written."""
+    _, stage = STAGES[number]
+    docs = _result_of(number - 1, spark, sf_dir) if number else read_spread(spark, sf_dir, "documents")
+    return stage(spark, docs, sf_dir)
 
 
 def main(arguments: list[str] | None = None) -> None:
