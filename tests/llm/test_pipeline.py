@@ -1,9 +1,11 @@
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
 from evenkeel.llm.corpus import stored
 from evenkeel.operators import skew
-from evenkeel.runtime import small_frame
+from evenkeel.runtime import shared_folder, small_frame
 from tests.llm.corpora import documents, edited, no_documents, prose
 
 # Made up for the test.
@@ -35,6 +37,16 @@ def test_each_stage_does_its_part_and_leaves_clean_documents_alone(spark, folder
     assert {piece.doc_id for piece in pieces} == present and all(len(piece.ids) == piece.length for piece in pieces)
 
 
+def test_a_run_leaves_only_its_result_and_keeps_its_input(spark, folder):
+    documents(spark, [prose(1, 100), prose(2, 100), prose(2, 100), None]).write.parquet(f"{folder}/documents.parquet")
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("evenkeel-table-*"))
+    assert {piece.doc_id for piece in corpus_pipeline.run(spark, folder).collect()} == {0, 1}
+    after = set(shared.glob("evenkeel-table-*"))
+    assert before < after and len(after - before) == 1
+    assert spark.read.parquet(f"{folder}/documents.parquet").count() == 5
+
+
 def test_an_empty_corpus_runs_through(spark, folder):
     no_documents(spark).write.parquet(f"{folder}/documents.parquet")
     corpus_pipeline.main([folder, f"{folder}/sequences"])
