@@ -39,6 +39,7 @@ LOOSE_DETECTORS = (
 # Words and counting runs that mark a value as a stand-in.
 PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|changeme|redacted|your[_-]|xxxxx|12345678"
 MIN_VARIETY = 5
+BLOCK_CHARS = 256
 
 
 def find_candidates(
@@ -114,21 +115,11 @@ def redact_secrets(docs: DataFrame, findings: DataFrame, mask: str = "<SECRET>",
     """Replace the ``live`` ones among the ``findings`` of ``scan_secrets`` by ``mask``, overlapping ones together.
 
     The column ``length``, if there is one, follows the change. All columns stay, and a row without a live finding is
-    left as it is, even if its text is null.
+    left as it is, even if its text is null. The work is linear in a text's length, however many findings it has.
     """
-    spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    live = small_side(stored(findings.where(F.col("verdict") == "live").groupBy("doc_id").agg(spans)))
+    live = small_side(stored(_gaps_between(findings.where(F.col("verdict") == "live"))))
     text = F.col("row.text")
-
-    def hide(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        longer = F.when(span["start"] >= done["end"], F.concat(done["text"], between, F.lit(mask)))
-        return F.struct(longer.otherwise(done["text"]).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
-
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
-
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("end"))
+    visible = F.array_append(_excerpts(text, F.col("gaps")), F.substr(text, F.col("last_end") + 1))
     changed = F.col("row").withField("text", F.col("redacted"))
     if length in docs.columns:
         changed = changed.withField(length, F.length("redacted").cast(docs.schema[length].dataType))
@@ -136,12 +127,37 @@ def redact_secrets(docs: DataFrame, findings: DataFrame, mask: str = "<SECRET>",
         identified(docs)
         .select("doc_id", F.struct("*").alias("row"))
         .join(live, "doc_id", "left")
-        .withColumn("redacted", F.aggregate("spans", nothing, hide, finish))
+        .withColumn("redacted", F.when(F.col("gaps").isNotNull(), F.array_join(visible, mask)))
         .select(F.when(F.col("redacted").isNull(), F.col("row")).otherwise(changed).alias("row"))
         .select("row.*")
     )
 
 
+def _gaps_between(spans: DataFrame) -> DataFrame:
+    """Per document, the ``gaps`` that come before each run of overlapping spans, and the ``last_end`` of any span."""
+    earlier = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    start, covered = F.col("start"), F.col("covered")
+    gap = F.when(start >= covered, F.struct(covered.alias("start"), start.alias("end")))
+    return (
+        spans.withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("end").alias("last_end"))
+    )
+
+
+def _excerpts(text: Column, spans: Column) -> Column:
+    """The text of each span. Finding a position in UTF-8 takes a scan, so a span is cut from its own blocks only."""
+
+    def cut(blocks: Column, span: Column) -> Column:
+        first, last = (F.floor(span[edge] / BLOCK_CHARS).cast("int") for edge in ("start", "end"))
+        around = F.concat_ws("", F.slice(blocks, first + 1, last - first + 1))
+        return F.substring(around, span["start"] % BLOCK_CHARS + 1, span["end"] - span["start"])
+
+    # Passing the blocks in as a lambda's argument keeps Spark from splitting the text again for every span.
+    split_once = F.array(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}+"), 0))
+    return F.flatten(F.transform(split_once, lambda blocks: F.transform(spans, lambda span: cut(blocks, span))))
+
+
 def _matches(detector: Detector) -> Column:
     return F.regexp_extract_all("text", F.lit(detector.pattern), 0)
 

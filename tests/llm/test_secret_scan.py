@@ -5,7 +5,8 @@ import random
 import re
 
 from evenkeel.llm import queries
-from evenkeel.llm.secret_scan import redact_secrets, scan_secrets
+from evenkeel.llm.secret_scan import BLOCK_CHARS, redact_secrets, scan_secrets
+from evenkeel.runtime import small_frame
 from tests.llm.corpora import documents, no_documents, read_texts
 
 PLAIN_RULES = [
@@ -69,5 +70,25 @@ def test_only_live_credentials_are_masked(spark):
     assert [row.text for row in redacted.orderBy("doc_id").collect()] == list(cases.values())
 
 
+def test_masks_at_block_edges_and_inside_each_other(spark):
+    text, edge = "".join(random.Random(5).choices("aé漢😀\n", k=4 * BLOCK_CHARS)), BLOCK_CHARS
+    cases = [
+        ([(0, 4 * edge)], "#"),
+        ([(edge - 1, edge), (edge, edge + 1)], f"{text[: edge - 1]}##{text[edge + 1 :]}"),
+        ([(1, 2 * edge), (5, 9), (5, 9), (edge, 2 * edge + 1)], f"{text[0]}#{text[2 * edge + 1 :]}"),
+        ([(0, 3), (3 * edge + 7, 4 * edge)], f"#{text[3 : 3 * edge + 7]}#"),
+    ]
+    rows = [(doc_id, *span, "live") for doc_id, (spans, _) in enumerate(cases) for span in spans]
+    findings = small_frame(spark, rows, "doc_id bigint, start bigint, end bigint, verdict string")
+    redacted = redact_secrets(documents(spark, [text] * len(cases)), findings, mask="#")
+    assert [row.text for row in redacted.orderBy("doc_id").collect()] == [masked for _, masked in cases]
+
+
+def test_a_dump_of_very_many_keys_is_masked_whole(spark):
+    docs = documents(spark, ["".join(f"é{n} {made_up_hex(n)}\n" for n in range(60_000))])
+    (row,) = redact_secrets(docs, scan_secrets(docs)).collect()
+    assert row.text.splitlines() == [f"é{n} <SECRET>" for n in range(60_000)]
+
+
 def test_an_empty_table(spark):
     assert redact_secrets(no_documents(spark), scan_secrets(no_documents(spark))).count() == 0
