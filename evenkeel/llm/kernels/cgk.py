@@ -91,7 +91,7 @@ def suspect_regions(batches: Iterable[pa.RecordBatch], shapes: set[Shape], bitma
     """
     known_pairs, known_keys = bitmaps.value
     for batch in slices(batches):
-        words, regions = _words(batch), []
+        words, pooled, regions = _words(batch), {}, []
         names = words.names()
         known = bounds_of(_may_hold(known_pairs, window_names(names, 2)))
         for shape in shapes:
@@ -100,10 +100,11 @@ def suspect_regions(batches: Iterable[pa.RecordBatch], shapes: set[Shape], bitma
             docs = np.searchsorted(words.bounds, starts, "right") - 1
             in_text = known[np.minimum(starts + shape.longest, words.bounds[docs + 1]) - 1] - known[starts]
             starts, docs = starts[in_text >= shape.min_pairs], docs[in_text >= shape.min_pairs]
-            for doc, cell, keys in _keys_by_cell(names, words.bounds, starts, docs, shape, known_keys):
-                own = names[words.bounds[doc] : words.bounds[doc + 1]].view(np.int64)
-                first, end = max(cell - shape.reach, 0), min(cell + MAX_WINDOW + shape.reach, len(own))
-                regions.append((batch["doc_id"][doc].as_py(), first, end, keys, own[first:end]))
+            for place, keys in _keys_by_region(names, words.bounds, starts, docs, shape, known_keys):
+                pooled.setdefault(place, []).append(keys)
+        for (doc, first, end), keys in pooled.items():
+            own = names[words.bounds[doc] + first : words.bounds[doc] + end].view(np.int64)
+            regions.append((batch["doc_id"][doc].as_py(), first, end, np.unique(np.concatenate(keys)), own))
         if regions:
             yield pa.record_batch(list(zip(*regions, strict=True)), schema=REGION)
 
@@ -135,16 +136,21 @@ def _may_hold(bitmap: np.ndarray, names: np.ndarray) -> np.ndarray:
     return (bitmap[bits >> 6] >> (bits & 63) & 1).astype(bool)
 
 
-def _keys_by_cell(
+def _keys_by_region(
     names: np.ndarray, bounds: np.ndarray, starts: np.ndarray, docs: np.ndarray, shape: Shape, known_keys: np.ndarray
-) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Pool the promising keys of the windows that start in the same ``MAX_WINDOW`` words of a text."""
-    at_once = CELLS_AT_ONCE // (shape.n_walks * KEYS_PER_WALK)
+) -> Iterator[tuple[tuple[int, int, int], np.ndarray]]:
+    """The promising keys of the windows that start in one cell of a text, with the text and the words within reach.
+
+    A cell is at least as wide as the reach, so a word lies in three regions at most, however long the items are.
+    """
+    at_once, cell_words = CELLS_AT_ONCE // (shape.n_walks * KEYS_PER_WALK), max(MAX_WINDOW, shape.reach)
     for done in range(0, len(starts), at_once):
         some, own = starts[done : done + at_once], docs[done : done + at_once]
         keys = sampled_keys(names, some, bounds[own + 1], shape.width, shape.n_walks)
-        promising, cells = _may_hold(known_keys, keys), (some - bounds[own]) // MAX_WINDOW * MAX_WINDOW
+        promising, cells = _may_hold(known_keys, keys), (some - bounds[own]) // cell_words * cell_words
         cuts = np.flatnonzero(np.diff(bounds[own] + cells, prepend=-1, append=-1))
-        for first, end in pairwise(cuts):
-            if promising[first:end].any():
-                yield own[first], cells[first], np.unique(keys[first:end][promising[first:end]])
+        for low, high in pairwise(cuts):
+            if promising[low:high].any():
+                doc, cell = own[low], cells[low]
+                end = min(cell + cell_words + shape.reach, bounds[doc + 1] - bounds[doc])
+                yield (doc, max(cell - shape.reach, 0), end), keys[low:high][promising[low:high]]

@@ -5,7 +5,7 @@ from collections import Counter
 import pyarrow as pa
 from pyspark import TaskContext
 
-from evenkeel.llm import queries
+from evenkeel.llm import decontamination, queries
 from evenkeel.llm.decontamination import drop_contaminated, find_contamination
 from evenkeel.llm.kernels import cgk
 from evenkeel.runtime import small_frame
@@ -68,6 +68,23 @@ def test_odd_rows_on_both_sides(spark):
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [0, 1, 5, 6]
 
 
+def test_a_very_long_item_is_verified_in_few_regions(spark, monkeypatch):
+    n_hits, items_hit = [], decontamination._items_hit
+
+    def counted(*given):
+        hits = items_hit(*given)
+        n_hits.append(hits.count())
+        return hits
+
+    monkeypatch.setattr(decontamination, "_items_hit", counted)
+    long, short = prose("long", 10_000), prose("short", 60)
+    changed = " ".join("other" if at % 20 == 7 else word for at, word in enumerate(long.split()))
+    texts = [f"{prose(1, 9000)} {long} {prose(2, 50)}", changed, long[: len(long) // 2], f"{prose(3, 30_000)} {short}"]
+    matches = find_contamination(documents(spark, texts), benchmark(spark, [(1, long), (2, short)]))
+    assert sorted(matches.collect()) == [(0, 1, 10_000, 0, 19_000), (1, 1, 10_000, 500, 10_000), (3, 2, 60, 0, 30_060)]
+    assert n_hits[0] <= 10
+
+
 def test_an_item_that_leaked_everywhere_is_verified_by_all_tasks(spark, many_bands, monkeypatch):
     def name_the_task(batches):
         for batch in batches:
