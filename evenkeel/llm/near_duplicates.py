@@ -43,8 +43,9 @@ def similarity_classes(
     Equal sets are compared as one. A group's members, and the documents that open it, are cut into blocks of about
     ``block_tokens``, so a task's work is bounded however large the group, and no pairs are listed.
 
-    Counting links takes a comparison for every link. Without ``count_links`` that column is left out, and the members
-    of a large group that link to its most typical one are not compared with each other. The components are the same.
+    The members of a large group that lie close to its consensus are proven to link with each other, so their links are
+    counted without comparing them. Without ``count_links`` that column is left out, and the wider circle of members
+    that link to the group's most typical one is spared instead. The components are the same.
 
     Odd rows: a text with fewer words has its whole sequence as its one shingle. A null or wordless text has none and
     links to nothing. A repeated row is a copy like any other, and each is reported.
@@ -137,17 +138,18 @@ def _grouped_probes(shared_postings: DataFrame, leading: Fraction, margin: Fract
 
 
 def _links(sets: DataFrame, limit: Fraction, margin: Fraction, count_links: bool, block_tokens: int) -> DataFrame:
-    """Rows of ``doc_id``, ``other`` and ``n_links`` as ``compare_blocks`` gives them. A tie counts as one link."""
+    """Rows of ``doc_id``, ``other`` and ``n_links`` as ``compare_blocks`` gives them."""
     shared = stored(_token_counts(sets).where("holders > 1"))
     frequent = frequent_among(shared.select("token", "holders"))
     shared_postings = salted_join(_postings(sets, "doc_id", "size"), shared, frequent, F.col("doc_id"), "inner")
     probes = stored(_grouped_probes(shared_postings, 1 - limit + margin, margin))
 
-    ties = None if count_links else _ties_to_pivots(probes, sets, limit, block_tokens)
-    if ties is None:
-        probes = probes.withColumn("pivot", F.lit(None).cast("bigint"))
+    crowds = _crowds(probes, sets, block_tokens)
+    if crowds is None:
+        ties, probes = None, probes.withColumn("pivot", F.lit(None).cast("bigint"))
     else:
-        probes = stored(probes.join(ties, "doc_id", "left"))
+        ties = stored(_cliques(crowds, limit) if count_links else _ties_to_pivots(crowds, limit))
+        probes = stored(probes.join(ties.drop("n_links"), "doc_id", "left"))
     members = probes.withColumn("group", F.struct("group", "pivot"))
     queries = stored(_qualifying_groups(members, frequent, limit, margin))
     visits = stored(_block_visits(members, queries, block_tokens))
@@ -157,26 +159,55 @@ def _links(sets: DataFrame, limit: Fraction, margin: Fraction, count_links: bool
         .sortWithinPartitions("tile", "is_query")
         .mapInArrow(partial(compare_blocks, threshold=limit), "doc_id bigint, other bigint, n_links bigint")
     )
-    return compared if ties is None else compared.union(ties.withColumn("n_links", F.lit(1)))
+    return compared if ties is None else compared.union(ties)
 
 
 def _n_blocks(block_tokens: int, is_counted: Column) -> Column:
     return F.ceil(F.sum(F.when(is_counted, F.greatest("size", F.lit(MIN_MEMBER_TOKENS)))) / block_tokens)
 
 
-def _ties_to_pivots(probes: DataFrame, sets: DataFrame, limit: Fraction, block_tokens: int) -> DataFrame | None:
-    """The members of large groups, if there are any, that link to the ``pivot`` with the fewest tokens of its own."""
+def _crowds(probes: DataFrame, sets: DataFrame, block_tokens: int) -> DataFrame | None:
+    """The sets of large groups, if any, with their ``n_members`` and the ``pivot`` that has the fewest own tokens."""
     typical = F.max_by("doc_id", F.struct(F.size("tokens") / F.col("size"), "doc_id")).alias("pivot")
     is_large = (_n_blocks(block_tokens, F.lit(True)) > 1).alias("is_large")
-    pivots = stored(probes.groupBy("group").agg(typical, is_large).where("is_large"))
+    pivots = stored(probes.groupBy("group").agg(typical, F.count("*").alias("n_members"), is_large).where("is_large"))
     if pivots.isEmpty():
         return None
-    members = sets.join(lookup(probes, pivots, ["group"], F.col("doc_id")).select("doc_id", "pivot").dropna(), "doc_id")
-    pivot_sets = sets.selectExpr("doc_id AS pivot", "tokens AS pivot_tokens").join(pivots, "pivot", "left_semi")
-    overlap = F.size(F.array_intersect("tokens", "pivot_tokens")).cast("bigint")
-    both_sizes = F.col("size") + F.size("pivot_tokens")
-    similar = overlap * (limit.denominator + limit.numerator) >= both_sizes * limit.numerator
-    return stored(lookup(members, pivot_sets, ["pivot"], F.col("doc_id")).where(similar).select("doc_id", "pivot"))
+    members = lookup(probes, pivots, ["group"], F.col("doc_id")).select("doc_id", "pivot", "n_members").dropna()
+    return sets.join(small_side(stored(members)), "doc_id")
+
+
+def _around(crowds: DataFrame, centres: DataFrame) -> DataFrame:
+    """Add the size of each member's ``overlap`` with the tokens at the ``centre`` of its crowd."""
+    overlap = F.size(F.array_intersect("tokens", "centre")).cast("bigint")
+    return lookup(crowds, centres, ["pivot"], F.col("doc_id")).withColumn("overlap", overlap)
+
+
+def _is_link(overlap: Column, both_sizes: Column, limit: Fraction) -> Column:
+    return overlap * (limit.denominator + limit.numerator) >= both_sizes * limit.numerator
+
+
+def _ties_to_pivots(crowds: DataFrame, limit: Fraction) -> DataFrame:
+    """The members that link to their ``pivot``. Of their links with each other, ``n_links`` counts only that one."""
+    members = _around(crowds, crowds.where("doc_id = pivot").selectExpr("pivot", "tokens AS centre"))
+    tied = members.where(_is_link(F.col("overlap"), F.col("size") + F.size("centre"), limit))
+    return tied.select("doc_id", "pivot", F.lit(1).alias("n_links"))
+
+
+def _cliques(crowds: DataFrame, limit: Fraction) -> DataFrame:
+    """The members that must all link with each other, with the first of them as ``pivot`` and those ``n_links``.
+
+    The centre C has the tokens that most members hold, so at most twice as many as the average member. Two sets share
+    at least ``|A ∩ C| + |B ∩ C| - |C|`` tokens. The test for a link is linear in overlap and sizes, so any two sets
+    pass it if each of them passes by that bound against itself.
+    """
+    votes = _postings(crowds, "pivot", "n_members").groupBy("pivot", "n_members", "token").count()
+    centres = votes.where("2 * count > n_members").groupBy("pivot").agg(F.collect_list("token").alias("centre"))
+    is_close = _is_link(2 * F.col("overlap") - F.size("centre"), 2 * F.col("size"), limit)
+    close = stored(_around(crowds, centres).where(is_close).select("doc_id", "copies", "pivot"))
+    totals = close.groupBy("pivot").agg(F.min("doc_id").alias("first"), F.sum("copies").alias("total"))
+    counted = lookup(close, totals, ["pivot"], F.col("doc_id"))
+    return counted.selectExpr("doc_id", "first AS pivot", "total - copies AS n_links")
 
 
 def _qualifying_groups(members: DataFrame, frequent_tokens: DataFrame, limit: Fraction, margin: Fraction) -> DataFrame:
