@@ -22,7 +22,7 @@ def made_up_hex(seed):
 
 def plain_spans(text):
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -46,6 +46,13 @@ def test_base_spans_equal_those_of_a_plain_search(spark, tiny_dir, tmp_path):
         assert [span for span in row.spans.split(",") if span in spans] == spans
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    documents(spark, [f'😀 token = "{made_up_hex(1)}"']).write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = queries.secret_spans(spark, str(tmp_path)).collect()
+    assert row.spans == "assign:2:51,hex:11:51"
+    assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+
+
 def test_ownership_separates_examples_from_live_credentials(spark):
     texts = [made_up_hex("tutorial")] * 12 + [made_up_hex("own")] * 12 + ["password = your_password_here"]
     sources = [f"owner{n % 6}" for n in range(12)] + [None] * 13
