@@ -14,6 +14,8 @@ _LEAF_ROWS = 512
 # These keep the working arrays at about 2 MB, within a core's own cache.
 _QUERIES_AT_ONCE = 512
 _NUMBERS_AT_ONCE = 2**18
+# A block's visitors are searched in slices of this many numbers, about 8 MB.
+_VISITING_NUMBERS = 2**20
 # The most pairs of a vector and a cell that are weighed together.
 _PAIRS_AT_ONCE = 2**21
 
@@ -142,15 +144,19 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
-def _search(queries: np.ndarray, reach: np.ndarray, members: pa.Table, k: int) -> _Shortlists:
-    """Find each query's ``k`` nearest among the ids of ``members``: first in its own leaf, then in those in reach."""
+def _arranged(members: pa.Table) -> tuple[BoxTree, dict[int, tuple]]:
+    """A tree over the ids of ``members``, and each of its leaves' vectors and ids."""
     id_lists = members["ids"].combine_chunks()
     ids = id_lists.flatten().to_numpy()
     points = _matrix(members["features"])[id_lists.value_parent_indices().to_numpy()]
     tree = BoxTree.grow(points, _LEAF_ROWS)
     leaves = {leaf: (points[rows], ids[rows]) for leaf, rows in tree.leaves(points)}
     tree.enclose({leaf: (inside.min(axis=0), inside.max(axis=0)) for leaf, (inside, _) in leaves.items()})
+    return tree, leaves
 
+
+def _search(queries: np.ndarray, reach: np.ndarray, tree: BoxTree, leaves: Mapping[int, tuple], k: int) -> _Shortlists:
+    """Find each query's ``k`` nearest in an ``_arranged`` block: first in its own leaf, then in those in reach."""
     shortlists = _Shortlists(queries, reach, k)
     own_leaf = np.empty(len(queries), int)
     for leaf, rows in tree.leaves(queries):
@@ -200,7 +206,7 @@ def move_to_parts(members: pa.Table, plan: pa.Table) -> pa.Table:
 def search_at_home(k: int, members: pa.Table) -> pa.Table:
     """Add each member's ``nearest`` in its own block, and the ``reach`` that they leave."""
     vectors = _matrix(members["features"])
-    shortlists = _search(vectors, np.full(len(vectors), np.inf), members, k)
+    shortlists = _search(vectors, np.full(len(vectors), np.inf), *_arranged(members), k)
     return members.append_column("nearest", shortlists.to_arrow()).append_column("reach", pa.array(shortlists.reach))
 
 
@@ -248,6 +254,10 @@ def probe_parts(visitors: pa.Table, parts: pa.Table) -> pa.Table:
 
 def search_away(k: int, visitors: pa.Table, members: pa.Table) -> pa.Table:
     """The ``site``, ``visit_no`` and ``nearest`` of the visitors that find members of this block within reach."""
-    shortlists = _search(_matrix(visitors["features"]), visitors["reach"].to_numpy(), members, k)
-    found = visitors.select(["site", "visit_no"]).append_column("nearest", shortlists.to_arrow())
-    return found.filter(np.isfinite(shortlists.squared[:, 0]))
+    block, finds = _arranged(members), []
+    at_once = max(_VISITING_NUMBERS // len(visitors["features"][0]), 1)
+    for some in (visitors.slice(start, at_once) for start in range(0, len(visitors), at_once)):
+        shortlists = _search(_matrix(some["features"]), some["reach"].to_numpy(), *block, k)
+        found = some.select(["site", "visit_no"]).append_column("nearest", shortlists.to_arrow())
+        finds.append(found.filter(np.isfinite(shortlists.squared[:, 0])))
+    return pa.concat_tables(finds)
