@@ -71,7 +71,7 @@ class BoxTree:
         pending = [(0, np.arange(len(points)))]
         while pending:
             node, rows = pending.pop()
-            gaps = _squared_gaps(points[rows], *self.boxes[node])
+            gaps = _squared_gaps(points, rows, *self.boxes[node])
             near = gaps <= reach[rows]
             if near.any() and node in self.cuts:
                 pending += [(child, rows[near]) for child in self.cuts[node][2:]]
@@ -131,8 +131,15 @@ def _squared_norms(vectors: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", vectors, vectors)
 
 
-def _squared_gaps(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    return _squared_norms(points - np.minimum(np.maximum(points, low), high))
+def _squared_gaps(points: np.ndarray, rows: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """The squared gaps between some ``rows`` of the points and a box, without copying all those rows at once."""
+    gaps = np.empty(len(rows))
+    for start in range(0, len(rows), _QUERIES_AT_ONCE):
+        some = points[rows[start : start + _QUERIES_AT_ONCE]]
+        inside = np.maximum(some, low)
+        some -= np.minimum(inside, high, out=inside)
+        gaps[start : start + len(some)] = _squared_norms(some)
+    return gaps
 
 
 def _lists(lengths: Sequence[int], values: pa.Array) -> pa.Array:
@@ -244,7 +251,7 @@ def probe_parts(visitors: pa.Table, parts: pa.Table) -> pa.Table:
     vectors, reach, in_reach = _matrix(visitors["features"]), visitors["reach"].to_numpy(), []
     parts = parts.sort_by("part")
     for part, box in enumerate(zip(_matrix(parts["low"]), _matrix(parts["high"]))):
-        gaps = _squared_gaps(vectors, *box)
+        gaps = _squared_gaps(vectors, np.arange(len(vectors)), *box)
         in_reach.append((part, np.flatnonzero(gaps <= reach), gaps[gaps <= reach]))
     rows, chosen, gaps, _ = _nearest_boxes(in_reach, visitors["max_visits"].to_numpy())
     entries = pa.StructArray.from_arrays([parts["part"].combine_chunks().take(chosen), gaps], ["cell", "gap"])
