@@ -10,7 +10,7 @@ from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.functions.draws import DEFAULT_SEED
@@ -133,20 +133,24 @@ def fit_within_memory(estimator: Estimator, training: DataFrame) -> Transformer:
     and are then read from disk or computed again in every iteration.
     """
     width = training.schema["features"].metadata["ml_attr"]["num_attrs"]
-    with reserved_storage(training.sparkSession, training.count() * _cached_row_bytes(estimator, width)):
+    n_bytes = training.agg(F.sum(_cached_row_bytes(estimator, width))).first()[0] or 0
+    with reserved_storage(training.sparkSession, n_bytes):
         return estimator.copy().fit(training)
 
 
-def _cached_row_bytes(estimator: Estimator, width: int) -> int:
+def _cached_row_bytes(estimator: Estimator, width: int) -> Column:
     """About what a fit caches per row.
 
     Trees keep a bin number per slot, a forest also a draw and three levels' node ids per tree, and boosting three
-    rounds' errors. Other models keep the vectors, which take about as much as bin numbers if they are sparse.
+    rounds' errors. A logistic fit packs the rows into matrices, which hold just the stored values, their slots and the
+    labels. Other models keep the vectors, which take about as much as bin numbers if they are sparse.
     """
+    if isinstance(estimator, LogisticRegression):
+        return 16 + 12 * F.size(F.unwrap_udt("features")["values"])
     binned = 100 + 4 * width
     if isinstance(estimator, RandomForestClassifier):
-        return binned + 4 * (16 + 4 * estimator.getNumTrees())
-    return binned + 200 if isinstance(estimator, GBTClassifier) else binned
+        return F.lit(binned + 4 * (16 + 4 * estimator.getNumTrees()))
+    return F.lit(binned + 200 if isinstance(estimator, GBTClassifier) else binned)
 
 
 def fit_all(estimators: Sequence[Estimator], examples: DataFrame) -> list[Transformer]:
