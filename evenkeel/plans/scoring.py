@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from evenkeel import census
 from evenkeel.functions.draws import DEFAULT_SEED
-from evenkeel.functions.vectors import DEFAULT_THRESHOLD
-from evenkeel.operators.classifiers import FINAL_SETTINGS, classifier, fit_one, scorer, with_vectors
+from evenkeel.functions.vectors import DEFAULT_THRESHOLD, with_width
+from evenkeel.operators.classifiers import FINAL_SETTINGS, classifier, fit_one, scorer, scoring_set
 from evenkeel.operators.encode import TableEncoder, TableEncoderModel, complete_rows
 from evenkeel.operators.impute import ClusterImputer, ClusterImputerModel
 from evenkeel.operators.profile import blank_missing
-from evenkeel.operators.smote import balanced_examples
+from evenkeel.operators.smote import as_examples, balance
 from evenkeel.plans.features import REFUSED_ROWS, encoded_examples
 from evenkeel.plans.training import fit_final_stack
 from evenkeel.runtime import computed_once, concurrently, materialize
@@ -57,7 +57,7 @@ class IncomeScorer(NamedTuple):
             .transform(computed_once)
         )
         score = F.when(F.col("refusal").isNull(), F.col("score"))
-        return self.classifier.transform(with_vectors(encoded)).select(
+        return self.classifier.transform(scoring_set(encoded, self.classifier.stages)).select(
             "_form.*", "refusal", score.alias("score"), _predicted_income(score).alias("predicted_income")
         )
 
@@ -75,8 +75,9 @@ def fit_stacked_scorer(train: DataFrame, key: str, *, recall: float = 1.0, seed:
 
     def fit_models() -> tuple[TableEncoderModel, PipelineModel]:
         encoder = _fit_encoder(train)
-        balanced = balanced_examples(encoded_examples(encoder, train, key), seed=seed, recall=recall)
-        return encoder, fit_final_stack(balanced, seed=seed).model
+        # The stack stores these rows as sparse vectors, so a dense copy would be written only to be read once.
+        balanced = as_examples(balance(encoded_examples(encoder, train, key), seed=seed, recall=recall))
+        return encoder, fit_final_stack(with_width(balanced, encoder.width()), seed=seed).model
 
     def fit_imputer() -> ClusterImputerModel:
         return ClusterImputer(featureCols=census.FEATURES, fillAll=True).fit(complete_rows(train, census.FEATURES))
